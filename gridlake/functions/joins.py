@@ -1,0 +1,17 @@
+"""Join helpers: broadcast a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint ``df`` for broadcast when it holds at most ``max_rows`` rows, else leave it.
+
+    The row count is one small job over the (small, dimension-like) side; when it is
+    larger than the bound, the join falls back to the shuffled plan Spark chooses
+    (sort-merge with adaptive skew handling).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -31,3 +31,42 @@ def latest_version(df: DataFrame, key: str, attrs: list[str], extra_aggs=()) ->
     grouped = df.groupBy(key).agg(F.max(version_order(df, attrs)).alias("__v"), *extra_aggs)
     extra = [c for c in grouped.columns if c not in (key, "__v")]
     return grouped.select(F.col(key), *[F.col(f"__v.{c}").alias(c) for c in attrs], *extra)
+
+
+ASSET_ATTRIBUTES = [
+    "asset_type", "service_region", "capacity_mw", "criticality", "commissioned_year", "batch_id",
+]
+
+
+def asset_master_current(assets: DataFrame) -> DataFrame:
+    """Current asset master: one row per asset id, the newest landed version wins.
+
+    Only parsed rows with an asset id take part. Exact repeats of a landed row are
+    one version: rows are de-duplicated first (a shuffle on the whole row, which
+    spreads a hot asset over many tasks), then folded per asset with partial
+    aggregation.
+    """
+    rows = assets.where(F.col("asset_id").isNotNull() & F.col("_rescued_data").isNull())
+    distinct_rows = rows.dropDuplicates()
+    attrs = ASSET_ATTRIBUTES + ["ingest_ts"]
+    current = latest_version(
+        distinct_rows, "asset_id", attrs, [F.count(F.lit(1)).alias("versions")]
+    )
+    return current.select(
+        "asset_id", "asset_type", "service_region", "capacity_mw", "criticality",
+        "commissioned_year", "batch_id", F.col("ingest_ts").alias("valid_from"),
+        F.col("versions").cast("bigint"),
+    )
+
+
+def merge_by_key(rows: DataFrame, key: str, current: DataFrame | None = None) -> DataFrame:
+    """Keyed table after merging ``rows`` into ``current``: one newest copy per key.
+
+    Rows with a null key are not merged. ``current`` has the same columns as
+    ``rows``; merging batches in landing order gives the same table as one merge.
+    """
+    incoming = rows.where(F.col(key).isNotNull())
+    if current is not None:
+        incoming = current.unionByName(incoming)
+    attrs = [c for c in incoming.columns if c != key]
+    return latest_version(incoming, key, attrs).select(*rows.columns)

@@ -104,3 +104,32 @@ def expectation_metrics(df: DataFrame, spec: FeedSpec | str) -> DataFrame:
     return counts.select(
         F.lit(spec.name).alias("feed"), stacked, F.col("__total").alias("total_rows")
     ).select("feed", "rule", F.col("failed_rows").cast("bigint"), F.col("total_rows").cast("bigint"))
+
+
+def conservation_counts(df: DataFrame, spec: FeedSpec | str) -> DataFrame:
+    """Rows in, rows validated, rows quarantined and whether they balance, for one feed.
+
+    One aggregate over the feed evaluates the silver predicate and the quarantine
+    reason chain side by side, so a rule list whose two views disagree (a row in
+    both outputs or in neither) shows up as an imbalance.
+    """
+    spec = FEEDS[spec] if isinstance(spec, str) else spec
+    counts = df.agg(
+        F.count(F.lit(1)).alias("bronze_rows"),
+        F.count_if(spec.valid()).alias("silver_rows"),
+        F.count_if(spec.first_reason().isNotNull()).alias("quarantine_rows"),
+    )
+    return counts.select(
+        F.lit(spec.name).alias("feed"),
+        F.col("bronze_rows").cast("bigint"),
+        F.col("silver_rows").cast("bigint"),
+        F.col("quarantine_rows").cast("bigint"),
+        (F.col("bronze_rows") == F.col("silver_rows") + F.col("quarantine_rows")).alias("balanced"),
+    )
+
+
+def assert_balanced(report: DataFrame) -> None:
+    """Fail the run when any feed of a conservation report does not balance."""
+    broken = [r["feed"] for r in report.where(~F.col("balanced")).select("feed").collect()]
+    if broken:
+        raise RuntimeError(f"rows lost or doubled between bronze, silver and quarantine: {broken}")

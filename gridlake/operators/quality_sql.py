@@ -109,3 +109,28 @@ SILVER_VIEWS = {
 def over_silver(body: str, *names: str) -> str:
     """``body`` with the named silver results defined in front of it."""
     return with_views(body, **{n: SILVER_VIEWS[n] for n in names})
+
+# Newest version per key: latest ingest_ts (missing = oldest), then latest landing time,
+# then greatest file name; exact repeats are one version.
+_VERSION_ORDER = "ingest_ts IS NOT NULL DESC, ingest_ts DESC, _source_modified_at DESC, _source_file DESC"
+
+ASSET_MASTER_CURRENT_SQL = f"""SELECT asset_id, asset_type, service_region, capacity_mw, criticality, commissioned_year,
+  batch_id, ingest_ts AS valid_from, CAST(versions AS BIGINT) AS versions
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY {_VERSION_ORDER},
+      asset_type DESC, service_region DESC, capacity_mw DESC, criticality DESC,
+      commissioned_year DESC, batch_id DESC, source_system DESC) AS rn,
+    COUNT(*) OVER (PARTITION BY asset_id) AS versions
+  FROM (SELECT DISTINCT * FROM grid_assets WHERE asset_id IS NOT NULL AND _rescued_data IS NULL)
+) WHERE rn = 1"""
+
+MERGE_READINGS_BY_ID_SQL = f"""SELECT reading_id, asset_id, reading_ts, service_region, asset_type, capacity_mw,
+  demand_mw, voltage_kv, frequency_hz, outage_flag, ingest_ts, source_system, batch_id, _rescued_data,
+  _source_file, _source_modified_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY {_VERSION_ORDER},
+      asset_id DESC, reading_ts DESC, service_region DESC, asset_type DESC, capacity_mw DESC,
+      demand_mw DESC, voltage_kv DESC, frequency_hz DESC, outage_flag DESC, source_system DESC,
+      batch_id DESC, _rescued_data DESC) AS rn
+  FROM meter_readings WHERE reading_id IS NOT NULL
+) WHERE rn = 1"""

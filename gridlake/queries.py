@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from gridlake.feeds import FEEDS
 from gridlake.functions.filters import Filters
-from gridlake.operators import dashboard, shaping
+from gridlake.operators import dashboard, latest, operations, quality, shaping
 from gridlake.plans.layers import GridLayers
+from gridlake.sources.tables import read_table
 
 
 def _layers(spark: SparkSession, root: str, as_of=None) -> GridLayers:
@@ -51,6 +55,50 @@ def dq_expectation_metrics(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _quarantine(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    return _layers(spark, root).quarantine(feed)
+
+
+def quarantine_meter_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected meter readings with the first broken rule (batch form of the quarantine stream)."""
+    return _quarantine(spark, root, "meter_readings")
+
+
+def quarantine_outage_events(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected outage events with the first broken rule."""
+    return _quarantine(spark, root, "outage_events")
+
+
+def quarantine_grid_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected asset master rows with the first broken rule."""
+    return _quarantine(spark, root, "grid_assets")
+
+
+def quarantine_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected hourly weather rows with the first broken rule."""
+    return _quarantine(spark, root, "weather_hourly")
+
+
+def conservation_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: landed rows against validated plus quarantined rows."""
+    layers = _layers(spark, root)
+    frames = [quality.conservation_counts(layers.bronze(f), f) for f in FEEDS]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def asset_master_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current asset master: newest landed version of every asset."""
+    return latest.asset_master_current(read_table(spark, root, "grid_assets"))
+
+
+def merge_readings_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """Readings keyed by reading id, one newest copy each (re-landed files count once)."""
+    return latest.merge_by_key(read_table(spark, root, "meter_readings"), "reading_id")
+
+
 # -- gold tables --------------------------------------------------------------------
 
 def gold_executive_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -160,3 +208,78 @@ def headline_insight(spark: SparkSession, root: str, filters: Filters | None = N
     regional = dashboard.regional_impact(layers.executive_kpis, filters)
     summary = executive_summary(spark, root, filters, as_of)
     return shaping.headline_insight(causes, regional, summary)
+
+
+# -- operations ---------------------------------------------------------------------
+
+def _newest(df: DataFrame, col: str):
+    """The greatest value of ``col`` as a scalar subquery (the default report time)."""
+    return df.select(F.max(col)).scalar()
+
+
+def _most_frequent(df: DataFrame, col, tie_desc: bool = False):
+    """The non-null value of ``col`` with the most rows, as a scalar subquery.
+
+    Ties go to the smallest value (the greatest with ``tie_desc``). The count is a
+    partial-then-final aggregate and the pick a top-1, so only one row per value
+    crosses the shuffle.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    counts = df.where(c.isNotNull()).groupBy(c.alias("v")).count()
+    tie = F.col("v").desc() if tie_desc else F.col("v").asc()
+    return counts.orderBy(F.col("count").desc(), tie).limit(1).select("v").scalar()
+
+
+def ai_usage(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Seven days of assistant questions up to ``as_of`` (default: the newest question)."""
+    questions = read_table(spark, root, "ai_questions")
+    return operations.ai_usage(questions, as_of if as_of is not None else _newest(questions, "created_at"))
+
+
+def ai_gateway_usage(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Seven days of gateway traffic up to ``as_of`` (default: the newest request)."""
+    usage = read_table(spark, root, "model_usage")
+    return operations.ai_gateway_usage(usage, as_of if as_of is not None else _newest(usage, "event_time"))
+
+
+def warehouse_spend(spark: SparkSession, root: str, warehouse_id=None, as_of=None) -> DataFrame:
+    """Month-to-date spend of a warehouse (default: the one with the most usage records)."""
+    usage = read_table(spark, root, "billing_usage")
+    prices = read_table(spark, root, "list_prices")
+    wh = warehouse_id if warehouse_id is not None else _most_frequent(usage, "usage_metadata.warehouse_id")
+    stamp = as_of if as_of is not None else _newest(usage, "usage_start_time")
+    return operations.warehouse_spend(usage, prices, wh, stamp)
+
+
+def priced_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Every usage record with the list price valid at its start and its cost."""
+    return operations.priced_usage(read_table(spark, root, "billing_usage"), read_table(spark, root, "list_prices"))
+
+
+def refresh_run_timeline(spark: SparkSession, root: str, pipeline_id=None) -> DataFrame:
+    """Latest project job runs and refresh updates (default pipeline: the one with most updates)."""
+    runs = read_table(spark, root, "job_runs")
+    updates = read_table(spark, root, "pipeline_updates")
+    pid = pipeline_id if pipeline_id is not None else _most_frequent(updates, "pipeline_id", tie_desc=True)
+    return operations.refresh_run_timeline(runs, updates, pid)
+
+
+def report_item_counts(spark: SparkSession, root: str) -> DataFrame:
+    return operations.report_item_counts(read_table(spark, root, "report_items"))
+
+
+def next_item_position(spark: SparkSession, root: str) -> DataFrame:
+    return operations.next_item_position(read_table(spark, root, "report_items"))
+
+
+def owner_report_items(spark: SparkSession, root: str, owner_email=None, report_id=None) -> DataFrame:
+    """One owner's report in display order (default: the owner and report with most tiles)."""
+    items = read_table(spark, root, "report_items")
+    if owner_email is None or report_id is None:
+        pair = _most_frequent(items, F.struct("owner_email", "report_id"))
+        owner_email, report_id = pair["owner_email"], pair["report_id"]
+    return operations.owner_report_items(items, owner_email, report_id)
+
+
+def saved_filter_parse(spark: SparkSession, root: str) -> DataFrame:
+    return operations.saved_filter_parse(read_table(spark, root, "report_items"))
