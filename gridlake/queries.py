@@ -283,3 +283,111 @@ def owner_report_items(spark: SparkSession, root: str, owner_email=None, report_
 
 def saved_filter_parse(spark: SparkSession, root: str) -> DataFrame:
     return operations.saved_filter_parse(read_table(spark, root, "report_items"))
+
+
+# -- ingestion ----------------------------------------------------------------------
+
+def _ingest_lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    from gridlake.sources import landing
+
+    lines = landing.feed_lines(read_table(spark, root, "landing_lines"), feed)
+    return landing.parse_lines(lines, feed)
+
+
+def ingest_meter_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze meter readings parsed from the landed JSON lines, with rescued data and lineage."""
+    return _ingest_lines(spark, root, "meter_readings")
+
+
+def ingest_outage_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze outage events parsed from the landed JSON lines."""
+    return _ingest_lines(spark, root, "outage_events")
+
+
+def ingest_asset_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze asset master rows parsed from the landed JSON lines."""
+    return _ingest_lines(spark, root, "grid_assets")
+
+
+def ingest_weather_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze hourly weather parsed from the landed JSON lines."""
+    return _ingest_lines(spark, root, "weather_hourly")
+
+
+# -- heat-wave statistics and the risk model ------------------------------------------
+
+def welch_ttest_heatwave(spark: SparkSession, root: str) -> DataFrame:
+    """Welch's t-test of heat-wave regions against the rest during the heat-wave week."""
+    from gridlake.operators import causal
+
+    return causal.welch_ttest(_layers(spark, root).executive_kpis)
+
+
+def diff_in_diff_heatwave(spark: SparkSession, root: str) -> DataFrame:
+    """Difference-in-differences estimate of the heat wave's extra daily exposure."""
+    from gridlake.operators import causal
+
+    return causal.diff_in_diff(_layers(spark, root).executive_kpis)
+
+
+def high_outage_label(spark: SparkSession, root: str) -> DataFrame:
+    from gridlake.operators import risk_model
+
+    return risk_model.high_outage_label(_layers(spark, root).feeder_risk)
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    from gridlake.operators import risk_model
+
+    return risk_model.stratified_split(risk_model.high_outage_label(_layers(spark, root).feeder_risk))
+
+
+def _insights_folder(spark: SparkSession, root: str) -> str:
+    """Folder of the recorded model runs over the tables under ``root``."""
+    import hashlib
+
+    from gridlake.session import shared_root
+
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/gridlake/insights/{tag}"
+
+
+def ml_insights_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the heat-wave statistics and the risk model, record them, return the run's row."""
+    from gridlake.plans import insights
+
+    layers = _layers(spark, root)
+    return insights.run_insights(spark, layers.executive_kpis, layers.feeder_risk, _insights_folder(spark, root))
+
+
+def _ensure_run(spark: SparkSession, root: str) -> str:
+    from gridlake.plans import insights
+
+    folder = _insights_folder(spark, root)
+    try:
+        spark.read.parquet(f"{folder}/{insights.INSIGHTS_TABLE}").limit(1).collect()
+    except Exception:
+        ml_insights_run(spark, root)
+    return folder
+
+
+def ml_insights_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent recorded run (running one first when none is recorded)."""
+    from gridlake.plans import insights
+
+    return insights.latest_insights(spark, _ensure_run(spark, root))
+
+
+def asset_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions of the latest recorded model run for every ranked asset."""
+    from gridlake.plans import insights
+
+    return insights.load_predictions(spark, _ensure_run(spark, root))
+
+
+def asset_risk_predictions_top(spark: SparkSession, root: str) -> DataFrame:
+    """The eight assets of the latest run most likely to run high outage frequency."""
+    from gridlake.operators import risk_model
+    from gridlake.plans import insights
+
+    return risk_model.top_predictions(insights.load_predictions(spark, _ensure_run(spark, root)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,8 @@ def configure(spark: SparkSession) -> SparkSession:
     labels are formatted from UTC instants, so the session time zone is pinned.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A landed JSON object that repeats a key keeps the last value, as JSON readers do.
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return spark
 
 
@@ -41,20 +44,25 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables, streaming checkpoints and lineage cuts all live under it, so an
-    executor lost mid-job never takes state with it. The setting is read, never
-    invented: a cluster must name a shared folder.
+    executor lost mid-job never takes state with it. On a cluster the setting is
+    read, never invented: a cluster must name a shared folder.
     """
-    value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    value = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not value:
-        value = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
+        if not (sc.master or "").startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
+            )
+        # A local session runs every task in this process, so a folder of this
+        # machine is shared by all of them; a cluster must name its shared folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gridlake-"))
+        return sc.getCheckpointDir().rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
