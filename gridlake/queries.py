@@ -391,3 +391,35 @@ def asset_risk_predictions_top(spark: SparkSession, root: str) -> DataFrame:
     from gridlake.plans import insights
 
     return risk_model.top_predictions(insights.load_predictions(spark, _ensure_run(spark, root)))
+
+
+# -- layered refresh jobs -------------------------------------------------------------
+
+def medallion_full_refresh(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Run the whole layered refresh from the landed grid tables; rows per written table."""
+    from gridlake.plans import medallion
+
+    paths = medallion.full_refresh(spark, root, as_of=as_of)
+    return medallion.table_counts(spark, paths)
+
+
+def new_batch_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of the grid tables, then the landed lines as the next batch; business checks."""
+    from gridlake.plans import medallion
+
+    paths = medallion.full_refresh(spark, root)
+    medallion.ingest_landing_batch(spark, paths, medallion.stream_lines_table(spark, root))
+    medallion.refresh_silver_gold(spark, paths)
+    return medallion.new_batch_checks(spark, paths)
+
+
+def bronze_readings_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Append the meter reading files to a new bronze table with a checkpoint; the table's rows."""
+    from gridlake.session import new_run_folder
+    from gridlake.streaming import streams
+
+    folder = new_run_folder(spark, "bronze_readings")
+    streams.run(streams.bronze_from_table(
+        spark, root, "meter_readings", f"{folder}/bronze_meter_readings", f"{folder}/_checkpoints/bronze",
+    ))
+    return spark.read.parquet(f"{folder}/bronze_meter_readings")
