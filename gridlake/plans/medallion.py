@@ -301,3 +301,65 @@ def source_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def parsed_landing(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Bronze rows of one feed parsed from the stored landed lines (batch read)."""
     return landing.parse_lines(landing.feed_lines(read_table(spark, root, "landing_lines"), feed), feed)
+
+
+def apply_batch_to_scorecard(spark: SparkSession, paths: RefreshRoot, new_readings: DataFrame,
+                             new_outages: DataFrame) -> None:
+    """Append a batch's silver readings and outages, then recompute only the days it touches.
+
+    The touched days are the reading and outage dates of the batch (late rows
+    included). Silver is partitioned by date, so the recomputation reads only those
+    day partitions (the semi-join on the partition column prunes the scan), and the
+    scorecard is written with dynamic partition overwrite, replacing those days only.
+    """
+    from gridlake.functions.joins import broadcast_if_small
+
+    new_readings.write.mode("append").partitionBy("reading_date").parquet(paths.silver("meter_readings"))
+    new_outages.write.mode("append").partitionBy("outage_date").parquet(paths.silver("outage_events"))
+    touched = (
+        new_readings.select(F.col("reading_date").alias("metric_date"))
+        .unionByName(new_outages.select(F.col("outage_date").alias("metric_date")))
+        .distinct()
+    )
+    # One row per day: bounded by the days of history, checked before broadcasting.
+    touched = broadcast_if_small(touched, max_rows=100_000)
+    readings = read_silver(spark, paths, "meter_readings").join(
+        touched, F.col("reading_date") == F.col("metric_date"), "left_semi"
+    )
+    outages = read_silver(spark, paths, "outage_events").join(
+        touched, F.col("outage_date") == F.col("metric_date"), "left_semi"
+    )
+    kpis = gold.executive_kpis(readings, outages)
+    (
+        kpis.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("metric_date")
+        .parquet(paths.table("gold_executive_kpis"))
+    )
+
+
+def data_freshness(spark: SparkSession, paths: RefreshRoot, as_of=None, fresh_hours: int = 4) -> DataFrame:
+    """Each gold table with its last change, Fresh within ``fresh_hours`` of ``as_of``, newest first.
+
+    The last change is the newest modification time of the table's data files, read
+    from the file listing (``_metadata``) without scanning rows.
+    """
+    from gridlake.functions.columns import timestamp_value
+
+    now = F.current_timestamp() if as_of is None else timestamp_value(as_of)
+    frames = [
+        spark.read.parquet(paths.table(name))
+        .select(F.col("_metadata.file_modification_time").alias("t"))
+        .agg(F.max("t").alias("last_altered"))
+        .select(F.lit(name).alias("table_name"), "last_altered")
+        for name in GOLD_TABLES
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    fresh = F.col("last_altered") >= now - F.expr(f"INTERVAL {int(fresh_hours)} HOURS")
+    return out.select(
+        "table_name",
+        "last_altered",
+        F.when(fresh, "Fresh").otherwise("Stale").alias("status"),
+    ).orderBy(F.col("last_altered").desc(), "table_name")

@@ -423,3 +423,70 @@ def bronze_readings_stream(spark: SparkSession, root: str) -> DataFrame:
         spark, root, "meter_readings", f"{folder}/bronze_meter_readings", f"{folder}/_checkpoints/bronze",
     ))
     return spark.read.parquet(f"{folder}/bronze_meter_readings")
+
+
+def landing_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four grid tables as JSON-lines landing files; lines landed per feed and batch."""
+    from gridlake.session import new_run_folder
+    from gridlake.sources import landing
+
+    folder = new_run_folder(spark, "landing")
+    tables = {feed: read_table(spark, root, feed) for feed in FEEDS}
+    landing.export_landing(tables, folder)
+    return landing.landed_row_report(spark, folder, list(FEEDS))
+
+
+def late_batch_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Scorecard over the stored rows, then updated for the landed batch day by day."""
+    from gridlake.plans import medallion
+    from gridlake.session import new_run_folder
+
+    paths = medallion.RefreshRoot(new_run_folder(spark, "late_batch"))
+    readings = quality.silver(read_table(spark, root, "meter_readings"), "meter_readings")
+    outages = quality.silver(read_table(spark, root, "outage_events"), "outage_events")
+    readings.write.partitionBy("reading_date").parquet(paths.silver("meter_readings"))
+    outages.write.partitionBy("outage_date").parquet(paths.silver("outage_events"))
+    from gridlake.operators import gold
+
+    gold.executive_kpis(
+        medallion.read_silver(spark, paths, "meter_readings"), medallion.read_silver(spark, paths, "outage_events")
+    ).write.partitionBy("metric_date").parquet(paths.table("gold_executive_kpis"))
+    new_readings = quality.silver(medallion.parsed_landing(spark, root, "meter_readings"), "meter_readings")
+    new_outages = quality.silver(medallion.parsed_landing(spark, root, "outage_events"), "outage_events")
+    medallion.apply_batch_to_scorecard(spark, paths, new_readings, new_outages)
+    return medallion.read_gold(spark, paths, "gold_executive_kpis")
+
+
+def _refresh_folder(spark: SparkSession, root: str):
+    """The refresh of the tables under ``root`` kept in the shared folder, run when missing.
+
+    A refresh that stopped half way is simply run again into the same folder: its
+    streams resume from their checkpoints and silver and gold are replaced.
+    """
+    import hashlib
+
+    from gridlake.plans import medallion
+    from gridlake.session import shared_root
+
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    paths = medallion.RefreshRoot(f"{shared_root(spark)}/gridlake/current/{tag}")
+    try:
+        for name in medallion.GOLD_TABLES:
+            spark.read.parquet(paths.table(name)).limit(1).collect()
+    except Exception:
+        medallion.full_refresh(spark, root, out_root=paths.root)
+    return paths
+
+
+def data_freshness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Gold tables of the current refresh with their last change and Fresh/Stale status."""
+    from gridlake.plans import medallion
+
+    return medallion.data_freshness(spark, _refresh_folder(spark, root), as_of)
+
+
+def gold_metadata_check(spark: SparkSession, root: str) -> DataFrame:
+    """Column descriptions of the refreshed gold tables; fails when any of the 46 is blank."""
+    from gridlake.plans import medallion
+
+    return medallion.check_gold_metadata(spark, _refresh_folder(spark, root))

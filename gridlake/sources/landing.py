@@ -120,3 +120,54 @@ def read_landing_files(spark: SparkSession, landing_root: str, feed: str, stream
         "file_modified_at",
         "value",
     )
+
+
+# Timestamps in landing files: ISO-8601 with microseconds and the UTC offset.
+LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def export_landing(tables: dict[str, DataFrame], landing_root: str) -> None:
+    """Write each feed table as JSON lines under ``<landing_root>/<feed>/batch=<batch_id>/``.
+
+    Each row becomes one line holding its declared columns (data columns plus
+    ``ingest_ts``, ``source_system`` and ``batch_id``); repeated rows are written
+    repeatedly. Batch folders are replaced, never appended to: a rerun overwrites
+    exactly the batches it writes (dynamic partition overwrite), other batches stay.
+    """
+    for feed, df in tables.items():
+        spec = FEEDS[feed]
+        cols = [n for n, _ in spec.declared_columns]
+        out = df.select(*cols, F.col("batch_id").alias("batch"))
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("timestampFormat", LANDING_TIMESTAMP_FORMAT)
+            .partitionBy("batch")
+            .json(f"{landing_root.rstrip('/')}/{feed}")
+        )
+
+
+def read_landing_typed(spark: SparkSession, landing_root: str, feed: str) -> DataFrame:
+    """Landed JSON files of one feed read back with the declared schema."""
+    spec = FEEDS[feed]
+    ddl = ", ".join(f"`{n}` {t}" for n, t in spec.declared_columns) + ", `batch` STRING"
+    return (
+        spark.read.schema(ddl)
+        .option("timestampFormat", LANDING_TIMESTAMP_FORMAT)
+        .json(f"{landing_root.rstrip('/')}/{feed}")
+    )
+
+
+def landed_row_report(spark: SparkSession, landing_root: str, feeds) -> DataFrame:
+    """Lines landed per feed and batch id, counted from the files as written."""
+    frames = [
+        read_landing_typed(spark, landing_root, feed)
+        .groupBy("batch_id")
+        .agg(F.count(F.lit(1)).alias("rows_landed"))
+        .select(F.lit(feed).alias("feed"), "batch_id", "rows_landed")
+        for feed in feeds
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
