@@ -70,3 +70,19 @@ def merge_by_key(rows: DataFrame, key: str, current: DataFrame | None = None) ->
         incoming = current.unionByName(incoming)
     attrs = [c for c in incoming.columns if c != key]
     return latest_version(incoming, key, attrs).select(*rows.columns)
+
+
+def compact_changes(log: DataFrame, key: str, order: list[str], op_col: str = "op",
+                    delete_value: str = "delete") -> DataFrame:
+    """Current state of a change log: the newest change per key, unless it is a delete.
+
+    Each change row carries the full record; ``order`` columns (newest last) pick the
+    newest change, and a newest change whose ``op_col`` is ``delete_value`` removes the
+    key. Like ``latest_version`` this is a ``max`` over a struct, aggregated partially
+    before the shuffle, so a key with many saves costs one row per partition.
+    """
+    attrs = [c for c in log.columns if c != key]
+    version = F.struct(*[F.col(c).alias(c) for c in order], *[F.col(c).alias(c) for c in attrs if c not in order])
+    newest = log.groupBy(key).agg(F.max(version).alias("__v"))
+    current = newest.where(F.col(f"__v.{op_col}").isNull() | (F.col(f"__v.{op_col}") != delete_value))
+    return current.select(key, *[F.col(f"__v.{c}").alias(c) for c in attrs if c != op_col])

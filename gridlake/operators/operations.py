@@ -225,3 +225,22 @@ def saved_filter_parse(items: DataFrame) -> DataFrame:
         *[cols[k].alias(k) for k in FILTER_KEYS],
         cols["valid"].alias("valid"),
     )
+
+
+SETTINGS_COLUMNS = ["owner_email", "tone", "landing_page", "default_filters_json", "updated_at"]
+
+
+def latest_user_settings(settings_log: DataFrame, owner_email: str | None = None) -> DataFrame:
+    """Newest saved dashboard settings per owner (or of one owner) from the settings change log.
+
+    ``settings_log`` holds one row per save or delete: owner_email, tone, landing_page,
+    default_filters_json, updated_at, change_id and op ('upsert' or 'delete'). A save
+    replaces the owner's settings; a delete removes them.
+    """
+    from gridlake.operators.latest import compact_changes
+
+    rows = settings_log
+    if owner_email is not None:
+        rows = rows.where(F.col("owner_email") == F.lit(owner_email))
+    current = compact_changes(rows, "owner_email", ["updated_at", "change_id"])
+    return current.select(*SETTINGS_COLUMNS)
