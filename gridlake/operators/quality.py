@@ -133,3 +133,12 @@ def assert_balanced(report: DataFrame) -> None:
     broken = [r["feed"] for r in report.where(~F.col("balanced")).select("feed").collect()]
     if broken:
         raise RuntimeError(f"rows lost or doubled between bronze, silver and quarantine: {broken}")
+
+
+def reason_summary(df: DataFrame, spec: FeedSpec | str) -> DataFrame:
+    """Quarantined rows of one feed per first broken rule: the remediation work list."""
+    spec = FEEDS[spec] if isinstance(spec, str) else spec
+    rejected = df.where(~spec.valid()).select(spec.first_reason().alias("quarantine_reason"))
+    return rejected.groupBy("quarantine_reason").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(spec.name).alias("feed"), "quarantine_reason", F.col("rows").cast("bigint")
+    )

@@ -134,3 +134,36 @@ FROM (
       batch_id DESC, _rescued_data DESC) AS rn
   FROM meter_readings WHERE reading_id IS NOT NULL
 ) WHERE rn = 1"""
+
+_REASONS = {
+    "grid_assets": """CASE WHEN _rescued_data IS NOT NULL THEN 'SCHEMA_OR_PARSE_ERROR'
+  WHEN asset_id IS NULL THEN 'MISSING_ASSET_ID'
+  WHEN capacity_mw IS NULL OR capacity_mw <= 0 THEN 'INVALID_CAPACITY' END""",
+    "meter_readings": """CASE WHEN _rescued_data IS NOT NULL THEN 'SCHEMA_OR_PARSE_ERROR'
+  WHEN reading_id IS NULL THEN 'MISSING_READING_ID'
+  WHEN asset_id IS NULL THEN 'MISSING_ASSET_ID'
+  WHEN demand_mw IS NULL THEN 'MISSING_DEMAND'
+  WHEN demand_mw < 0 THEN 'NEGATIVE_DEMAND'
+  WHEN voltage_kv IS NULL THEN 'MISSING_VOLTAGE'
+  WHEN voltage_kv NOT BETWEEN 10 AND 16 THEN 'INVALID_VOLTAGE'
+  WHEN frequency_hz IS NULL THEN 'MISSING_FREQUENCY'
+  WHEN frequency_hz NOT BETWEEN 58 AND 61 THEN 'INVALID_FREQUENCY'
+  WHEN capacity_mw IS NULL OR capacity_mw <= 0 THEN 'INVALID_CAPACITY' END""",
+    "outage_events": """CASE WHEN _rescued_data IS NOT NULL THEN 'SCHEMA_OR_PARSE_ERROR'
+  WHEN outage_id IS NULL THEN 'MISSING_OUTAGE_ID'
+  WHEN asset_id IS NULL THEN 'MISSING_ASSET_ID'
+  WHEN duration_minutes IS NULL THEN 'MISSING_DURATION'
+  WHEN duration_minutes <= 0 THEN 'INVALID_DURATION'
+  WHEN customers_affected IS NULL THEN 'MISSING_CUSTOMER_IMPACT'
+  WHEN customers_affected <= 0 THEN 'INVALID_CUSTOMER_IMPACT' END""",
+    "weather_hourly": """CASE WHEN _rescued_data IS NOT NULL THEN 'SCHEMA_OR_PARSE_ERROR'
+  WHEN weather_ts IS NULL THEN 'MISSING_WEATHER_TS'
+  WHEN temperature_f IS NULL THEN 'MISSING_TEMPERATURE'
+  WHEN temperature_f NOT BETWEEN -40 AND 130 THEN 'INVALID_TEMPERATURE' END""",
+}
+
+QUARANTINE_REASON_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS feed, reason AS quarantine_reason, CAST(COUNT(*) AS BIGINT) AS rows
+FROM (SELECT {case} AS reason FROM {feed}) WHERE reason IS NOT NULL GROUP BY reason"""
+    for feed, case in _REASONS.items()
+)

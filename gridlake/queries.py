@@ -490,3 +490,13 @@ def gold_metadata_check(spark: SparkSession, root: str) -> DataFrame:
     from gridlake.plans import medallion
 
     return medallion.check_gold_metadata(spark, _refresh_folder(spark, root))
+
+
+def quarantine_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows per feed and first broken rule, largest first."""
+    layers = _layers(spark, root)
+    frames = [quality.reason_summary(layers.bronze(f), f) for f in FEEDS]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.orderBy(F.col("rows").desc(), "feed", "quarantine_reason")

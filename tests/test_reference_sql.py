@@ -62,6 +62,7 @@ CASES = [
     (q.owner_report_items, ops_sql.OWNER_REPORT_ITEMS_SQL),
     (q.saved_filter_parse, ops_sql.SAVED_FILTER_PARSE_SQL),
     (q.high_outage_label, risk_model_sql.HIGH_OUTAGE_LABEL_SQL),
+    (q.quarantine_reason_summary, quality_sql.QUARANTINE_REASON_SUMMARY_SQL),
 ]
 
 
