@@ -27,13 +27,19 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     return df.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(name), *df.columns)
 
 
-def executive_summary(kpis: DataFrame, as_of, filters: Filters | None = None) -> DataFrame:
-    """Headline figures of the filtered scorecard, in one row (also when nothing passes)."""
-    newest = kpis.select(F.max("metric_date")).scalar()
+def executive_summary(kpis: DataFrame, as_of, filters: Filters | None = None, by: list[str] | None = None,
+                      newest=None) -> DataFrame:
+    """Headline figures of the filtered scorecard, in one row (also when nothing passes).
+
+    With ``by``, one row per value of those columns instead (rows already filtered);
+    ``newest`` is then the greatest date of the unfiltered scorecard.
+    """
+    newest = kpis.select(F.max("metric_date")).scalar() if newest is None else newest
     rows = apply_filters(kpis, filters, "metric_date")
     rel = F.col("reliability_score")
     refreshed = F.from_utc_timestamp(timestamp_value(as_of), REPORT_TIME_ZONE)
-    return rows.agg(
+    grouped = rows.groupBy(*by) if by else rows
+    return grouped.agg(
         as_decimal(F.max("peak_demand_mw"), 14, 1).alias("peak_demand_mw"),
         as_decimal(exact_mean(F.col("avg_capacity_utilization_pct")), 8, 1).alias("avg_utilization_pct"),
         F.sum("outage_count").cast("bigint").alias("outage_count"),
@@ -53,9 +59,14 @@ def criticality_rank() -> Column:
     return F.when(F.col("criticality") == "Critical", 1).when(F.col("criticality") == "High", 2).otherwise(3)
 
 
-def feeder_risk_top(risk: DataFrame, filters: Filters | None = None, k: int = 6) -> DataFrame:
-    """The k riskiest assets after region and risk-band filters, numbered from 1."""
+def feeder_risk_top(risk: DataFrame, filters: Filters | None = None, k: int = 6, by: list[str] | None = None) -> DataFrame:
+    """The k riskiest assets after region and risk-band filters, numbered from 1.
+
+    With ``by``, the k riskiest per value of those columns (rows already filtered).
+    """
+    by = by or []
     rows = apply_filters(risk, filters, use_period=False, use_risk=True).select(
+        *by,
         "asset_id",
         "service_region",
         "criticality",
@@ -72,40 +83,49 @@ def feeder_risk_top(risk: DataFrame, filters: Filters | None = None, k: int = 6)
         criticality_rank().asc(),
         F.col("asset_id").asc(),
     ]
+    if by:
+        return top_per_group(rows, by, order, k)
     return number_rows(rows.orderBy(*order).limit(k), order)
 
 
-def outage_causes(root_cause: DataFrame, filters: Filters | None = None) -> DataFrame:
+def top_per_group(df: DataFrame, by: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:
+    """The first k rows of each group in ``order``, numbered from 1 (a window per group)."""
+    w = Window.partitionBy(*by).orderBy(*order)
+    ranked = df.withColumn(name, F.row_number().over(w).cast("int"))
+    return ranked.where(F.col(name) <= k).select(name, *df.columns)
+
+
+def outage_causes(root_cause: DataFrame, filters: Filters | None = None, by: list[str] | None = None) -> DataFrame:
     """Pareto of causes: events, customers and financial impact per cause, largest first."""
     rows = apply_filters(root_cause, filters, "outage_date")
-    return (
-        rows.groupBy("cause")
+    out = (
+        rows.groupBy(*(by or []), "cause")
         .agg(
             F.sum("outage_count").cast("bigint").alias("outage_count"),
             F.sum("customers_affected").cast("bigint").alias("customers_affected"),
             as_decimal(F.sum("total_financial_impact_usd"), 25, 0).alias("financial_impact_usd"),
         )
-        .orderBy(F.col("financial_impact_usd").desc(), F.col("cause").asc_nulls_last())
     )
+    return out if by else out.orderBy(F.col("financial_impact_usd").desc(), F.col("cause").asc_nulls_last())
 
 
-def regional_impact(kpis: DataFrame, filters: Filters | None = None) -> DataFrame:
+def regional_impact(kpis: DataFrame, filters: Filters | None = None, by: list[str] | None = None) -> DataFrame:
     """Customers, financial exposure and mean reliability per region, largest exposure first."""
     rows = apply_filters(kpis, filters, "metric_date")
-    return (
-        rows.groupBy("service_region")
+    out = (
+        rows.groupBy(*(by or []), "service_region")
         .agg(
             F.sum("customers_affected").cast("bigint").alias("customers_affected"),
             as_decimal(F.sum(_impact(rows)), 26, 0).alias("financial_impact_usd"),
             as_decimal(exact_mean(F.col("reliability_score")), 6, 1).alias("reliability_score"),
         )
-        .orderBy(F.col("financial_impact_usd").desc(), F.col("service_region").asc_nulls_last())
     )
+    return out if by else out.orderBy(F.col("financial_impact_usd").desc(), F.col("service_region").asc_nulls_last())
 
 
-def _daily(kpis: DataFrame, filters: Filters | None) -> DataFrame:
+def _daily(kpis: DataFrame, filters: Filters | None, by: list[str] | None = None) -> DataFrame:
     rows = apply_filters(kpis, filters, "metric_date")
-    return rows.groupBy("metric_date").agg(
+    return rows.groupBy(*(by or []), "metric_date").agg(
         as_decimal(F.max("peak_demand_mw"), 14, 1).alias("peak_demand_mw"),
         as_decimal(exact_mean(F.col("reliability_score")), 7, 2).alias("reliability_score"),
         F.sum("customers_affected").cast("bigint").alias("customers_affected"),
@@ -113,8 +133,11 @@ def _daily(kpis: DataFrame, filters: Filters | None) -> DataFrame:
     )
 
 
-def kpi_trend(kpis: DataFrame, filters: Filters | None = None, days: int = 12) -> DataFrame:
+def kpi_trend(kpis: DataFrame, filters: Filters | None = None, days: int = 12, by: list[str] | None = None) -> DataFrame:
     """The latest ``days`` scorecard days after filters, newest first."""
+    if by:
+        daily = _daily(kpis, filters, by)
+        return top_per_group(daily, by, [F.col("metric_date").desc()], days, "__rank").drop("__rank")
     return _daily(kpis, filters).orderBy(F.col("metric_date").desc()).limit(days)
 
 
@@ -123,13 +146,13 @@ def kpi_trend_chronological(kpis: DataFrame, filters: Filters | None = None, day
     return kpi_trend(kpis, filters, days).orderBy("metric_date")
 
 
-def reliability_trend(kpis: DataFrame, filters: Filters | None = None) -> DataFrame:
+def reliability_trend(kpis: DataFrame, filters: Filters | None = None, by: list[str] | None = None) -> DataFrame:
+    """Daily reliability averaged over regions after filters, in date order."""
     rows = apply_filters(kpis, filters, "metric_date")
-    return (
-        rows.groupBy("metric_date")
-        .agg(as_decimal(exact_mean(F.col("reliability_score")), 7, 2).alias("reliability_score"))
-        .orderBy("metric_date")
+    out = rows.groupBy(*(by or []), "metric_date").agg(
+        as_decimal(exact_mean(F.col("reliability_score")), 7, 2).alias("reliability_score")
     )
+    return out if by else out.orderBy("metric_date")
 
 
 def exposure_trend(kpis: DataFrame) -> DataFrame:

@@ -500,3 +500,15 @@ def quarantine_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.orderBy(F.col("rows").desc(), "feed", "quarantine_reason")
+
+
+def saved_tile_rerun(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every saved tile's query re-run with its saved filters; one row per tile result row."""
+    from gridlake.operators import tile_rerun
+
+    layers = _layers(spark, root)
+    stamp = as_of if as_of is not None else layers.last_landed_at("meter_readings", "outage_events")
+    return tile_rerun.rerun_tiles(
+        read_table(spark, root, "report_items"),
+        layers.executive_kpis, layers.feeder_risk, layers.outage_root_cause, layers.load_weather, stamp,
+    )
