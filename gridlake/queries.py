@@ -451,9 +451,13 @@ def late_batch_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     gold.executive_kpis(
         medallion.read_silver(spark, paths, "meter_readings"), medallion.read_silver(spark, paths, "outage_events")
     ).write.partitionBy("metric_date").parquet(paths.table("gold_executive_kpis"))
-    new_readings = quality.silver(medallion.parsed_landing(spark, root, "meter_readings"), "meter_readings")
-    new_outages = quality.silver(medallion.parsed_landing(spark, root, "outage_events"), "outage_events")
-    medallion.apply_batch_to_scorecard(spark, paths, new_readings, new_outages)
+    # The batch lands in bronze first; validation reads the written rows, so each line
+    # is parsed once (a filter over the parsing projection would repeat the parse).
+    new = {}
+    for feed in ("meter_readings", "outage_events"):
+        medallion.parsed_landing(spark, root, feed).write.partitionBy("batch").parquet(paths.bronze(feed))
+        new[feed] = quality.silver(spark.read.parquet(paths.bronze(feed)), feed)
+    medallion.apply_batch_to_scorecard(spark, paths, new["meter_readings"], new["outage_events"])
     return medallion.read_gold(spark, paths, "gold_executive_kpis")
 
 

@@ -1,8 +1,8 @@
 """Landing feeds: raw JSON lines into typed bronze rows that keep what did not fit.
 
-A landed line is parsed once into a semi-structured value (``try_parse_json``), then
-each declared column is read from it with a typed, non-failing conversion
-(``try_variant_get``). Whatever does not fit is kept, with its original JSON type,
+A landed line is parsed once into a map from key to semi-structured JSON value
+(``from_json`` to ``map<string,variant>``), then each declared column is read from
+it with a typed, non-failing conversion (``try_variant_get``). Whatever does not fit is kept, with its original JSON type,
 in ``_rescued_data``:
 
 * a declared field whose value does not convert exactly (``"oops"`` for a number,
@@ -19,6 +19,11 @@ for a stream.
 Lines arrive as a DataFrame with ``file_path``, ``line_no``, ``value``,
 ``file_modified_at`` and ``batch``: either read from the landing folder
 (``read_landing_files``) or from a stored table of lines.
+
+The parsed rows are meant to be written (the bronze table) and read back by the
+validation step. Catalyst pushes a filter over many parsed columns down into the
+parsing projection and evaluates the parse once per referenced column, so rules are
+not applied to this DataFrame directly.
 """
 
 from __future__ import annotations
@@ -32,57 +37,58 @@ LINE_COLUMNS = ["file_path", "line_no", "feed", "batch", "file_modified_at", "va
 INTEGRAL = {"INT", "BIGINT", "SMALLINT", "TINYINT"}
 
 
-def _get(v: Column, name: str, sql_type: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", sql_type)
-
-
-def _present(v: Column, name: str) -> Column:
-    """The field is in the object with a non-null value."""
-    raw = F.try_variant_get(v, f"$.{name}", "variant")
-    return raw.isNotNull() & ~F.is_variant_null(raw)
-
-
-def _typed(v: Column, name: str, sql_type: str) -> tuple[Column, Column]:
-    """(value in the declared type, True when a present value did not convert exactly)."""
-    value = _get(v, name, sql_type.lower())
+def _typed(raw: Column, sql_type: str) -> Column:
+    """A field's JSON value (variant) in the declared type; null when it does not convert exactly."""
+    value = F.try_variant_get(raw, "$", sql_type.lower())
     if sql_type.upper() in INTEGRAL:
         # An integer column takes a number only when it has no fractional part.
-        wide = _get(v, name, "decimal(38,9)")
+        wide = F.try_variant_get(raw, "$", "decimal(38,9)")
         value = F.when(wide.isNull() | (wide == value), value)
-    return value, _present(v, name) & value.isNull()
+    return value.cast(sql_type.lower())
 
 
 def parse_lines(lines: DataFrame, spec: FeedSpec | str) -> DataFrame:
-    """Typed bronze rows of one feed from its landed lines (batch or streaming)."""
+    """Typed bronze rows of one feed from its landed lines (batch or streaming).
+
+    The work is split over three projections -- parse, look up each declared field,
+    convert each field -- so that every lookup and conversion is computed once per
+    row and then only referenced (Catalyst keeps projections apart when merging
+    them would repeat costly expressions).
+    """
     spec = FEEDS[spec] if isinstance(spec, str) else spec
     text = F.col("value")
     rows = lines.where(text.isNotNull() & (F.trim(text) != ""))
-    v = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    rows = rows.withColumns({"__v": v, "__obj": is_object})
-    vcol = F.col("__v")
+    # One parse per line into key -> JSON value; null for anything but a JSON object.
+    # A key repeated within a line keeps its last value, as JSON readers do.
+    lines.sparkSession.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    keep = ["file_path", "line_no", "file_modified_at", "batch", "value"]
+    rows = rows.select(*keep, F.from_json(text, "map<string,variant>").alias("__m"))
 
     declared = [name for name, _ in spec.declared_columns]
-    typed, failed = {}, []
-    for name, sql_type in spec.declared_columns:
-        value, bad = _typed(vcol, name, sql_type)
-        typed[name] = F.when(F.col("__obj"), value).cast(sql_type.lower()).alias(name)
-        failed.append(F.when(bad, F.lit(name)))
-
-    # Keys to keep in the rescue object: undeclared keys, and declared keys that failed.
-    bad_keys = F.filter(F.array(*failed), lambda k: k.isNotNull())
-    as_map = F.from_json(text, "map<string,variant>")
-    declared_arr = F.array(*[F.lit(n) for n in declared])
-    kept = F.map_filter(
-        as_map,
-        lambda k, _: ~F.array_contains(declared_arr, k) | F.array_contains(bad_keys, k),
-    )
-    rescued = (
-        F.when(~F.col("__obj"), text)
-        .when(F.size(kept) > 0, F.to_json(kept))
+    raw = {n: f"__r_{i}" for i, n in enumerate(declared)}
+    val = {n: f"__t_{i}" for i, n in enumerate(declared)}
+    rows = rows.select(*keep, "__m", *[F.try_element_at(F.col("__m"), F.lit(n)).alias(raw[n]) for n in declared])
+    rows = rows.select(
+        *keep, "__m", *raw.values(),
+        *[_typed(F.col(raw[n]), t).alias(val[n]) for n, t in spec.declared_columns],
     )
+
+    failed = []
+    for name in declared:
+        r, v = F.col(raw[name]), F.col(val[name])
+        bad = r.isNotNull() & ~F.is_variant_null(r) & v.isNull()
+        # A declared field that did not convert keeps its original JSON value.
+        failed.append(F.when(bad, F.struct(F.lit(name).alias("key"), r.alias("value"))))
+
+    # Rescue object: undeclared keys (a lambda over a constant list only) plus the
+    # declared keys that failed (an array built once per row, nulls dropped).
+    m = F.col("__m")
+    declared_arr = F.array(*[F.lit(n) for n in declared])
+    unknown = F.map_filter(m, lambda k, _: ~F.array_contains(declared_arr, k))
+    kept = F.map_concat(unknown, F.map_from_entries(F.array_compact(F.array(*failed))))
+    rescued = F.when(m.isNull(), text).when(F.size(kept) > 0, F.to_json(kept))
     return rows.select(
-        *typed.values(),
+        *[F.col(val[n]).alias(n) for n in declared],
         rescued.alias("_rescued_data"),
         F.col("file_path").alias("_source_file"),
         F.col("line_no").cast("bigint").alias("_line_no"),
