@@ -87,8 +87,8 @@ def read_silver(spark: SparkSession, paths: RefreshRoot, feed: str) -> DataFrame
     return spark.read.parquet(paths.silver(feed)).select(*FEEDS[feed].silver_columns)
 
 
-def _stream_quarantine(spark: SparkSession, paths: RefreshRoot, feed: str, source: str, with_lines: bool):
-    q = streams.quarantine_from_bronze(
+def _start_quarantine(spark: SparkSession, paths: RefreshRoot, feed: str, source: str, with_lines: bool):
+    return streams.quarantine_from_bronze(
         spark,
         f"{paths.bronze(feed)}/{source}",
         feed,
@@ -96,7 +96,6 @@ def _stream_quarantine(spark: SparkSession, paths: RefreshRoot, feed: str, sourc
         paths.checkpoint(f"quarantine_{feed}_{source}"),
         _bronze_schema(feed, with_lines),
     )
-    return streams.run(q)
 
 
 def _write_silver(spark: SparkSession, paths: RefreshRoot, as_of) -> dict[str, DataFrame]:
@@ -117,10 +116,32 @@ def _write_silver(spark: SparkSession, paths: RefreshRoot, as_of) -> dict[str, D
     out = metrics[0]
     for m in metrics[1:]:
         out = out.unionByName(m)
-    out.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(paths.table("dq_metrics"))
+    out.select(
+        F.lit("silver_refresh").alias("stage"), F.lit(None).cast("bigint").alias("micro_batch"),
+        "feed", "rule", "failed_rows", "total_rows", F.current_timestamp().alias("recorded_at"),
+    ).write.mode("append").parquet(paths.table("dq_metrics"))
     return {feed: read_silver(spark, paths, feed) for feed in FEEDS}
 
 
+def record_stream_metrics(spark: SparkSession, paths: RefreshRoot, queries: list, source: str) -> None:
+    """Append the rule counts each quarantine micro-batch observed to the metrics table.
+
+    The counts were aggregated inside the streams; only one small row per rule and
+    micro-batch reaches the driver here.
+    """
+    rows = []
+    for feed, query in zip(FEEDS, queries):
+        for m in streams.observed_metrics(query, feed):
+            total = int(m.get("__total", 0))
+            for rule, _ in FEEDS[feed].expectations:
+                rows.append((f"quarantine_stream_{source}", int(m["batch_id"]), feed, rule, int(m.get(rule, 0)), total))
+    if rows:
+        df = spark.createDataFrame(
+            rows, "stage STRING, micro_batch BIGINT, feed STRING, rule STRING, failed_rows BIGINT, total_rows BIGINT"
+        )
+        df.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(paths.table("dq_metrics"))
+
+
 def _valid_assets(spark: SparkSession, paths: RefreshRoot, as_of) -> DataFrame:
     return quality.validated(read_bronze(spark, paths, "grid_assets"), "grid_assets", as_of)
 
@@ -242,12 +263,16 @@ def full_refresh(spark: SparkSession, source_root: str, out_root: str | None = N
     """Build every layer from the stored feed tables under ``source_root`` into a new root."""
     configure(spark)
     paths = RefreshRoot(out_root or new_run_folder(spark, "refresh"))
-    for feed in FEEDS:
-        streams.run(streams.bronze_from_table(
+    # The four feeds' streams are independent: each stage starts them together.
+    streams.run_all([
+        streams.bronze_from_table(
             spark, source_root, feed, f"{paths.bronze(feed)}/{SEED_SOURCE}",
             paths.checkpoint(f"bronze_{feed}_{SEED_SOURCE}"),
-        ))
-        _stream_quarantine(spark, paths, feed, SEED_SOURCE, with_lines=False)
+        )
+        for feed in FEEDS
+    ])
+    started = streams.run_all([_start_quarantine(spark, paths, feed, SEED_SOURCE, with_lines=False) for feed in FEEDS])
+    record_stream_metrics(spark, paths, started, SEED_SOURCE)
     refresh_silver_gold(spark, paths, as_of)
     return paths
 
@@ -258,12 +283,15 @@ def ingest_landing_batch(spark: SparkSession, paths: RefreshRoot, lines: DataFra
     ``lines`` is a streaming DataFrame of landed lines; the checkpoints of the
     landing source make a rerun read only lines that arrived since the last run.
     """
-    for feed in FEEDS:
-        streams.run(streams.bronze_from_lines(
+    streams.run_all([
+        streams.bronze_from_lines(
             lines, feed, f"{paths.bronze(feed)}/{LANDING_SOURCE}",
             paths.checkpoint(f"bronze_{feed}_{LANDING_SOURCE}"),
-        ))
-        _stream_quarantine(spark, paths, feed, LANDING_SOURCE, with_lines=True)
+        )
+        for feed in FEEDS
+    ])
+    started = streams.run_all([_start_quarantine(spark, paths, feed, LANDING_SOURCE, with_lines=True) for feed in FEEDS])
+    record_stream_metrics(spark, paths, started, LANDING_SOURCE)
 
 
 def stream_lines_table(spark: SparkSession, root: str) -> DataFrame:

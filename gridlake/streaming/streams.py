@@ -14,8 +14,6 @@ checkpoints of existing ones; ``read_layer`` unions them.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,6 +48,16 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def run_all(queries: list[StreamingQuery]) -> list[StreamingQuery]:
+    """Wait for several independent available-now streams started together."""
+    for q in queries:
+        q.awaitTermination()
+    failed = [f"{q.name or q.id}: {q.exception()}" for q in queries if q.exception() is not None]
+    if failed:
+        raise RuntimeError("streams failed: " + "; ".join(failed))
+    return queries
+
+
 def bronze_from_table(spark: SparkSession, source_root: str, feed: str, bronze_path: str,
                       checkpoint: str) -> StreamingQuery:
     """Append the files of a stored feed table to bronze, unchanged, stamped with ``_ingested_at``."""
@@ -85,7 +93,8 @@ def observed_metrics(query: StreamingQuery, feed: str) -> list[dict]:
     for progress in query.recentProgress:
         metrics = (progress.get("observedMetrics") or {}).get(f"dq_{feed}")
         if metrics:
-            out.append({"batch_id": progress.get("batchId"), **metrics})
+            values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
+            out.append({"batch_id": progress.get("batchId"), **values})
     return out
 
 
@@ -111,7 +120,3 @@ def read_layer(spark: SparkSession, table_path: str, columns: list[str] | None =
         out = out.unionByName(f, allowMissingColumns=True)
     return out.select(*columns) if columns else out
 
-
-def local_path(path: str) -> str:
-    """A file URI for plain local paths, left unchanged for URIs with a scheme."""
-    return path if "://" in path or path.startswith("file:") else "file://" + os.path.abspath(path)
