@@ -331,6 +331,15 @@ def parsed_landing(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return landing.parse_lines(landing.feed_lines(read_table(spark, root, "landing_lines"), feed), feed)
 
 
+def land_parsed(spark: SparkSession, root: str, feed: str, bronze_path: str) -> DataFrame:
+    """Parse the stored landed lines of a feed into a bronze folder (by batch) and read it back.
+
+    Validation then reads written rows, so each line is parsed exactly once.
+    """
+    parsed_landing(spark, root, feed).write.partitionBy("batch").parquet(bronze_path)
+    return spark.read.parquet(bronze_path)
+
+
 def apply_batch_to_scorecard(spark: SparkSession, paths: RefreshRoot, new_readings: DataFrame,
                              new_outages: DataFrame) -> None:
     """Append a batch's silver readings and outages, then recompute only the days it touches.

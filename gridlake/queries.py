@@ -453,10 +453,10 @@ def late_batch_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     ).write.partitionBy("metric_date").parquet(paths.table("gold_executive_kpis"))
     # The batch lands in bronze first; validation reads the written rows, so each line
     # is parsed once (a filter over the parsing projection would repeat the parse).
-    new = {}
-    for feed in ("meter_readings", "outage_events"):
-        medallion.parsed_landing(spark, root, feed).write.partitionBy("batch").parquet(paths.bronze(feed))
-        new[feed] = quality.silver(spark.read.parquet(paths.bronze(feed)), feed)
+    new = {
+        feed: quality.silver(medallion.land_parsed(spark, root, feed, paths.bronze(feed)), feed)
+        for feed in ("meter_readings", "outage_events")
+    }
     medallion.apply_batch_to_scorecard(spark, paths, new["meter_readings"], new["outage_events"])
     return medallion.read_gold(spark, paths, "gold_executive_kpis")
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from gridlake.feeds import FEEDS
 from gridlake.operators import gold, quality
 from gridlake.plans import medallion
-from gridlake.sources import landing
 from gridlake.sources.tables import read_table
 from gridlake.streaming import streams
 
@@ -30,7 +29,7 @@ def test_incremental_batch_equals_full_refresh(spark, small_dir, scratch):
     combined = {}
     for feed in FEEDS:
         cols = [n for n, _ in FEEDS[feed].bronze_columns]
-        parsed = landing.parse_lines(landing.feed_lines(read_table(spark, small_dir, "landing_lines"), feed), feed)
+        parsed = medallion.land_parsed(spark, small_dir, feed, f"{scratch}/parsed_{feed}")
         combined[feed] = read_table(spark, small_dir, feed).select(*cols).unionByName(parsed.select(*cols))
         _same(medallion.read_bronze(spark, paths, feed), combined[feed])
         q = streams.read_layer(spark, paths.quarantine(feed)).select(*[c for c in quality.quarantine(combined[feed], feed).columns if c != "quarantined_at"])
@@ -55,8 +54,8 @@ def test_touched_days_refresh_equals_recompute(spark, small_dir, scratch):
     old_r.write.partitionBy("reading_date").parquet(paths.silver("meter_readings"))
     old_o.write.partitionBy("outage_date").parquet(paths.silver("outage_events"))
     gold.executive_kpis(old_r, old_o).write.partitionBy("metric_date").parquet(paths.table("gold_executive_kpis"))
-    new_r = quality.silver(medallion.parsed_landing(spark, small_dir, "meter_readings"), "meter_readings")
-    new_o = quality.silver(medallion.parsed_landing(spark, small_dir, "outage_events"), "outage_events")
+    new_r = quality.silver(medallion.land_parsed(spark, small_dir, "meter_readings", f"{scratch}/new_r"), "meter_readings")
+    new_o = quality.silver(medallion.land_parsed(spark, small_dir, "outage_events", f"{scratch}/new_o"), "outage_events")
     medallion.apply_batch_to_scorecard(spark, paths, new_r, new_o)
     _same(
         medallion.read_gold(spark, paths, "gold_executive_kpis"),
