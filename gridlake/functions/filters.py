@@ -4,8 +4,10 @@ A filter set is three strings; 'All' means no restriction. Periods:
 
 * 'July heat wave' -- the month of the date is 7, in any year;
 * 'Latest 30 days' -- the date is at most 29 days before the greatest date of the
-  *unfiltered* table (a scalar subquery, planned once and merged with any other
-  scalar subquery over the same table).
+  *unfiltered* table. The greatest date is a window maximum over the whole input
+  (column ``__newest``, added when missing) rather than a scalar subquery, so the
+  input -- a gold table, bounded by days x regions -- is computed once instead of
+  once more for the subquery.
 
 Predicates are plain Columns combined with AND, so Catalyst pushes the region
 equality into the scan when the input is a stored table.
@@ -17,7 +19,7 @@ import json
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ALL = "All"
@@ -48,14 +50,24 @@ class Filters:
 NO_FILTERS = Filters()
 
 
-def period_condition(df: DataFrame, date_col: str, period: str) -> Column:
+NEWEST = "__newest"
+
+
+def with_newest(df: DataFrame, date_col: str) -> DataFrame:
+    """``df`` plus ``__newest``, the greatest ``date_col`` of all its rows (kept when present)."""
+    if NEWEST in df.columns:
+        return df
+    return df.withColumn(NEWEST, F.max(date_col).over(Window.partitionBy()))
+
+
+def period_condition(date_col: str, period: str) -> Column:
+    """Row predicate of a period; 'Latest 30 days' reads the ``__newest`` column."""
     if period in (None, ALL):
         return F.lit(True)
     if period == JULY_HEAT_WAVE:
         return F.month(F.col(date_col)) == 7
     if period == LATEST_30_DAYS:
-        newest = df.select(F.max(date_col)).scalar()
-        return F.col(date_col) >= F.date_sub(newest, 29)
+        return F.col(date_col) >= F.date_sub(F.col(NEWEST), 29)
     raise ValueError(f"unknown period {period!r}")
 
 
@@ -73,7 +85,12 @@ def apply_filters(
     if use_region and f.region not in (None, ALL):
         conds.append(F.col("service_region") == F.lit(f.region))
     if use_period and date_col is not None:
-        conds.append(period_condition(df, date_col, f.period))
+        if f.period == LATEST_30_DAYS:
+            added = NEWEST not in df.columns
+            df = with_newest(df, date_col)
+            kept = df.where(reduce(lambda a, b: a & b, conds + [period_condition(date_col, f.period)]))
+            return kept.drop(NEWEST) if added else kept
+        conds.append(period_condition(date_col, f.period))
     if use_risk and f.risk not in (None, ALL):
         conds.append(F.col("risk_band") == F.lit(f.risk))
     if not conds:

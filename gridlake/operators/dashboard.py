@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.columns import as_decimal, exact_mean, timestamp_value
-from gridlake.functions.filters import Filters, apply_filters
+from gridlake.functions.filters import NEWEST, Filters, apply_filters, with_newest
 
 REPORT_TIME_ZONE = "America/New_York"
 
@@ -27,15 +27,16 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     return df.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(name), *df.columns)
 
 
-def executive_summary(kpis: DataFrame, as_of, filters: Filters | None = None, by: list[str] | None = None,
-                      newest=None) -> DataFrame:
+def executive_summary(kpis: DataFrame, as_of, filters: Filters | None = None, by: list[str] | None = None) -> DataFrame:
     """Headline figures of the filtered scorecard, in one row (also when nothing passes).
 
-    With ``by``, one row per value of those columns instead (rows already filtered);
-    ``newest`` is then the greatest date of the unfiltered scorecard.
+    The greatest date of the unfiltered scorecard (for today's and yesterday's
+    reliability) is a window maximum over the scorecard rows, so the scorecard is
+    computed once. With ``by``, one row per value of those columns instead; the rows
+    are then already filtered and carry ``__newest``.
     """
-    newest = kpis.select(F.max("metric_date")).scalar() if newest is None else newest
-    rows = apply_filters(kpis, filters, "metric_date")
+    newest = F.col(NEWEST)
+    rows = apply_filters(with_newest(kpis, "metric_date"), filters, "metric_date")
     rel = F.col("reliability_score")
     refreshed = F.from_utc_timestamp(timestamp_value(as_of), REPORT_TIME_ZONE)
     grouped = rows.groupBy(*by) if by else rows

@@ -3,7 +3,7 @@
 Steps, all distributed:
 
 * ``high_outage_label`` -- outage count against the fleet median (an exact median
-  over the per-asset counts, used as a scalar subquery, no join).
+  from the histogram of per-asset counts, joined back on the count).
 * ``stratified_split`` -- a reproducible 70/30 split that keeps the label mix. Each
   asset gets a hash of (asset id, seed); within its label, assets are ranked by that
   hash and the lowest ranks up to the label's quota go to the test set. The ranking
@@ -34,13 +34,30 @@ MISSING_LEVEL = "(missing)"
 
 
 def high_outage_label(risk: DataFrame) -> DataFrame:
-    """Each ranked asset's outage count, the fleet median and label = count > median."""
-    median = risk.select(F.median(F.col("outage_count").cast("double"))).scalar()
-    return risk.select(
-        "asset_id",
-        F.col("outage_count").cast("bigint").alias("outage_count"),
+    """Each ranked asset's outage count, the fleet median and label = count > median.
+
+    The median comes from the histogram of outage counts (one row per distinct
+    count, a handful of rows however many assets there are): cumulative counts over
+    the sorted histogram locate the middle value(s). The histogram, with the median
+    and the label of each count, is joined back on the count, so the asset table is
+    aggregated once and never collected.
+    """
+    count = F.col("outage_count").cast("bigint")
+    hist = risk.groupBy(count.alias("outage_count")).agg(F.count(F.lit(1)).alias("__n"))
+    everything = Window.partitionBy()
+    total = F.sum("__n").over(everything)
+    upto = F.sum("__n").over(Window.orderBy("outage_count"))
+    hist = hist.select("outage_count", total.alias("__total"), upto.alias("__upto"))
+    # Middle positions (1-based): (N + 1) // 2 and N // 2 + 1; equal when N is odd.
+    lo = F.min(F.when(F.col("__upto") >= F.floor((F.col("__total") + 1) / 2), F.col("outage_count"))).over(everything)
+    hi = F.min(F.when(F.col("__upto") >= F.floor(F.col("__total") / 2) + 1, F.col("outage_count"))).over(everything)
+    median = (lo.cast("double") + hi.cast("double")) / 2
+    labels = hist.select(
+        "outage_count",
         median.alias("fleet_median"),
-        (F.col("outage_count") > median).cast("int").alias("label"),
+    ).withColumn("label", (F.col("outage_count") > F.col("fleet_median")).cast("int"))
+    return risk.select("asset_id", count.alias("outage_count")).join(F.broadcast(labels), "outage_count").select(
+        "asset_id", "outage_count", "fleet_median", "label"
     )
 
 

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions.filters import ALL, JULY_HEAT_WAVE, LATEST_30_DAYS
+from gridlake.functions.filters import ALL, JULY_HEAT_WAVE, LATEST_30_DAYS, NEWEST, with_newest
 from gridlake.operators import dashboard
 from gridlake.operators.operations import parse_saved_filters
 
@@ -77,11 +77,10 @@ def expand(df: DataFrame, sets: DataFrame, date_col: str | None, region: bool, p
     all_ = F.lit(ALL)
     rk = _keys([F.col("service_region"), all_]) if region else F.array(all_)
     if period:
-        newest = df.select(F.max(date_col)).scalar()
         d = F.col(date_col)
-        df = df.withColumn("__recent", d >= F.date_sub(newest, 29))
+        df = with_newest(df, date_col)
         pk = _keys([all_, F.when(F.month(d) == 7, F.lit(JULY_HEAT_WAVE)),
-                    F.when(F.col("__recent"), F.lit(LATEST_30_DAYS))])
+                    F.when(d >= F.date_sub(F.col(NEWEST), 29), F.lit(LATEST_30_DAYS))])
     else:
         pk = F.array(all_)
     xk = _keys([F.col("risk_band"), all_]) if risk else F.array(all_)
@@ -91,11 +90,11 @@ def expand(df: DataFrame, sets: DataFrame, date_col: str | None, region: bool, p
         .withColumn("fs_risk", F.explode(xk))
     )
     # Distinct filter sets: bounded by the distinct saved filter texts, far fewer than rows.
-    return exploded.drop("__recent").join(sets.select(*FS).distinct(), FS)
+    return exploded.join(sets.select(*FS).distinct(), FS)
 
 
 def _as_rows(result: DataFrame, visual: str, order: list[Column]) -> DataFrame:
-    cols = [c for c in result.columns if c not in FS]
+    cols = [c for c in result.columns if c not in FS and c != NEWEST]
     w = Window.partitionBy(*FS).orderBy(*order)
     return result.select(
         F.lit(visual).alias("visual_id"),
@@ -110,12 +109,11 @@ def rerun_tiles(items: DataFrame, kpis: DataFrame, risk: DataFrame, root_cause:
     """One row per result row of each saved tile's query under its saved filters."""
     tiles = tile_filter_sets(items)
     sets = {v: tiles.where(F.col("visual_id") == v) for v in ACCEPTS}
-    newest = kpis.select(F.max("metric_date")).scalar()
 
     kp = {v: expand(kpis, sets[v], "metric_date", True, True, False)
           for v in ("executive_summary", "regional_impact", "kpi_trend", "reliability_trend")}
     results = [
-        _as_rows(dashboard.executive_summary(kp["executive_summary"], as_of, by=FS, newest=newest),
+        _as_rows(dashboard.executive_summary(kp["executive_summary"], as_of, by=FS),
                  "executive_summary", [F.lit(1)]),
         _as_rows(dashboard.regional_impact(kp["regional_impact"], by=FS), "regional_impact",
                  [F.col("financial_impact_usd").desc(), F.col("service_region").asc_nulls_last()]),

@@ -24,14 +24,27 @@ class GridLayers:
 
     ``bronze`` maps feed name to a DataFrame (defaults: the tables under ``root``).
     ``as_of`` is the date asset ages are taken at (default: the newest asset landing).
+    ``gold_root`` names a refresh root whose written gold tables are read instead of
+    being derived again from bronze -- the way dashboards run on large data, where a
+    report then scans a table of days x regions rather than the readings.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, as_of=None, bronze: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, as_of=None,
+                 bronze: dict[str, DataFrame] | None = None, gold_root: str | None = None):
         self.spark = configure(spark)
         self.root = root
         self.as_of = as_of
+        self.gold_root = gold_root
         self._bronze = dict(bronze or {})
 
+    def _stored_gold(self, name: str) -> DataFrame | None:
+        """A gold table written by a refresh under ``gold_root``, in its declared column order."""
+        if self.gold_root is None:
+            return None
+        comments = gold.GOLD_COMMENTS[name]
+        df = self.spark.read.parquet(f"{self.gold_root.rstrip('/')}/{name}")
+        return gold.with_comments(df.select(*comments.keys()), comments)
+
     def bronze(self, feed: str) -> DataFrame:
         if feed not in self._bronze:
             if self.root is None:
@@ -54,19 +67,23 @@ class GridLayers:
 
     @cached_property
     def executive_kpis(self) -> DataFrame:
-        return gold.executive_kpis(self.silver("meter_readings"), self.silver("outage_events"))
+        stored = self._stored_gold("gold_executive_kpis")
+        return stored if stored is not None else gold.executive_kpis(self.silver("meter_readings"), self.silver("outage_events"))
 
     @cached_property
     def feeder_risk(self) -> DataFrame:
-        return gold.feeder_risk(self.valid_assets, self.silver("meter_readings"), self.silver("outage_events"))
+        stored = self._stored_gold("gold_feeder_risk")
+        return stored if stored is not None else gold.feeder_risk(self.valid_assets, self.silver("meter_readings"), self.silver("outage_events"))
 
     @cached_property
     def outage_root_cause(self) -> DataFrame:
-        return gold.outage_root_cause(self.silver("outage_events"))
+        stored = self._stored_gold("gold_outage_root_cause")
+        return stored if stored is not None else gold.outage_root_cause(self.silver("outage_events"))
 
     @cached_property
     def load_weather(self) -> DataFrame:
-        return gold.load_weather(self.silver("meter_readings"), self.silver("weather_hourly"))
+        stored = self._stored_gold("gold_load_weather")
+        return stored if stored is not None else gold.load_weather(self.silver("meter_readings"), self.silver("weather_hourly"))
 
     def gold_tables(self) -> dict[str, DataFrame]:
         return {
