@@ -56,7 +56,8 @@ def high_outage_label(risk: DataFrame) -> DataFrame:
         "outage_count",
         median.alias("fleet_median"),
     ).withColumn("label", (F.col("outage_count") > F.col("fleet_median")).cast("int"))
-    return risk.select("asset_id", count.alias("outage_count")).join(F.broadcast(labels), "outage_count").select(
+    # The histogram is tiny; adaptive execution broadcasts it from its measured size.
+    return risk.select("asset_id", count.alias("outage_count")).join(labels, "outage_count").select(
         "asset_id", "outage_count", "fleet_median", "label"
     )
 

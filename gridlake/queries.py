@@ -337,9 +337,15 @@ def high_outage_label(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """Label mix of the reproducible 70/30 split of the labelled assets."""
     from gridlake.operators import risk_model
+    from gridlake.session import shared_root
 
-    return risk_model.stratified_split(risk_model.high_outage_label(_layers(spark, root).feeder_risk))
+    shared_root(spark)
+    # One row per asset, read by several branches of the split: a reliable checkpoint
+    # in the shared folder keeps the readings from being aggregated once per branch.
+    labelled = risk_model.high_outage_label(_layers(spark, root).feeder_risk).checkpoint(eager=True)
+    return risk_model.stratified_split(labelled)
 
 
 def _insights_folder(spark: SparkSession, root: str) -> str:

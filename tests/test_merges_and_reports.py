@@ -97,3 +97,25 @@ def test_shares_and_bars(spark):
     assert bars == {"West": 100.0, "North": 8.0}
     ranked = [r["service_region"] for r in shaping.regional_impact_by_measure(regional, "reliability_score", "asc").collect()]
     assert ranked == ["West", "North"]
+
+
+def test_keyed_stores_merge_batches_idempotently(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from gridlake.plans import keyed
+
+    readings = spark.read.parquet(f"{small_dir}/meter_readings.parquet")
+    assets = spark.read.parquet(f"{small_dir}/grid_assets.parquet")
+    first, second = readings.where(F.col("batch_id") < "20260715"), readings.where(~(F.col("batch_id") < "20260715") | F.col("batch_id").isNull())
+    keyed.merge_readings(spark, f"{scratch}/readings", first)
+    keyed.merge_readings(spark, f"{scratch}/readings", second)
+    state = keyed.merge_readings(spark, f"{scratch}/readings", second)  # a rerun changes nothing
+    whole = latest.merge_by_key(readings, "reading_id")
+    assert state.exceptAll(whole).count() == 0 and whole.exceptAll(state).count() == 0
+
+    a1, a2 = assets.where(F.col("batch_id") <= "20260601"), assets.where(~(F.col("batch_id") <= "20260601") | F.col("batch_id").isNull())
+    keyed.merge_assets(spark, f"{scratch}/assets", a1)
+    keyed.merge_assets(spark, f"{scratch}/assets", a2)
+    current = keyed.merge_assets(spark, f"{scratch}/assets", a2)
+    expected = latest.asset_master_current(assets)
+    assert current.exceptAll(expected).count() == 0 and expected.exceptAll(current).count() == 0
