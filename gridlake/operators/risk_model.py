@@ -157,7 +157,7 @@ def fit_risk_model(train: DataFrame, max_iter: int = 1000) -> PipelineModel:
         LogisticRegression(
             featuresCol="features", labelCol="label", weightCol="class_weight",
             regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False,
-            maxIter=max_iter, tol=1e-8,
+            maxIter=max_iter, tol=1e-6,
         ),
     ]
     return Pipeline(stages=stages).fit(train)
