@@ -1,18 +1,39 @@
-"""DuckDB statements stating what the dashboard queries return with no filters (used by the tests)."""
+"""DuckDB statements stating what the dashboard queries return for a filter set (used by the tests)."""
 
 from gridlake.functions.sqltext import exact_mean, round_decimal
 from gridlake.operators.gold_sql import over_gold
 
 _IMPACT = "(restoration_cost_usd + lost_revenue_usd)"
 
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def filtered(table: str, date_col: str | None, region: str = "All", period: str = "All", risk: str = "All") -> str:
+    """A subquery of ``table`` keeping the rows that pass a dashboard filter set."""
+    conds = ["true"]
+    if region != "All":
+        conds.append(f"service_region = {_quote(region)}")
+    if date_col is not None and period == "July heat wave":
+        conds.append(f"month({date_col}) = 7")
+    elif date_col is not None and period == "Latest 30 days":
+        conds.append(f"{date_col} >= (SELECT max({date_col}) FROM {table}) - INTERVAL 29 DAYS")
+    if risk != "All":
+        conds.append(f"risk_band = {_quote(risk)}")
+    return f"(SELECT * FROM {table} WHERE {' AND '.join(conds)})"
+
+
 _REFRESHED = (
     "(SELECT max(_source_modified_at) FROM (SELECT _source_modified_at FROM meter_readings "
     "UNION ALL SELECT _source_modified_at FROM outage_events))"
 )
 _NEWEST = "(SELECT max(metric_date) FROM gold_executive_kpis)"
 
-EXECUTIVE_SUMMARY_SQL = over_gold(
-    f"""SELECT CAST(MAX(peak_demand_mw) AS DECIMAL(14,1)) AS peak_demand_mw,
+
+def executive_summary_sql(region: str = "All", period: str = "All") -> str:
+    return over_gold(
+        f"""SELECT CAST(MAX(peak_demand_mw) AS DECIMAL(14,1)) AS peak_demand_mw,
   {exact_mean('avg_capacity_utilization_pct', 2, 1, 8)} AS avg_utilization_pct,
   CAST(SUM(outage_count) AS BIGINT) AS outage_count,
   CAST(SUM(customers_affected) AS BIGINT) AS customers_affected,
@@ -22,12 +43,17 @@ EXECUTIVE_SUMMARY_SQL = over_gold(
   strftime(timezone('America/New_York', {_REFRESHED}), '%-I:%M %p') AS last_refreshed_at,
   {exact_mean(f"CASE WHEN metric_date = {_NEWEST} THEN reliability_score END", 2, 1, 6)} AS current_reliability,
   {exact_mean(f"CASE WHEN metric_date = {_NEWEST} - INTERVAL 1 DAY THEN reliability_score END", 2, 1, 6)} AS prior_reliability
-FROM gold_executive_kpis""",
-    "gold_executive_kpis",
-)
+FROM {filtered("gold_executive_kpis", "metric_date", region, period)}""",
+        "gold_executive_kpis",
+    )
 
-FEEDER_RISK_TOP_SQL = over_gold(
-    """SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, financial_impact_usd DESC, crank, asset_id) AS INTEGER) AS rank,
+
+EXECUTIVE_SUMMARY_SQL = executive_summary_sql()
+
+
+def feeder_risk_top_sql(region: str = "All", risk: str = "All") -> str:
+    return over_gold(
+        f"""SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, financial_impact_usd DESC, crank, asset_id) AS INTEGER) AS rank,
   asset_id, service_region, criticality, peak_utilization_pct, outage_count, financial_impact_usd,
   risk_score, risk_band, recommended_action
 FROM (
@@ -36,41 +62,63 @@ FROM (
     CAST(financial_impact_usd AS DECIMAL(15,0)) AS financial_impact_usd,
     CAST(risk_score AS DECIMAL(6,1)) AS risk_score, risk_band, recommended_action,
     CASE WHEN criticality = 'Critical' THEN 1 WHEN criticality = 'High' THEN 2 ELSE 3 END AS crank
-  FROM gold_feeder_risk
+  FROM {filtered("gold_feeder_risk", None, region, "All", risk)}
 )
 ORDER BY rank LIMIT 6""",
-    "gold_feeder_risk",
-)
+        "gold_feeder_risk",
+    )
+
+
+FEEDER_RISK_TOP_SQL = feeder_risk_top_sql()
+
 
-OUTAGE_CAUSES_SQL = over_gold(
-    """SELECT cause, CAST(SUM(outage_count) AS BIGINT) AS outage_count,
+def outage_causes_sql(region: str = "All", period: str = "All") -> str:
+    return over_gold(
+        f"""SELECT cause, CAST(SUM(outage_count) AS BIGINT) AS outage_count,
   CAST(SUM(customers_affected) AS BIGINT) AS customers_affected,
   CAST(SUM(total_financial_impact_usd) AS DECIMAL(25,0)) AS financial_impact_usd
-FROM gold_outage_root_cause GROUP BY cause""",
-    "gold_outage_root_cause",
-)
+FROM {filtered("gold_outage_root_cause", "outage_date", region, period)} GROUP BY cause""",
+        "gold_outage_root_cause",
+    )
+
+
+OUTAGE_CAUSES_SQL = outage_causes_sql()
+
 
-REGIONAL_IMPACT_SQL = over_gold(
-    f"""SELECT service_region, CAST(SUM(customers_affected) AS BIGINT) AS customers_affected,
+def regional_impact_sql(region: str = "All", period: str = "All") -> str:
+    return over_gold(
+        f"""SELECT service_region, CAST(SUM(customers_affected) AS BIGINT) AS customers_affected,
   CAST(SUM({_IMPACT}) AS DECIMAL(26,0)) AS financial_impact_usd,
   {exact_mean('reliability_score', 2, 1, 6)} AS reliability_score
-FROM gold_executive_kpis GROUP BY service_region""",
-    "gold_executive_kpis",
-)
+FROM {filtered("gold_executive_kpis", "metric_date", region, period)} GROUP BY service_region""",
+        "gold_executive_kpis",
+    )
+
+
+REGIONAL_IMPACT_SQL = regional_impact_sql()
 
-_DAILY = f"""SELECT metric_date, CAST(MAX(peak_demand_mw) AS DECIMAL(14,1)) AS peak_demand_mw,
+
+def kpi_trend_sql(region: str = "All", period: str = "All") -> str:
+    daily = f"""SELECT metric_date, CAST(MAX(peak_demand_mw) AS DECIMAL(14,1)) AS peak_demand_mw,
   {exact_mean('reliability_score', 2, 2, 7)} AS reliability_score,
   CAST(SUM(customers_affected) AS BIGINT) AS customers_affected,
   CAST(SUM({_IMPACT}) AS DECIMAL(26,0)) AS financial_impact_usd
-FROM gold_executive_kpis GROUP BY metric_date"""
+FROM {filtered("gold_executive_kpis", "metric_date", region, period)} GROUP BY metric_date"""
+    return over_gold(f"SELECT * FROM ({daily}) ORDER BY metric_date DESC LIMIT 12", "gold_executive_kpis")
 
-KPI_TREND_SQL = over_gold(f"SELECT * FROM ({_DAILY}) ORDER BY metric_date DESC LIMIT 12", "gold_executive_kpis")
 
-RELIABILITY_TREND_SQL = over_gold(
-    f"""SELECT metric_date, {exact_mean('reliability_score', 2, 2, 7)} AS reliability_score
-FROM gold_executive_kpis GROUP BY metric_date""",
-    "gold_executive_kpis",
-)
+KPI_TREND_SQL = kpi_trend_sql()
+
+
+def reliability_trend_sql(region: str = "All", period: str = "All") -> str:
+    return over_gold(
+        f"""SELECT metric_date, {exact_mean('reliability_score', 2, 2, 7)} AS reliability_score
+FROM {filtered("gold_executive_kpis", "metric_date", region, period)} GROUP BY metric_date""",
+        "gold_executive_kpis",
+    )
+
+
+RELIABILITY_TREND_SQL = reliability_trend_sql()
 
 EXPOSURE_TREND_SQL = over_gold(
     f"SELECT metric_date, service_region, CAST({_IMPACT} AS DECIMAL(16,0)) AS financial_impact_usd FROM gold_executive_kpis",
