@@ -148,7 +148,7 @@ METER_READINGS = FeedSpec(
         "capacity_mw", "demand_mw", "capacity_utilization_pct", "voltage_kv", "frequency_hz",
         "outage_flag", "batch_id", "_source_file",
     ],
-    cluster_by=["reading_date", "service_region"],
+    cluster_by=["reading_date", "service_region", "asset_id"],
 )
 
 OUTAGE_EVENTS = FeedSpec(
@@ -188,7 +188,7 @@ OUTAGE_EVENTS = FeedSpec(
         "criticality", "duration_minutes", "customers_affected", "cause", "restoration_cost_usd",
         "lost_revenue_usd", "severity", "batch_id", "_source_file",
     ],
-    cluster_by=["outage_date", "service_region"],
+    cluster_by=["outage_date", "service_region", "asset_id"],
 )
 
 WEATHER_HOURLY = FeedSpec(
@@ -216,7 +216,7 @@ WEATHER_HOURLY = FeedSpec(
         "weather_ts", "weather_date", "service_region", "temperature_f", "wind_mph",
         "condition", "alert_level", "batch_id", "_source_file",
     ],
-    cluster_by=["weather_date", "service_region"],
+    cluster_by=["weather_date", "service_region", "weather_ts"],
 )
 
 FEEDS: dict[str, FeedSpec] = {

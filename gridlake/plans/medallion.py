@@ -105,10 +105,7 @@ def _write_silver(spark: SparkSession, paths: RefreshRoot, as_of) -> dict[str, D
         bronze = read_bronze(spark, paths, feed)
         silver = quality.silver(bronze, feed, as_of)
         part = SILVER_PARTITION[feed]
-        # No repartition before the write: each task writes the dates it holds (the
-        # writer sorts by the partition column locally), so no shuffle is needed and a
-        # busy day is spread over as many tasks as hold it.
-        writer = silver.write.mode("overwrite")
+        writer = clustered(silver, FEEDS[feed].cluster_by).write.mode("overwrite")
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(paths.silver(feed))
@@ -142,6 +139,20 @@ def record_stream_metrics(spark: SparkSession, paths: RefreshRoot, queries: list
         df.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(paths.table("dq_metrics"))
 
 
+def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows range-partitioned and sorted by the table's clustering keys before a write.
+
+    Each task then holds a contiguous key range -- one or two days, a slice of a busy
+    day when it is large -- and writes few, well-sized files per date folder, sorted
+    so that Parquet min/max statistics prune scans on the keys. The trailing key
+    (asset or timestamp) lets a day that holds a third of the rows split over many
+    tasks. Adaptive execution sizes the number of ranges from the data.
+    """
+    if not keys:
+        return df
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def _valid_assets(spark: SparkSession, paths: RefreshRoot, as_of) -> DataFrame:
     return quality.validated(read_bronze(spark, paths, "grid_assets"), "grid_assets", as_of)
 

@@ -40,6 +40,29 @@ def build_session(app_name: str = "gridlake", master: str | None = None, **conf:
     return builder.getOrCreate()
 
 
+def cluster_settings(total_cores: int, input_bytes: int | None = None) -> dict[str, str]:
+    """Settings for a large cluster run of the refresh and reports.
+
+    Shuffle partitions start at three per core (at least as many as 256 MB slices of
+    the input when its size is given) and adaptive execution coalesces them to about
+    256 MB each, splits skewed join partitions and turns joins against small sides
+    into broadcasts only after measuring them. Scan splits are 256 MB.
+    """
+    partitions = 3 * total_cores
+    if input_bytes:
+        partitions = max(partitions, input_bytes // (256 << 20))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
