@@ -86,3 +86,39 @@ def compact_changes(log: DataFrame, key: str, order: list[str], op_col: str = "o
     newest = log.groupBy(key).agg(F.max(version).alias("__v"))
     current = newest.where(F.col(f"__v.{op_col}").isNull() | (F.col(f"__v.{op_col}") != delete_value))
     return current.select(key, *[F.col(f"__v.{c}").alias(c) for c in attrs if c != op_col])
+
+
+def compact_partial_changes(log: DataFrame, key: str, order: list[str], op_col: str = "op",
+                            delete_value: str = "delete") -> DataFrame:
+    """Current state of a change log whose changes may set only some columns.
+
+    Each column takes its newest non-null value among the changes after the key's
+    newest delete; a key whose newest change is a delete has no current row. The
+    newest delete per key is one aggregate (one row per key) joined back on the key,
+    which adaptive execution splits when one key holds a large share of the changes;
+    the per-column values are ``max`` over (order, value) structs, aggregated
+    partially before the shuffle.
+    """
+    attrs = [c for c in log.columns if c not in (key, op_col) and c not in order]
+    stamp = F.struct(*[F.col(c) for c in order])
+    is_delete = F.col(op_col) == F.lit(delete_value)
+    deletes = log.groupBy(key).agg(
+        F.max(F.when(is_delete, stamp)).alias("__last_delete"),
+        F.max(stamp).alias("__last_change"),
+    )
+    alive = deletes.where(
+        F.col("__last_delete").isNull() | (F.col("__last_change") > F.col("__last_delete"))
+    )
+    live = log.join(alive, key).where(
+        ~is_delete & (F.col("__last_delete").isNull() | (stamp > F.col("__last_delete")))
+    )
+    values = [
+        F.max(F.when(F.col(c).isNotNull(), F.struct(stamp.alias("o"), F.col(c).alias("v")))).alias(c)
+        for c in attrs
+    ]
+    folded = live.groupBy(key).agg(F.max(stamp).alias("__stamp"), *values)
+    return folded.select(
+        key,
+        *[F.col(f"__stamp.{c}").alias(c) for c in order],
+        *[F.col(f"{c}.v").alias(c) for c in attrs],
+    )

@@ -95,10 +95,25 @@ def run_insights(spark: SparkSession, kpis: DataFrame, risk: DataFrame, out_root
     return spark.read.parquet(insights_path)
 
 
+SIGNIFICANCE_LEVEL = 0.05
+
+
+def significance(p_value) -> "F.Column":
+    """'significant' when the p-value is under 0.05, 'not significant' otherwise, null without one."""
+    p = F.col(p_value) if isinstance(p_value, str) else p_value
+    return F.when(p.isNull(), F.lit(None).cast("string")).when(
+        p < SIGNIFICANCE_LEVEL, F.lit("significant")
+    ).otherwise(F.lit("not significant"))
+
+
 def latest_insights(spark: SparkSession, out_root: str) -> DataFrame:
-    """The most recent recorded run."""
+    """The most recent recorded run, with significance labels for both tests."""
     runs = spark.read.parquet(f"{out_root}/{INSIGHTS_TABLE}")
-    return runs.orderBy(F.col("trained_at").desc(), F.col("run_id").desc()).limit(1)
+    latest = runs.orderBy(F.col("trained_at").desc(), F.col("run_id").desc()).limit(1)
+    return latest.withColumns({
+        "ttest_significance": significance("ttest_pvalue"),
+        "diff_in_diff_significance": significance("diff_in_diff_pvalue"),
+    })
 
 
 def load_predictions(spark: SparkSession, out_root: str) -> DataFrame:

@@ -76,3 +76,31 @@ def merge_assets(spark: SparkSession, store_path: str, batch: DataFrame) -> Data
         rows = history.unionByName(new_rows)
     history = _write_next(spark, history_path, rows)
     return _write_next(spark, f"{store_path}/current", latest.asset_master_current(history))
+
+
+# Tables of the dashboard's own state: saved reports, their tiles, owner settings and
+# the question log, created empty when a deployment starts.
+APP_STATE_TABLES = {
+    "reports": "report_id STRING, owner_email STRING, name STRING, description STRING, "
+               "created_at TIMESTAMP, updated_at TIMESTAMP",
+    "report_items": "item_id STRING, report_id STRING, owner_email STRING, visual_id STRING, "
+                    "filters_json STRING, title STRING, position INT, created_at TIMESTAMP",
+    "user_settings_log": "owner_email STRING, tone STRING, landing_page STRING, default_filters_json STRING, "
+                         "updated_at TIMESTAMP, change_id STRING, op STRING",
+    "ai_questions": "id STRING, user_email STRING, question STRING, conversation_id STRING, "
+                    "latency_ms BIGINT, status STRING, feedback STRING, created_at TIMESTAMP",
+}
+
+
+def ensure_app_state(spark: SparkSession, root: str) -> list[str]:
+    """Create each app-state table that does not exist yet (empty, with its schema).
+
+    Writing in ``ignore`` mode leaves an existing table untouched, so this is safe to
+    run on every start. Returns the table paths.
+    """
+    paths = []
+    for name, ddl in APP_STATE_TABLES.items():
+        path = f"{root.rstrip('/')}/{name}"
+        spark.createDataFrame([], ddl).write.mode("ignore").parquet(path)
+        paths.append(path)
+    return paths

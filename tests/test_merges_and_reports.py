@@ -119,3 +119,43 @@ def test_keyed_stores_merge_batches_idempotently(spark, small_dir, scratch):
     current = keyed.merge_assets(spark, f"{scratch}/assets", a2)
     expected = latest.asset_master_current(assets)
     assert current.exceptAll(expected).count() == 0 and expected.exceptAll(current).count() == 0
+
+
+def test_partial_changes_take_newest_value_per_column(spark):
+    t = [datetime(2026, 8, 1, h) for h in range(6)]
+    rows = [
+        ("a", t[0], 1, "upsert", "brief", "home", "{}"),
+        ("a", t[1], 2, "upsert", None, "report-9", None),      # one column changed
+        ("a", t[2], 3, "upsert", "detailed", None, None),
+        ("b", t[0], 4, "upsert", "brief", "home", "{}"),
+        ("b", t[3], 5, "delete", None, None, None),            # removed
+        ("c", t[0], 6, "upsert", "brief", "home", '{"region":"West"}'),
+        ("c", t[1], 7, "delete", None, None, None),
+        ("c", t[4], 8, "upsert", None, "report-2", None),      # re-created after the delete
+    ]
+    log = spark.createDataFrame(rows, "owner STRING, updated_at TIMESTAMP, change_id BIGINT, op STRING, "
+                                      "tone STRING, landing_page STRING, default_filters_json STRING")
+    got = {r["owner"]: r for r in latest.compact_partial_changes(log, "owner", ["updated_at", "change_id"]).collect()}
+    assert set(got) == {"a", "c"}
+    assert (got["a"]["tone"], got["a"]["landing_page"], got["a"]["default_filters_json"]) == ("detailed", "report-9", "{}")
+    assert (got["c"]["tone"], got["c"]["landing_page"], got["c"]["default_filters_json"]) == (None, "report-2", None)
+    assert got["a"]["change_id"] == 3
+
+
+def test_significance_label(spark):
+    from gridlake.plans.insights import significance
+
+    df = spark.createDataFrame([(0.01,), (0.05,), (None,)], "p DOUBLE")
+    assert [r[0] for r in df.select(significance("p")).collect()] == ["significant", "not significant", None]
+
+
+def test_app_state_tables_created_once(spark, scratch):
+    from gridlake.plans import keyed
+
+    paths = keyed.ensure_app_state(spark, scratch)
+    items = [p for p in paths if p.endswith("/report_items")][0]
+    spark.createDataFrame([("i1", "r1", "o", "kpi_trend", "{}", "t", 0, datetime(2026, 8, 1))],
+                          keyed.APP_STATE_TABLES["report_items"]).write.mode("append").parquet(items)
+    keyed.ensure_app_state(spark, scratch)  # existing tables are left as they are
+    assert spark.read.parquet(items).count() == 1
+    assert spark.read.parquet(f"{scratch}/user_settings_log").count() == 0
