@@ -16,7 +16,13 @@ from gridlake.feeds import FEEDS
 from gridlake.functions.filters import Filters
 from gridlake.operators import dashboard, latest, operations, quality, shaping
 from gridlake.plans.layers import GridLayers
-from gridlake.sources.tables import read_table
+from gridlake.session import configure
+from gridlake.sources.tables import read_table as _read_stored
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table, read with the package's session settings (UTC dates) in force."""
+    return _read_stored(configure(spark), root, name)
 
 
 def _layers(spark: SparkSession, root: str, as_of=None) -> GridLayers:
