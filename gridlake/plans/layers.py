@@ -94,7 +94,14 @@ class GridLayers:
         }
 
     def last_landed_at(self, *feeds: str):
-        """Newest landing time among the given feeds' rows, as a scalar Column."""
+        """Newest landing time among the given feeds' rows, as a scalar Column.
+
+        Over stored gold tables this is the time the scorecard was last written, read
+        from the file listing, so no column of the readings is scanned for it.
+        """
+        if self.gold_root is not None:
+            kpis = self.spark.read.parquet(f"{self.gold_root.rstrip('/')}/gold_executive_kpis")
+            return kpis.select(F.max("_metadata.file_modification_time")).scalar()
         feeds = feeds or ("meter_readings", "outage_events")
         stamps = None
         for feed in feeds:

@@ -103,15 +103,29 @@ def feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     return lines.where(F.col("feed") == F.lit(feed))
 
 
-def read_landing_files(spark: SparkSession, landing_root: str, feed: str, stream: bool = False) -> DataFrame:
+def read_landing_files(spark: SparkSession, landing_root: str, feed: str, stream: bool = False,
+                       line_numbers: bool = True) -> DataFrame:
     """Lines of the JSON files under ``<landing_root>/<feed>/batch=<id>/``, numbered from 0.
 
-    Each file is read whole and split into lines so every line keeps its position in
-    its file; ``batch`` comes from the folder name. With ``stream=True`` the result
-    is an append-only stream that picks up new files on each trigger.
+    With ``line_numbers`` each file is read whole and split into lines, so every line
+    keeps its position in its file (a file is then one task and must stay under 2 GB).
+    Without, files are read line by line and split across tasks like any text input,
+    and ``line_no`` is null. ``batch`` comes from the folder name. With ``stream=True``
+    the result is an append-only stream that picks up new files on each trigger.
     """
     reader = spark.readStream if stream else spark.read
-    files = reader.format("text").option("wholetext", "true").load(f"{landing_root.rstrip('/')}/{feed}")
+    path = f"{landing_root.rstrip('/')}/{feed}"
+    if not line_numbers:
+        plain = reader.format("text").load(path)
+        return plain.select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.lit(feed).alias("feed"),
+            F.col("batch").cast("string").alias("batch"),
+            F.col("_metadata.file_modification_time").alias("file_modified_at"),
+            "value",
+        )
+    files = reader.format("text").option("wholetext", "true").load(path)
     numbered = files.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),

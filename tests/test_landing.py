@@ -168,3 +168,14 @@ def test_export_round_trip(spark, small_dir, scratch):
         back = landing.read_landing_typed(spark, scratch, feed).select(*cols)
         assert back.exceptAll(df.select(*cols)).count() == 0
         assert df.select(*cols).exceptAll(back).count() == 0
+
+
+def test_large_file_mode_reads_every_line(spark, scratch):
+    folder = os.path.join(scratch, "meter_readings", "batch=b1")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.json"), "w") as fh:
+        fh.write('{"reading_id":"R1"}\n{"reading_id":"R2"}\n\n{bad\n')
+    lines = landing.read_landing_files(spark, scratch, "meter_readings", line_numbers=False)
+    rows = landing.parse_lines(lines, "meter_readings").collect()
+    assert sorted(r["reading_id"] or "" for r in rows) == ["", "R1", "R2"]
+    assert all(r["_line_no"] is None and r["batch"] == "b1" for r in rows)
