@@ -89,10 +89,22 @@ def feeder_risk_top(risk: DataFrame, filters: Filters | None = None, k: int = 6,
     return number_rows(rows.orderBy(*order).limit(k), order)
 
 
+TOP_K_BUCKETS = 64
+
+
 def top_per_group(df: DataFrame, by: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:
-    """The first k rows of each group in ``order``, numbered from 1 (a window per group)."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    ranked = df.withColumn(name, F.row_number().over(w).cast("int"))
+    """The first k rows of each group in ``order``, numbered from 1.
+
+    Two stages, so that a group holding most rows never lands in one task: rows are
+    first ranked within (group, hash bucket of the row) and only each bucket's first
+    k kept; the final ranking per group then sees at most k x buckets rows.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(TOP_K_BUCKETS))
+    staged = df.withColumn("__bucket", bucket)
+    first = staged.withColumn(
+        "__r", F.row_number().over(Window.partitionBy(*by, "__bucket").orderBy(*order))
+    ).where(F.col("__r") <= k).drop("__r", "__bucket")
+    ranked = first.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("int"))
     return ranked.where(F.col(name) <= k).select(name, *df.columns)
 
 
