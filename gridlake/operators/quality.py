@@ -142,3 +142,23 @@ def reason_summary(df: DataFrame, spec: FeedSpec | str) -> DataFrame:
     return rejected.groupBy("quarantine_reason").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(spec.name).alias("feed"), "quarantine_reason", F.col("rows").cast("bigint")
     )
+
+
+def late_reading_summary(bronze_readings: DataFrame) -> DataFrame:
+    """Per landing batch: validated readings that arrived after their day, and how late.
+
+    Landing time is the row's ``_source_modified_at``. A reading is late when it
+    landed more than one day after its reading date; such readings reopen their day
+    in the scorecard, which is what the late-batch refresh recomputes. One aggregate,
+    partial per partition.
+    """
+    valid = validated(bronze_readings, "meter_readings")
+    days_late = F.datediff(F.to_date(F.col("_source_modified_at")), F.col("reading_date"))
+    rows = valid.select("batch_id", "reading_date", days_late.alias("days_late"))
+    late = F.col("days_late") > 1
+    return rows.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(late).alias("late_readings"),
+        F.max(F.when(late, F.col("days_late"))).cast("int").alias("max_days_late"),
+        F.count_distinct(F.when(late, F.col("reading_date"))).alias("days_reopened"),
+    )

@@ -167,3 +167,14 @@ QUARANTINE_REASON_SUMMARY_SQL = "\nUNION ALL\n".join(
 FROM (SELECT {case} AS reason FROM {feed}) WHERE reason IS NOT NULL GROUP BY reason"""
     for feed, case in _REASONS.items()
 )
+
+LATE_READING_SUMMARY_SQL = f"""SELECT batch_id, CAST(COUNT(*) AS BIGINT) AS readings,
+  CAST(COUNT(*) FILTER (WHERE days_late > 1) AS BIGINT) AS late_readings,
+  CAST(MAX(CASE WHEN days_late > 1 THEN days_late END) AS INTEGER) AS max_days_late,
+  CAST(COUNT(DISTINCT CASE WHEN days_late > 1 THEN reading_date END) AS BIGINT) AS days_reopened
+FROM (
+  SELECT batch_id, {utc_date('reading_ts')} AS reading_date,
+    date_diff('day', {utc_date('reading_ts')}, {utc_date('_source_modified_at')}) AS days_late
+  FROM meter_readings WHERE {READINGS_VALID}
+)
+GROUP BY batch_id"""

@@ -528,3 +528,8 @@ def saved_tile_rerun(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         read_table(spark, root, "report_items"),
         layers.executive_kpis, layers.feeder_risk, layers.outage_root_cause, layers.load_weather, stamp,
     )
+
+
+def late_reading_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Validated readings per landing batch, how many landed late and how many days they reopen."""
+    return quality.late_reading_summary(_layers(spark, root).bronze("meter_readings"))

@@ -63,6 +63,7 @@ CASES = [
     (q.saved_filter_parse, ops_sql.SAVED_FILTER_PARSE_SQL),
     (q.high_outage_label, risk_model_sql.HIGH_OUTAGE_LABEL_SQL),
     (q.quarantine_reason_summary, quality_sql.QUARANTINE_REASON_SUMMARY_SQL),
+    (q.late_reading_summary, quality_sql.LATE_READING_SUMMARY_SQL),
 ]
 
 
