@@ -27,6 +27,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     return df.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(name), *df.columns)
 
 
+def refreshed_label(as_of) -> Column:
+    """The refresh time shown on the dashboard: ``as_of`` in New York time as 'h:mm a'."""
+    return F.date_format(F.from_utc_timestamp(timestamp_value(as_of), REPORT_TIME_ZONE), "h:mm a")
+
+
 def executive_summary(kpis: DataFrame, as_of, filters: Filters | None = None, by: list[str] | None = None) -> DataFrame:
     """Headline figures of the filtered scorecard, in one row (also when nothing passes).
 
@@ -38,7 +43,6 @@ def executive_summary(kpis: DataFrame, as_of, filters: Filters | None = None, by
     newest = F.col(NEWEST)
     rows = apply_filters(with_newest(kpis, "metric_date"), filters, "metric_date")
     rel = F.col("reliability_score")
-    refreshed = F.from_utc_timestamp(timestamp_value(as_of), REPORT_TIME_ZONE)
     grouped = rows.groupBy(*by) if by else rows
     return grouped.agg(
         as_decimal(F.max("peak_demand_mw"), 14, 1).alias("peak_demand_mw"),
@@ -48,7 +52,7 @@ def executive_summary(kpis: DataFrame, as_of, filters: Filters | None = None, by
         as_decimal(F.sum(_impact(rows)), 26, 0).alias("financial_impact_usd"),
         as_decimal(exact_mean(rel), 6, 1).alias("reliability_score"),
         F.date_format(F.max("metric_date"), "MMM d, yyyy").alias("data_period"),
-        F.date_format(refreshed, "h:mm a").alias("last_refreshed_at"),
+        refreshed_label(as_of).alias("last_refreshed_at"),
         as_decimal(exact_mean(F.when(F.col("metric_date") == newest, rel)), 6, 1).alias("current_reliability"),
         as_decimal(
             exact_mean(F.when(F.col("metric_date") == F.date_sub(newest, 1), rel)), 6, 1

@@ -112,9 +112,13 @@ def rerun_tiles(items: DataFrame, kpis: DataFrame, risk: DataFrame, root_cause:
 
     kp = {v: expand(kpis, sets[v], "metric_date", True, True, False)
           for v in ("executive_summary", "regional_impact", "kpi_trend", "reliability_trend")}
+    # The headline query answers every filter set with one row, also when no row passes.
+    summary = dashboard.executive_summary(kp["executive_summary"], as_of, by=FS)
+    summary = sets["executive_summary"].select(*FS).distinct().join(summary, FS, "left").withColumn(
+        "last_refreshed_at", F.coalesce(F.col("last_refreshed_at"), dashboard.refreshed_label(as_of))
+    )
     results = [
-        _as_rows(dashboard.executive_summary(kp["executive_summary"], as_of, by=FS),
-                 "executive_summary", [F.lit(1)]),
+        _as_rows(summary, "executive_summary", [F.lit(1)]),
         _as_rows(dashboard.regional_impact(kp["regional_impact"], by=FS), "regional_impact",
                  [F.col("financial_impact_usd").desc(), F.col("service_region").asc_nulls_last()]),
         _as_rows(dashboard.kpi_trend(kp["kpi_trend"], by=FS), "kpi_trend", [F.col("metric_date").desc()]),
