@@ -179,3 +179,12 @@ def test_large_file_mode_reads_every_line(spark, scratch):
     rows = landing.parse_lines(lines, "meter_readings").collect()
     assert sorted(r["reading_id"] or "" for r in rows) == ["", "R1", "R2"]
     assert all(r["_line_no"] is None and r["batch"] == "b1" for r in rows)
+
+
+def test_table_stream_rerun_adds_nothing(spark, small_dir, scratch):
+    bronze, ckpt = f"{scratch}/bronze", f"{scratch}/ckpt"
+    for _ in range(2):
+        streams.run(streams.bronze_from_table(spark, small_dir, "meter_readings", bronze, ckpt))
+    source = spark.read.parquet(f"{small_dir}/meter_readings.parquet")
+    out = spark.read.parquet(bronze).drop("_ingested_at")
+    assert out.exceptAll(source).count() == 0 and source.exceptAll(out).count() == 0
