@@ -24,11 +24,6 @@ def exact_mean(col: Column) -> Column:
     return F.try_divide(F.sum(col), F.count(col))
 
 
-def plus_strict(a: Column, b: Column) -> Column:
-    """a + b, null when either is null (a row with a missing part adds nothing)."""
-    return a + b
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC (the session time zone is pinned to UTC)."""
     return F.to_date(ts)

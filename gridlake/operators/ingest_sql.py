@@ -44,11 +44,6 @@ def _bronze_union(feed: str) -> str:
     return f"SELECT {cols} FROM {feed} UNION ALL SELECT {cols} FROM ({parsed_lines_sql(feed)})"
 
 
-def _combined_views() -> dict[str, str]:
-    """The four feeds as old rows plus the landed batch, under the stored table names."""
-    return {feed: _bronze_union(feed) for feed in FEEDS}
-
-
 _SILVER_COUNT = {
     "grid_assets": quality_sql.ASSETS_VALID,
     "meter_readings": quality_sql.READINGS_VALID,

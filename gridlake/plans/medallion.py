@@ -333,10 +333,6 @@ def new_batch_checks(spark: SparkSession, paths: RefreshRoot) -> DataFrame:
     return stacked
 
 
-def source_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {feed: read_table(spark, root, feed) for feed in FEEDS}
-
-
 def parsed_landing(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """Bronze rows of one feed parsed from the stored landed lines (batch read)."""
     return landing.parse_lines(landing.feed_lines(read_table(spark, root, "landing_lines"), feed), feed)

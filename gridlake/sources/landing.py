@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 
 from gridlake.feeds import FEEDS, FeedSpec
 
-LINE_COLUMNS = ["file_path", "line_no", "feed", "batch", "file_modified_at", "value"]
 INTEGRAL = {"INT", "BIGINT", "SMALLINT", "TINYINT"}
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 from datetime import datetime, timezone
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -188,3 +189,18 @@ def test_table_stream_rerun_adds_nothing(spark, small_dir, scratch):
     source = spark.read.parquet(f"{small_dir}/meter_readings.parquet")
     out = spark.read.parquet(bronze).drop("_ingested_at")
     assert out.exceptAll(source).count() == 0 and source.exceptAll(out).count() == 0
+
+
+def test_parse_matches_duckdb_json_reading(spark, odd_dir):
+    from gridlake.operators.ingest_sql import INGEST_SQL
+    from tests.duck import connect, norm
+
+    con = connect(odd_dir)
+    lines = spark.read.parquet(f"{odd_dir}/landing_lines.parquet")
+    for feed in FEEDS:
+        got = landing.parse_lines(landing.feed_lines(lines, feed), feed)
+        cols = [n for n, _ in FEEDS[feed].declared_columns]
+        got = got.select(*cols, "_source_file", "_line_no", "_source_modified_at", "batch",
+                         F.col("_rescued_data").isNotNull().alias("rescued"))
+        want = con.execute(INGEST_SQL[feed]).fetchall()
+        assert Counter(tuple(norm(v) for v in r) for r in got.collect()) == Counter(tuple(norm(v) for v in r) for r in want)
