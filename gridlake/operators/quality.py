@@ -162,3 +162,25 @@ def late_reading_summary(bronze_readings: DataFrame) -> DataFrame:
         F.max(F.when(late, F.col("days_late"))).cast("int").alias("max_days_late"),
         F.count_distinct(F.when(late, F.col("reading_date"))).alias("days_reopened"),
     )
+
+
+def split_metrics(quarantined: DataFrame, bronze_count: DataFrame, spec: FeedSpec | str) -> DataFrame:
+    """Rule metrics of a feed from its quarantined rows and its bronze row count.
+
+    Equal to ``expectation_metrics`` over bronze, because rows outside quarantine
+    break no rule. ``bronze_count`` is a one-row DataFrame with column ``n``.
+    """
+    spec = FEEDS[spec] if isinstance(spec, str) else spec
+    failed = quarantined.agg(*expectation_columns(spec)[:-1])
+    names = [name for name, _ in spec.expectations]
+    stacked = F.expr(
+        "stack({n}, {pairs}) as (rule, failed_rows)".format(
+            n=len(names), pairs=", ".join(f"'{r}', `{r}`" for r in names)
+        )
+    )
+    # The total is attached as a scalar subquery over the one-row count.
+    per_rule = failed.select(stacked).select(
+        F.lit(spec.name).alias("feed"), "rule", F.col("failed_rows").cast("bigint"),
+    )
+    total = bronze_count.select(F.col("n").cast("bigint").alias("total_rows"))
+    return per_rule.withColumn("total_rows", total.scalar())

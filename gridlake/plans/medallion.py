@@ -99,20 +99,28 @@ def _start_quarantine(spark: SparkSession, paths: RefreshRoot, feed: str, source
 
 
 def _write_silver(spark: SparkSession, paths: RefreshRoot, as_of) -> dict[str, DataFrame]:
-    """Replace the silver tables from all of bronze; return them as read back."""
-    metrics = []
+    """Replace the silver tables from all of bronze, record rule metrics; return silver read back.
+
+    A silver row passes every rule, so each rule's failures all lie in the quarantine
+    table: the metrics are one aggregate over the quarantined rows (a small share of
+    bronze) plus the bronze row count, which Parquet answers from file footers. No
+    second pass over bronze is needed for them.
+    """
+    frames = []
     for feed in FEEDS:
+        spec = FEEDS[feed]
         bronze = read_bronze(spark, paths, feed)
         silver = quality.silver(bronze, feed, as_of)
         part = SILVER_PARTITION[feed]
-        writer = clustered(silver, FEEDS[feed].cluster_by).write.mode("overwrite")
+        writer = clustered(silver, spec.cluster_by).write.mode("overwrite")
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(paths.silver(feed))
-        metrics.append(quality.expectation_metrics(bronze, feed))
-    out = metrics[0]
-    for m in metrics[1:]:
-        out = out.unionByName(m)
+        quarantined = streams.read_layer(spark, paths.quarantine(feed))
+        frames.append(quality.split_metrics(quarantined, bronze.agg(F.count(F.lit(1)).alias("n")), spec))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
     out.select(
         F.lit("silver_refresh").alias("stage"), F.lit(None).cast("bigint").alias("micro_batch"),
         "feed", "rule", "failed_rows", "total_rows", F.current_timestamp().alias("recorded_at"),

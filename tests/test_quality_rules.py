@@ -100,3 +100,15 @@ def test_conservation_balances_with_repeats(spark):
     rows = [reading(), reading(), reading(demand_mw=None), reading(capacity_mw=Decimal("0.00"))]
     r = quality.conservation_counts(frame(spark, "meter_readings", rows), "meter_readings").first()
     assert (r["bronze_rows"], r["silver_rows"], r["quarantine_rows"], r["balanced"]) == (4, 2, 2, True)
+
+
+def test_metrics_from_quarantine_equal_metrics_over_bronze(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from gridlake.feeds import FEEDS
+
+    for feed in FEEDS:
+        bronze = spark.read.parquet(f"{odd_dir}/{feed}.parquet")
+        direct = quality.expectation_metrics(bronze, feed)
+        split = quality.split_metrics(quality.quarantine(bronze, feed), bronze.agg(F.count(F.lit(1)).alias("n")), feed)
+        assert sorted(direct.collect()) == sorted(split.select(*direct.columns).collect())
