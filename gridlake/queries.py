@@ -29,6 +29,19 @@ def _layers(spark: SparkSession, root: str, as_of=None) -> GridLayers:
     return GridLayers(spark, root, as_of=as_of)
 
 
+def _once(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """A gold table that one report reads several times, cut from its lineage.
+
+    The table is small (days x regions, or one row per asset) but derived from all
+    readings; a reliable checkpoint in the shared folder makes the report aggregate
+    the readings once instead of once per use.
+    """
+    from gridlake.session import shared_root
+
+    shared_root(spark)
+    return df.checkpoint(eager=True)
+
+
 # -- validation layer ---------------------------------------------------------------
 
 def silver_meter_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -209,10 +222,13 @@ def regional_impact_by_measure(
 
 
 def headline_insight(spark: SparkSession, root: str, filters: Filters | None = None, as_of=None) -> DataFrame:
+    """Top cause and region with their shares, and reliability against the target."""
     layers = _layers(spark, root)
+    kpis = _once(spark, layers.executive_kpis)
+    stamp = as_of if as_of is not None else layers.last_landed_at("meter_readings", "outage_events")
     causes = dashboard.outage_causes(layers.outage_root_cause, filters)
-    regional = dashboard.regional_impact(layers.executive_kpis, filters)
-    summary = executive_summary(spark, root, filters, as_of)
+    regional = dashboard.regional_impact(kpis, filters)
+    summary = dashboard.executive_summary(kpis, stamp, filters)
     return shaping.headline_insight(causes, regional, summary)
 
 
@@ -337,9 +353,10 @@ def diff_in_diff_heatwave(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_outage_label(spark: SparkSession, root: str) -> DataFrame:
+    """Each ranked asset labelled by outage count against the fleet median."""
     from gridlake.operators import risk_model
 
-    return risk_model.high_outage_label(_layers(spark, root).feeder_risk)
+    return risk_model.high_outage_label(_once(spark, _layers(spark, root).feeder_risk))
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -526,7 +543,8 @@ def saved_tile_rerun(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     stamp = as_of if as_of is not None else layers.last_landed_at("meter_readings", "outage_events")
     return tile_rerun.rerun_tiles(
         read_table(spark, root, "report_items"),
-        layers.executive_kpis, layers.feeder_risk, layers.outage_root_cause, layers.load_weather, stamp,
+        _once(spark, layers.executive_kpis), _once(spark, layers.feeder_risk),
+        _once(spark, layers.outage_root_cause), _once(spark, layers.load_weather), stamp,
     )
 
 
