@@ -293,9 +293,28 @@ def full_refresh(spark: SparkSession, source_root: str, out_root: str | None = N
     started = streams.run_all([_start_quarantine(spark, paths, feed, SEED_SOURCE, with_lines=False) for feed in FEEDS])
     record_stream_metrics(spark, paths, started, SEED_SOURCE)
     refresh_silver_gold(spark, paths, as_of)
+    mark_complete(spark, paths)
     return paths
 
 
+COMPLETE_MARKER = "_refresh_complete"
+
+
+def mark_complete(spark: SparkSession, paths: RefreshRoot) -> None:
+    """Record that every layer of the root was written and both checks passed."""
+    spark.range(1).select(F.current_timestamp().alias("completed_at")).write.mode("overwrite").json(
+        paths.table(COMPLETE_MARKER)
+    )
+
+
+def is_complete(spark: SparkSession, paths: RefreshRoot) -> bool:
+    """True when a full refresh of this root finished (its marker was written)."""
+    try:
+        return spark.read.json(paths.table(COMPLETE_MARKER)).limit(1).count() == 1
+    except Exception:
+        return False
+
+
 def ingest_landing_batch(spark: SparkSession, paths: RefreshRoot, lines: DataFrame) -> None:
     """Append newly landed lines (a stream of lines of all feeds) to bronze and quarantine.
 

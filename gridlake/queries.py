@@ -25,6 +25,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return _read_stored(configure(spark), root, name)
 
 
+# Version of the layout of stored refreshes and model runs; a new layout starts new folders.
+STORE_LAYOUT = "2"
+
+
 def _layers(spark: SparkSession, root: str, as_of=None) -> GridLayers:
     return GridLayers(spark, root, as_of=as_of)
 
@@ -377,7 +381,7 @@ def _insights_folder(spark: SparkSession, root: str) -> str:
 
     from gridlake.session import shared_root
 
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{root.rstrip('/')}|{STORE_LAYOUT}".encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/gridlake/insights/{tag}"
 
 
@@ -501,12 +505,9 @@ def _refresh_folder(spark: SparkSession, root: str):
     from gridlake.plans import medallion
     from gridlake.session import shared_root
 
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{root.rstrip('/')}|{STORE_LAYOUT}".encode()).hexdigest()[:12]
     paths = medallion.RefreshRoot(f"{shared_root(spark)}/gridlake/current/{tag}")
-    try:
-        for name in medallion.GOLD_TABLES:
-            spark.read.parquet(paths.table(name)).limit(1).collect()
-    except Exception:
+    if not medallion.is_complete(spark, paths):
         medallion.full_refresh(spark, root, out_root=paths.root)
     return paths
 
@@ -551,3 +552,12 @@ def saved_tile_rerun(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def late_reading_summary(spark: SparkSession, root: str) -> DataFrame:
     """Validated readings per landing batch, how many landed late and how many days they reopen."""
     return quality.late_reading_summary(_layers(spark, root).bronze("meter_readings"))
+
+
+def dq_metrics_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rule failure counts recorded by the current refresh: each silver refresh and quarantine micro-batch."""
+    paths = _refresh_folder(spark, root)
+    metrics = spark.read.parquet(paths.table("dq_metrics"))
+    return metrics.select(
+        "stage", "micro_batch", "feed", "rule", "failed_rows", "total_rows", "recorded_at"
+    ).orderBy("feed", "rule", "recorded_at", "stage")

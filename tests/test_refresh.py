@@ -16,7 +16,9 @@ def _same(a, b):
 
 
 def test_incremental_batch_equals_full_refresh(spark, small_dir, scratch):
+    assert not medallion.is_complete(spark, medallion.RefreshRoot(f"{scratch}/root"))
     paths = medallion.full_refresh(spark, small_dir, out_root=f"{scratch}/root")
+    assert medallion.is_complete(spark, paths)
     counts = {r["table_name"]: r["row_count"] for r in medallion.table_counts(spark, paths).collect()}
     assert counts["bronze_meter_readings"] == read_table(spark, small_dir, "meter_readings").count()
 
