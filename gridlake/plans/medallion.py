@@ -339,6 +339,7 @@ def stream_lines_table(spark: SparkSession, root: str) -> DataFrame:
     return stream_table(
         spark, root, "landing_lines",
         "file_path STRING, line_no BIGINT, feed STRING, batch STRING, file_modified_at TIMESTAMP, value STRING",
+        streams.MAX_FILES_PER_TRIGGER,
     )
 
 

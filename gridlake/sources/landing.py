@@ -103,7 +103,7 @@ def feed_lines(lines: DataFrame, feed: str) -> DataFrame:
 
 
 def read_landing_files(spark: SparkSession, landing_root: str, feed: str, stream: bool = False,
-                       line_numbers: bool = True) -> DataFrame:
+                       line_numbers: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the JSON files under ``<landing_root>/<feed>/batch=<id>/``, numbered from 0.
 
     With ``line_numbers`` each file is read whole and split into lines, so every line
@@ -113,6 +113,8 @@ def read_landing_files(spark: SparkSession, landing_root: str, feed: str, stream
     the result is an append-only stream that picks up new files on each trigger.
     """
     reader = spark.readStream if stream else spark.read
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = f"{landing_root.rstrip('/')}/{feed}"
     if not line_numbers:
         plain = reader.format("text").load(path)

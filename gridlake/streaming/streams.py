@@ -23,6 +23,9 @@ from gridlake.operators import quality
 from gridlake.sources import landing
 from gridlake.sources.tables import stream_table
 
+# Files per micro-batch: a first run over a large backlog proceeds in bounded steps.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def _sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
           name: str | None = None) -> StreamingQuery:
@@ -62,7 +65,7 @@ def bronze_from_table(spark: SparkSession, source_root: str, feed: str, bronze_p
                       checkpoint: str) -> StreamingQuery:
     """Append the files of a stored feed table to bronze, unchanged, stamped with ``_ingested_at``."""
     spec = FEEDS[feed]
-    rows = stream_table(spark, source_root, feed, spec.bronze_ddl())
+    rows = stream_table(spark, source_root, feed, spec.bronze_ddl(), MAX_FILES_PER_TRIGGER)
     rows = rows.select(*[n for n, _ in spec.bronze_columns]).withColumn("_ingested_at", F.current_timestamp())
     return _sink(rows, bronze_path, checkpoint, name=f"bronze_{feed}")
 
@@ -81,7 +84,7 @@ def quarantine_from_bronze(spark: SparkSession, bronze_path: str, feed: str, qua
     micro-batch reports its expectation metrics in the query progress.
     """
     spec: FeedSpec = FEEDS[feed]
-    rows = spark.readStream.schema(schema).parquet(bronze_path)
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).parquet(bronze_path)
     observed = rows.observe(f"dq_{feed}", *quality.expectation_columns(spec))
     rejected = quality.quarantine(observed, spec)
     return _sink(rejected, quarantine_path, checkpoint, name=f"quarantine_{feed}")

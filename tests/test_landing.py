@@ -204,3 +204,16 @@ def test_parse_matches_duckdb_json_reading(spark, odd_dir):
                          F.col("_rescued_data").isNotNull().alias("rescued"))
         want = con.execute(INGEST_SQL[feed]).fetchall()
         assert Counter(tuple(norm(v) for v in r) for r in got.collect()) == Counter(tuple(norm(v) for v in r) for r in want)
+
+
+def test_bounded_micro_batches_take_every_file(spark, scratch):
+    land, bronze, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
+    for b in range(3):
+        folder = os.path.join(land, "outage_events", f"batch=b{b}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part-0.json"), "w") as fh:
+            fh.write(f'{{"outage_id":"O{b}","duration_minutes":5}}\n')
+    lines = landing.read_landing_files(spark, land, "outage_events", stream=True, max_files_per_trigger=1)
+    query = streams.run(streams.bronze_from_lines(lines, "outage_events", bronze, ckpt))
+    assert spark.read.parquet(bronze).count() == 3
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 3
