@@ -125,26 +125,32 @@ def merge_readings_by_id(spark: SparkSession, root: str) -> DataFrame:
 # -- gold tables --------------------------------------------------------------------
 
 def gold_executive_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily scorecard per region: demand, utilisation, overloads, outages, impact, cost, reliability."""
     return _layers(spark, root).executive_kpis
 
 
 def gold_feeder_risk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every asset with telemetry ranked by the explainable risk score, with band and action."""
     return _layers(spark, root, as_of).feeder_risk
 
 
 def gold_outage_root_cause(spark: SparkSession, root: str) -> DataFrame:
+    """Validated outages by day, region, cause and severity: counts, duration, customers, cost."""
     return _layers(spark, root).outage_root_cause
 
 
 def gold_load_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Daily regional load beside daily weather, for days present on both sides."""
     return _layers(spark, root).load_weather
 
 
 def gold_kpi_span(spark: SparkSession, root: str) -> DataFrame:
+    """Release check: scorecard rows and the dates they span."""
     return dashboard.gold_kpi_span(_layers(spark, root).executive_kpis)
 
 
 def risk_band_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Release check: assets per risk band with the lowest and highest peak utilisation."""
     return dashboard.risk_band_summary(_layers(spark, root).feeder_risk)
 
 
@@ -158,62 +164,77 @@ def executive_summary(spark: SparkSession, root: str, filters: Filters | None =
 
 
 def feeder_risk_top(spark: SparkSession, root: str, filters: Filters | None = None) -> DataFrame:
+    """The six riskiest assets after region and risk-band filters."""
     return dashboard.feeder_risk_top(_layers(spark, root).feeder_risk, filters)
 
 
 def outage_causes(spark: SparkSession, root: str, filters: Filters | None = None) -> DataFrame:
+    """Pareto of outage causes after region and period filters."""
     return dashboard.outage_causes(_layers(spark, root).outage_root_cause, filters)
 
 
 def regional_impact(spark: SparkSession, root: str, filters: Filters | None = None) -> DataFrame:
+    """Customers, exposure and mean reliability per region after filters."""
     return dashboard.regional_impact(_layers(spark, root).executive_kpis, filters)
 
 
 def kpi_trend(spark: SparkSession, root: str, filters: Filters | None = None) -> DataFrame:
+    """The twelve latest scorecard days after filters, newest first."""
     return dashboard.kpi_trend(_layers(spark, root).executive_kpis, filters)
 
 
 def kpi_trend_chronological(spark: SparkSession, root: str, filters: Filters | None = None) -> DataFrame:
+    """The same twelve days as the KPI trend, oldest first."""
     return dashboard.kpi_trend_chronological(_layers(spark, root).executive_kpis, filters)
 
 
 def reliability_trend(spark: SparkSession, root: str, filters: Filters | None = None) -> DataFrame:
+    """Daily reliability averaged over regions after filters, by date."""
     return dashboard.reliability_trend(_layers(spark, root).executive_kpis, filters)
 
 
 def exposure_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily financial exposure per region, by date."""
     return dashboard.exposure_trend(_layers(spark, root).executive_kpis)
 
 
 def anomaly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The ten region-days whose exposure is furthest from the region's history (z-score)."""
     return dashboard.anomaly_trend(_layers(spark, root).executive_kpis)
 
 
 def heatwave_load_weather(spark: SparkSession, root: str) -> DataFrame:
+    """July peak demand beside average temperature per region, for the heat-wave chart."""
     return dashboard.heatwave_load_weather(_layers(spark, root).load_weather)
 
 
 def top_lost_revenue_days(spark: SparkSession, root: str) -> DataFrame:
+    """Release check: the twenty region-days with the largest lost revenue."""
     return dashboard.top_lost_revenue_days(_layers(spark, root).executive_kpis)
 
 
 def top_risk_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Release check: the twenty assets with the highest risk score."""
     return dashboard.top_risk_assets(_layers(spark, root).feeder_risk)
 
 
 def distinct_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Region texts present in the scorecard, for slicers and chart series."""
     return dashboard.distinct_regions(_layers(spark, root).executive_kpis)
 
 
 def exposure_pivot_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Daily exposure with one column per service region."""
     return shaping.exposure_pivot_by_region(dashboard.exposure_trend(_layers(spark, root).executive_kpis))
 
 
 def cause_share(spark: SparkSession, root: str, filters: Filters | None = None) -> DataFrame:
+    """Each cause's share of total exposure and its rank, after filters."""
     return shaping.cause_share(dashboard.outage_causes(_layers(spark, root).outage_root_cause, filters))
 
 
 def region_bar_scale(spark: SparkSession, root: str, filters: Filters | None = None) -> DataFrame:
+    """Each region's exposure scaled to the largest, with a floor, for bar widths."""
     return shaping.region_bar_scale(dashboard.regional_impact(_layers(spark, root).executive_kpis, filters))
 
 
@@ -221,6 +242,7 @@ def regional_impact_by_measure(
     spark: SparkSession, root: str, filters: Filters | None = None,
     measure: str = "financial_impact_usd", direction: str = "desc",
 ) -> DataFrame:
+    """Regional impact ranked by a chosen measure and direction."""
     regional = dashboard.regional_impact(_layers(spark, root).executive_kpis, filters)
     return shaping.regional_impact_by_measure(regional, measure, direction)
 
@@ -291,10 +313,12 @@ def refresh_run_timeline(spark: SparkSession, root: str, pipeline_id=None) -> Da
 
 
 def report_item_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tiles per saved report and owner."""
     return operations.report_item_counts(read_table(spark, root, "report_items"))
 
 
 def next_item_position(spark: SparkSession, root: str) -> DataFrame:
+    """The position a new tile takes in each report."""
     return operations.next_item_position(read_table(spark, root, "report_items"))
 
 
@@ -308,6 +332,7 @@ def owner_report_items(spark: SparkSession, root: str, owner_email=None, report_
 
 
 def saved_filter_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Each saved tile's filter text read into region, period and risk, with validity."""
     return operations.saved_filter_parse(read_table(spark, root, "report_items"))
 
 
