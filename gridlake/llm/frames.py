@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.session import shared_root
 
@@ -27,3 +28,15 @@ def written(df: DataFrame, step: str) -> DataFrame:
     path = run_folder(df.sparkSession, step)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread_join(many: DataFrame, one: DataFrame, keys: list[str], by: Column, how: str = "inner", parts: int = 32) -> DataFrame:
+    """Join many rows of a key with its one row in ``one``, the key's rows dealt over ``parts`` tasks.
+
+    ``by`` tells the rows of a key apart. A key may hold a large share of all rows; its row
+    in ``one`` is repeated for each part, so ``one`` should only have the keys that matter.
+    """
+    part = free_name(many, "part")
+    many = many.withColumn(part, F.pmod(F.xxhash64(by), F.lit(parts)))
+    one = one.withColumn(part, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    return many.join(one, [*keys, part], how).drop(part)

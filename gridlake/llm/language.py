@@ -78,12 +78,16 @@ def fit(labelled: DataFrame, key: str = "doc_id", sample_per_language: int = 400
     their number is bounded by the n-grams of a document, not by the corpus.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
+    sizes = labelled.groupBy("lang").count()
+    # A first cut by hash leaves about twice the sample, so no task ranks all of a language.
+    likely = F.pmod(F.xxhash64(key), F.lit(1 << 30)) * F.col("count") <= F.lit(2 * sample_per_language) * F.lit(1 << 30)
     order = Window.partitionBy("lang").orderBy(F.xxhash64(key), key)
-    chosen = labelled.select(key, "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample_per_language)
-    sample = labelled.select(key, "text").join(chosen.select(key, "lang"), key).select("text", "lang")
+    chosen = labelled.select(key, "lang").join(F.broadcast(sizes), "lang").where(likely)
+    chosen = chosen.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample_per_language).select(key, "lang")
+    # The sample's keys are broadcast: their number is bounded by that of the languages.
+    sample = labelled.select(key, "text").join(F.broadcast(chosen), key).select("text", "lang")
     found = sample.mapInArrow(_document_ngrams, "lang string, ngram long").groupBy("lang", "ngram").count()
-    sizes = dict(chosen.groupBy("lang").count().collect())
-    languages = sorted(sizes)
+    languages = sorted(row["lang"] for row in sizes.collect())
     rows = found.join(chosen.groupBy("lang").agg(F.count("*").alias("size")), "lang").where(F.col("count") >= F.greatest(F.lit(1), least_share * F.col("size")))
     table = rows.select("lang", "ngram").toPandas()
     masks = np.zeros((SLOTS, max(1, -(-len(languages) // 8))), np.uint8)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import contamination, language, tokens
+from gridlake.llm import contamination, language, order_minhash, tokens, urls, warc
 from gridlake.sources.tables import read_table
 
 
@@ -30,3 +30,19 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.fit(docs.where(~held_out))
     found = language.with_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its record reads after all pages were written to WARC archives."""
+    found = warc.archive_round_trip(read_table(spark, root, "pages"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with how alike they are."""
+    return order_minhash.edit_report(read_table(spark, root, "documents"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the URL of every page lets it into the corpus, by rule or by learned path template."""
+    return urls.judged_urls(read_table(spark, root, "pages"))

@@ -117,4 +117,5 @@ def token_counts(docs: DataFrame, vocabulary: str | None = None, key: str = "doc
     held = written(write_token_files(docs, folder, ranks, key=key), "token-documents")
     files = held.groupBy("file").agg(F.max("length").alias("length"))
     found = scan_token_files(files, folder)
-    return held.select(key, "file", "nth").join(found, ["file", "nth"]).select(key, "n_tokens", "file", "first_token")
+    # Merged, not broadcast: the stored table is far smaller than its rows in memory.
+    return held.select(key, "file", "nth").join(found.hint("merge"), ["file", "nth"]).select(key, "n_tokens", "file", "first_token")
