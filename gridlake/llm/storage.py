@@ -10,6 +10,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MOST_TASKS = 100_000
+
 
 def open_store(url: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URL or local path, and the path in it."""
@@ -29,9 +31,10 @@ def new_file(folder: str, suffix: str) -> Iterator[tuple[str, object]]:
 def byte_ranges(files: DataFrame, block_bytes: int) -> DataFrame:
     """One row for each block of ``block_bytes`` of each file: file, length, start.
 
-    ``files`` has the columns file and length. The blocks are dealt out over the
-    session's shuffle partitions; files without bytes have no blocks.
+    ``files`` has the columns file and length. Each block gets a task of its own, up to
+    ``MOST_TASKS``; beyond that, tasks get several. Files without bytes have no blocks.
     """
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(block_bytes).cast("long"))
     blocks = files.where(F.col("length") > 0).select("file", "length", F.explode(starts).alias("start"))
-    return blocks.repartition("file", "start")
+    count = files.agg(F.sum(F.ceil(F.col("length") / block_bytes))).first()[0] or 1
+    return blocks.repartition(int(min(count, MOST_TASKS)))
