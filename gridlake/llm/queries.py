@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import contamination, language, order_minhash, tokens, urls, warc
+from gridlake.llm import contamination, language, lattice, near_duplicates, order_minhash, passages, tokens, urls, warc
 from gridlake.sources.tables import read_table
 
 
@@ -23,6 +23,22 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return contamination.contamination_report(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that occur earlier in the corpus, and the bytes removed."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return passages.without_repeats(docs, removed_bytes="removed_bytes")
+
+
+def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether decoding gives its text back."""
+    return lattice.segmentation_report(read_table(spark, root, "documents"), lattice.default_vocabulary())
+
+
+def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of nearly equal documents that each document belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of every document; a third of them is held out from learning."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
