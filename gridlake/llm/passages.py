@@ -21,8 +21,8 @@ from gridlake.llm.buffers import Piece, fold_table, mix, pieces, words
 from gridlake.llm.frames import free_name, spread_join, written
 
 #: One word in so many ends a line.
-WORDS_A_LINE = 4
-LEAST_WORDS = 8
+WORDS_A_LINE = 3
+LEAST_WORDS = 6
 _FOLD = fold_table(bytes([*range(9, 14), 32]), lower=False)
 _LINE_END = 10
 
