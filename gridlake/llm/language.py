@@ -80,7 +80,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", sample_per_language: int = 400
     labelled = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     sizes = labelled.groupBy("lang").count()
     # A first cut by hash leaves about twice the sample, so no task ranks all of a language.
-    likely = F.pmod(F.xxhash64(key), F.lit(1 << 30)) * F.col("count") <= F.lit(2 * sample_per_language) * F.lit(1 << 30)
+    likely = F.pmod(F.xxhash64(key), F.lit(1 << 30)) <= F.lit(2.0 * sample_per_language * (1 << 30)) / F.col("count")
     order = Window.partitionBy("lang").orderBy(F.xxhash64(key), key)
     chosen = labelled.select(key, "lang").join(F.broadcast(sizes), "lang").where(likely)
     chosen = chosen.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample_per_language).select(key, "lang")
