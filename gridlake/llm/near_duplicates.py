@@ -208,7 +208,7 @@ def _sharing_rare_shingles(rows: DataFrame, percent: int) -> DataFrame:
 
     held = rows.select("id", "set").mapInArrow(unpacked, f"id {rows.schema['id'].dataType.simpleString()}, shingle long")
     common = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = spread_join(held, common, ["shingle"], F.col("id"), "left").groupBy("id").agg(
+    ranked = spread_join(held, common, ["shingle"], F.col("id"), "left", parts=4).groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("ranked"))
     first = F.size("ranked") - F.ceil(F.size("ranked") * F.lit(percent) / 100).cast("int") + 1
     rare = ranked.select("id", F.size("ranked").alias("size"), F.posexplode(F.slice("ranked", F.lit(1), first)).alias("at", "s"))
