@@ -25,8 +25,9 @@ HEATWAVE_END = date(2026, 7, 20)
 
 def _design(kpis: DataFrame, regions, start, end) -> tuple[Column, Column, Column]:
     y = (F.col("restoration_cost_usd") + F.col("lost_revenue_usd")).cast("double")
-    treated = F.col("service_region").isin(list(regions))
-    post = F.col("metric_date").between(F.lit(start), F.lit(end))
+    # Rows without a region or date are untreated or outside the period, not left out.
+    treated = F.coalesce(F.col("service_region").isin(list(regions)), F.lit(False))
+    post = F.coalesce(F.col("metric_date").between(F.lit(start), F.lit(end)), F.lit(False))
     return y, treated, post
 
 

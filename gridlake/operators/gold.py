@@ -8,6 +8,8 @@ days x regions or by the number of assets.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,7 +140,7 @@ def executive_kpis(readings: DataFrame, outages: DataFrame) -> DataFrame:
         cmi.alias("customer_minutes_interrupted"),
         as_decimal(F.coalesce(F.col("restoration_cost_usd"), zero), 16, 2).alias("restoration_cost_usd"),
         as_decimal(F.coalesce(F.col("lost_revenue_usd"), zero), 16, 2).alias("lost_revenue_usd"),
-        as_decimal(F.greatest(zero, F.lit(100) - cmi / F.lit(50000)), 6, 2).alias("reliability_score"),
+        as_decimal(F.greatest(zero, F.lit(100) - cmi * F.lit(Decimal("0.00002"))), 6, 2).alias("reliability_score"),
     )
     return with_comments(result, EXECUTIVE_KPIS_COMMENTS)
 
@@ -159,17 +161,17 @@ def current_assets(assets_valid: DataFrame) -> DataFrame:
 def risk_score_expr(peak, overloads, outage_count, impact, criticality):
     crit = (
         F.when(criticality == "Critical", F.lit(5))
-        .when(criticality == "High", F.lit(2.5))
+        .when(criticality == "High", F.lit(Decimal("2.5")))
         .otherwise(F.lit(0))
     )
     raw = (
-        F.lit(0.35) * peak
-        + F.least(overloads, F.lit(40)) * F.lit(0.6)
-        + F.least(outage_count, F.lit(20)) * F.lit(0.7)
-        + F.least(impact / F.lit(100000), F.lit(15))
+        F.lit(Decimal("0.35")) * peak
+        + F.least(overloads, F.lit(40)) * F.lit(Decimal("0.6"))
+        + F.least(outage_count, F.lit(20)) * F.lit(Decimal("0.7"))
+        + F.least(impact * F.lit(Decimal("0.00001")), F.lit(15))
         + crit
     )
-    return F.least(F.lit(99.9), raw)
+    return F.least(F.lit(Decimal("99.9")), raw)
 
 
 def feeder_risk(assets_valid: DataFrame, readings: DataFrame, outages: DataFrame) -> DataFrame:

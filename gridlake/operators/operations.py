@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.columns import as_decimal, timestamp_value
 from gridlake.functions.joins import broadcast_if_small
+from gridlake.sources.landing import json_object
 
 SEVEN_DAYS = "INTERVAL 7 DAYS"
 # Relative rank error allowed to the approximate percentiles (1 / accuracy).
@@ -204,9 +205,8 @@ def parse_saved_filters(filters_json: Column) -> dict[str, Column]:
     else (null, empty, malformed, an array or a scalar) is not valid and gives null
     filter values.
     """
-    parsed = F.from_json(filters_json, "map<string,string>")
-    is_object = F.coalesce(F.trim(filters_json).startswith("{"), F.lit(False))
-    valid = is_object & parsed.isNotNull()
+    parsed = json_object(filters_json, "string")
+    valid = parsed.isNotNull()
     out = {
         key: F.when(valid, F.coalesce(F.element_at(parsed, F.lit(key)), F.lit("All")))
         for key in FILTER_KEYS

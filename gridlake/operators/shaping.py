@@ -83,6 +83,7 @@ def headline_insight(causes: DataFrame, regional: DataFrame, summary: DataFrame,
     def top_and_total(df: DataFrame, label: str, prefix: str) -> DataFrame:
         best = F.min(
             F.struct(
+                F.col("financial_impact_usd").isNull().alias("unknown"),
                 (-F.col("financial_impact_usd")).alias("neg"),
                 F.col(label).isNull().alias("null_label"),
                 F.col(label).alias("label"),

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -197,7 +198,9 @@ def write_comments(spark: SparkSession, table_path: str, comments: dict[str, str
 def read_comments(spark: SparkSession, table_path: str) -> dict[str, str]:
     try:
         rows = spark.read.schema("column_name STRING, comment STRING").json(f"{table_path}/_comments").collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     return {r.column_name: r.comment for r in rows}
 
@@ -311,7 +314,9 @@ def is_complete(spark: SparkSession, paths: RefreshRoot) -> bool:
     """True when a full refresh of this root finished (its marker was written)."""
     try:
         return spark.read.json(paths.table(COMPLETE_MARKER)).limit(1).count() == 1
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -380,12 +385,10 @@ def apply_batch_to_scorecard(spark: SparkSession, paths: RefreshRoot, new_readin
     """Append a batch's silver readings and outages, then recompute only the days it touches.
 
     The touched days are the reading and outage dates of the batch (late rows
-    included). Silver is partitioned by date, so the recomputation reads only those
-    day partitions (the semi-join on the partition column prunes the scan), and the
+    included, rows without a date as a day of their own). Silver is partitioned by date,
+    so the recomputation reads only those day partitions, and the
     scorecard is written with dynamic partition overwrite, replacing those days only.
     """
-    from gridlake.functions.joins import broadcast_if_small
-
     new_readings.write.mode("append").partitionBy("reading_date").parquet(paths.silver("meter_readings"))
     new_outages.write.mode("append").partitionBy("outage_date").parquet(paths.silver("outage_events"))
     touched = (
@@ -393,14 +396,15 @@ def apply_batch_to_scorecard(spark: SparkSession, paths: RefreshRoot, new_readin
         .unionByName(new_outages.select(F.col("outage_date").alias("metric_date")))
         .distinct()
     )
-    # One row per day: bounded by the days of history, checked before broadcasting.
-    touched = broadcast_if_small(touched, max_rows=100_000)
-    readings = read_silver(spark, paths, "meter_readings").join(
-        touched, F.col("reading_date") == F.col("metric_date"), "left_semi"
-    )
-    outages = read_silver(spark, paths, "outage_events").join(
-        touched, F.col("outage_date") == F.col("metric_date"), "left_semi"
-    )
+    # One value per day of history: as a filter on the partition column it prunes the scans.
+    days = [row["metric_date"] for row in touched.collect()]
+
+    def of_touched_days(rows: DataFrame, column: str) -> DataFrame:
+        known = F.col(column).isin([d for d in days if d is not None])
+        return rows.where(known | F.col(column).isNull() if None in days else known)
+
+    readings = of_touched_days(read_silver(spark, paths, "meter_readings"), "reading_date")
+    outages = of_touched_days(read_silver(spark, paths, "outage_events"), "outage_date")
     kpis = gold.executive_kpis(readings, outages)
     (
         kpis.write.mode("overwrite")

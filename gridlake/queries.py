@@ -8,8 +8,8 @@ refresh time), so a rerun over the same tables returns the same rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from gridlake.feeds import FEEDS
@@ -103,13 +103,15 @@ def quarantine_weather_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conservation_check(spark: SparkSession, root: str) -> DataFrame:
-    """Per feed: landed rows against validated plus quarantined rows."""
+    """Per feed: landed rows against validated plus quarantined rows; fails when a feed doesn't balance."""
     layers = _layers(spark, root)
     frames = [quality.conservation_counts(layers.bronze(f), f) for f in FEEDS]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out
+    report = _once(spark, out)
+    quality.assert_balanced(report)
+    return report
 
 
 def asset_master_current(spark: SparkSession, root: str) -> DataFrame:
@@ -424,7 +426,9 @@ def _ensure_run(spark: SparkSession, root: str) -> str:
     folder = _insights_folder(spark, root)
     try:
         spark.read.parquet(f"{folder}/{insights.INSIGHTS_TABLE}").limit(1).collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         ml_insights_run(spark, root)
     return folder
 

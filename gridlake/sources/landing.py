@@ -33,9 +33,23 @@ from pyspark.sql import functions as F
 
 from gridlake.feeds import FEEDS, FeedSpec
 
+#: A date with at least hours and minutes, as ISO 8601 writes them.
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
 INTEGRAL = {"INT", "BIGINT", "SMALLINT", "TINYINT"}
 
 
+def json_object(text: Column, value_type: str) -> Column:
+    """``text`` as a map if it is exactly one JSON object, else null.
+
+    The text is read as the only element of an array within an object whose last field
+    must still be found, so text after the object, a second object or an unclosed one
+    makes the whole invalid.
+    """
+    shape = f"struct<one:array<map<string,{value_type}>>,end:int>"
+    whole = F.from_json(F.concat(F.lit('{"one":['), text, F.lit('],"end":1}')), shape, {"allowSingleQuotes": "false"})
+    return F.when((whole["end"] == 1) & (F.size(whole["one"]) == 1), whole["one"][0])
+
+
 def _typed(raw: Column, sql_type: str) -> Column:
     """A field's JSON value (variant) in the declared type; null when it does not convert exactly."""
     value = F.try_variant_get(raw, "$", sql_type.lower())
@@ -43,6 +57,10 @@ def _typed(raw: Column, sql_type: str) -> Column:
         # An integer column takes a number only when it has no fractional part.
         wide = F.try_variant_get(raw, "$", "decimal(38,9)")
         value = F.when(wide.isNull() | (wide == value), value)
+    if sql_type.upper() == "TIMESTAMP":
+        value = F.when(F.try_variant_get(raw, "$", "string").rlike(ISO_TIMESTAMP), value)
+    elif sql_type.upper() not in ("BOOLEAN", "STRING"):
+        value = F.when(F.schema_of_variant(raw) != "BOOLEAN", value)
     return value.cast(sql_type.lower())
 
 
@@ -56,12 +74,12 @@ def parse_lines(lines: DataFrame, spec: FeedSpec | str) -> DataFrame:
     """
     spec = FEEDS[spec] if isinstance(spec, str) else spec
     text = F.col("value")
-    rows = lines.where(text.isNotNull() & (F.trim(text) != ""))
+    rows = lines.where(text.isNotNull() & (text.rlike(r"\S")))
     # One parse per line into key -> JSON value; null for anything but a JSON object.
     # A key repeated within a line keeps its last value, as JSON readers do.
     lines.sparkSession.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     keep = ["file_path", "line_no", "file_modified_at", "batch", "value"]
-    rows = rows.select(*keep, F.from_json(text, "map<string,variant>").alias("__m"))
+    rows = rows.select(*keep, json_object(text, "variant").alias("__m"))
 
     declared = [name for name, _ in spec.declared_columns]
     raw = {n: f"__r_{i}" for i, n in enumerate(declared)}

@@ -27,8 +27,14 @@ from gridlake.sources.tables import stream_table
 MAX_FILES_PER_TRIGGER = 1000
 
 
+#: More micro-batches than any backlog has; each keeps a report of a few kilobytes.
+KEPT_PROGRESS = 1_000_000
+
+
 def _sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
           name: str | None = None) -> StreamingQuery:
+    # Rule counts are read from the progress of all micro-batches when a stream ends.
+    df.sparkSession.conf.set("spark.sql.streaming.numRecentProgressUpdates", KEPT_PROGRESS)
     writer = (
         df.writeStream.format("parquet")
         .option("path", path)
