@@ -195,7 +195,7 @@ def with_pieces(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", co
     salt = free_name(docs, "salt")
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, text):
+        for piece in pieces(batches, text, limit=1 << 20):  # a lattice takes many times the text's memory
             keys = piece.rows.column(piece.rows.num_columns - 1).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
             numbers, first = _sampled(piece, keys, shared.value)
             null = piece.rows.column(piece.rows.schema.get_field_index(text)).is_null()

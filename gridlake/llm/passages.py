@@ -10,11 +10,11 @@ by key and place; a copy is removed only after its bytes were compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.buffers import Piece, fold_table, mix, pieces, words
@@ -71,22 +71,25 @@ def chunks(docs: DataFrame, key: str, least_words: int = LEAST_WORDS) -> DataFra
     return docs.select(key, "text").mapInArrow(cut, f"`{key}` {kind}, at int, size int, hash long")
 
 
-def _bytes(text, span):
-    return F.substr(F.encode(text, "utf-8"), span["at"] + 1, span["size"])
+def _cut(text: Column, spans: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(bytes, span)`` for each span, with the text turned into bytes once."""
+    return F.flatten(F.transform(F.array(text.cast("binary")), lambda t: F.transform(spans, lambda s: use(t, s))))
 
 
 def repeated_spans(docs: DataFrame, key: str, least_words: int = LEAST_WORDS) -> DataFrame:
     """For each document with repeated chunks those to remove: key, spans (at, size in bytes)."""
     found = chunks(docs, key, least_words)
-    again = found.groupBy("hash").agg(F.min(F.struct(key, "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = spread_join(found, again, ["hash"], F.struct(key, "at"))
-    span = F.struct("at", "size", "hash", (F.struct(key, "at") == F.col("first")).alias("original"))
-    spans = written(copies.groupBy(key).agg(F.collect_list(span).alias("spans")), "repeated-chunks")
+    again = found.groupBy("hash").count().where("count > 1").select("hash")
+    copies = written(spread_join(found, again, ["hash"], F.col(key), parts=8), "repeated-chunks")
+    place = F.struct(key, "at")
+    firsts = copies.groupBy("hash").agg(F.min(place).alias("first"))
+    spans = spread_join(copies, firsts, ["hash"], F.col(key), parts=8).select(key, "at", "size", "hash", (place == F.col("first")).alias("original"))
+    spans = written(spans.groupBy(key).agg(F.collect_list(F.struct("at", "size", "hash", "original")).alias("spans")), "repeated-spans")
     texts = docs.where(F.col(key).isNotNull()).select(key, "text").join(spans, key)
-    texts = texts.select(F.explode(F.transform("spans", lambda s: F.struct(s["hash"].alias("hash"), _bytes(F.col("text"), s).alias("chunk")))).alias("c")).select("c.*")
+    chunk = lambda t, s: F.struct(s["hash"].alias("hash"), F.substr(t, s["at"] + 1, s["size"]).alias("chunk"))
+    texts = texts.select(F.explode(_cut(F.col("text"), F.col("spans"), chunk)).alias("c")).select("c.*")
     # Equal hashes of unequal chunks: none of these is taken for a copy.
     unlike = texts.groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b")).where("a != b").select("hash")
-    unlike = written(unlike, "unlike-chunks")
     removed = spans.select(key, F.explode("spans").alias("s")).where("not s.original").select(key, "s.*")
     removed = removed.join(unlike, "hash", "left_anti")
     return removed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("at", "size"))).alias("spans"))
@@ -102,10 +105,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", removed_bytes: str | N
     spans, bytes_ = free_name(docs, "spans"), removed_bytes or free_name(docs, "removed_bytes")
     found = repeated_spans(docs.select(key, "text"), key, least_words).withColumnRenamed("spans", spans)
     held = docs.where(F.col(key).isNotNull()).join(found, key, "left")
-    text = F.encode("text", "utf-8")
     ends = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["at"] + s["size"]))
     starts = F.concat(F.transform(spans, lambda s: s["at"]), F.array(F.octet_length("text")))
-    kept = F.transform(F.arrays_zip(ends.alias("a"), starts.alias("b")), lambda x: F.decode(F.substr(text, x["a"] + 1, x["b"] - x["a"]), "utf-8"))
+    kept = _cut(F.col("text"), F.arrays_zip(ends.alias("a"), starts.alias("b")), lambda t, x: F.substr(t, x["a"] + 1, x["b"] - x["a"]).cast("string"))
     size = F.aggregate(spans, F.lit(0).cast("long"), lambda s, x: s + x["size"])
     held = held.withColumns({"text": F.when(F.col(spans).isNull(), F.col("text")).otherwise(F.array_join(kept, "")), bytes_: F.coalesce(size, F.lit(0).cast("long"))})
     columns = [*docs.columns, *[removed_bytes] * bool(removed_bytes)]
