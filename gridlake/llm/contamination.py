@@ -160,7 +160,7 @@ def with_matches(
     """
     total = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total // block_bytes) + 1
-    shape, out, lists = docs.schema, docs, []
+    out, lists = docs, []
     for k in range(blocks):
         block = tests.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k)
         items = block.select(F.col("item_id").cast("string").alias("item_id"), "text").toArrow().combine_chunks()
@@ -170,12 +170,12 @@ def with_matches(
         first = not lists
         lists.append(free_name(out, f"{matches}_{k}"))
         shape = T.StructType([*out.schema, *[T.StructField(n_words, T.LongType())] * first, T.StructField(lists[-1], MATCHES)])
-        out = out.mapInArrow(_search(found, text, window, first), shape)
+        out = out.mapInArrow(_search(found, text, window, first, shape.names), shape)
     joined = F.concat(*lists) if len(lists) > 1 else F.col(lists[0])
     return out.withColumn(matches, joined).drop(*[c for c in lists if c != matches])
 
 
-def _search(tests: TestSuffixes | None, text: str, window: int, count: bool):
+def _search(tests: TestSuffixes | None, text: str, window: int, count: bool, names: list[str]):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = _Shard(tests, window) if tests else None
         for piece in pieces(batches, text):
@@ -184,7 +184,6 @@ def _search(tests: TestSuffixes | None, text: str, window: int, count: bool):
             else:
                 none = pa.array([[]] * piece.rows.num_rows, pa.list_(_MATCH))
                 more = [pa.array(np.diff(words(piece, _FOLD).first), pa.int64()), none] if count else [none]
-            names = [*piece.rows.schema.names, *["words", "matches"][-len(more):]]
             yield pa.RecordBatch.from_arrays([*piece.rows.columns, *more], names=names)
 
     return search

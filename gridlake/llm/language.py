@@ -125,17 +125,17 @@ def with_language(docs: DataFrame, model: LanguageFilters, language: str = "lang
         return docs.withColumns({language: F.lit(UNKNOWN), score: F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(model)
     guess = free_name(docs, "guess")
+    shape = T.StructType([*docs.schema, T.StructField(guess, T.StringType()), T.StructField(score, T.DoubleType())])
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(shared.value.languages)
+        languages = pa.array(shared.value.languages)
         for piece in pieces(batches, text):
             total, counts = _scores(piece, shared.value)
             best = counts.argmax(axis=1)
             share = counts[np.arange(len(best)), best] / np.maximum(1, total)
-            more = [names.take(pa.array(best)), pa.array(np.clip(share, 0, 1))]
-            yield pa.RecordBatch.from_arrays([*piece.rows.columns, *more], [*piece.rows.schema.names, "language", "score"])
+            more = [languages.take(pa.array(best)), pa.array(np.clip(share, 0, 1))]
+            yield pa.RecordBatch.from_arrays([*piece.rows.columns, *more], shape.names)
 
-    shape = T.StructType([*docs.schema, T.StructField(guess, T.StringType()), T.StructField(score, T.DoubleType())])
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     found = docs.mapInArrow(predict, shape)
     return found.withColumns({

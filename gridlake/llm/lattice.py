@@ -193,6 +193,7 @@ def with_pieces(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", co
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     salt = free_name(docs, "salt")
+    shape = T.StructType([*docs.schema, T.StructField(column, T.ArrayType(T.IntegerType()))])
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, text, limit=1 << 20):  # a lattice takes many times the text's memory
@@ -200,15 +201,15 @@ def with_pieces(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", co
             numbers, first = _sampled(piece, keys, shared.value)
             null = piece.rows.column(piece.rows.schema.get_field_index(text)).is_null()
             lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(numbers), mask=null)
-            yield pa.RecordBatch.from_arrays([*piece.rows.columns[:-1], lists], [*piece.rows.schema.names[:-1], "pieces"])
+            yield pa.RecordBatch.from_arrays([*piece.rows.columns[:-1], lists], shape.names)
 
-    shape = T.StructType([*docs.schema, T.StructField(column, T.ArrayType(T.IntegerType()))])
     return docs.withColumn(salt, F.xxhash64(F.lit(seed), F.col(key).cast("string"))).mapInArrow(sample, shape)
 
 
 def with_decoded(rows: DataFrame, vocabulary: Vocabulary, pieces_column: str = "pieces", column: str = "decoded") -> DataFrame:
     """``rows`` with the text that their pieces spell; null pieces spell null."""
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shape = T.StructType([*rows.schema, T.StructField(column, T.StringType())])
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets, data = shared.value.offsets, shared.value.data
@@ -223,9 +224,9 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary, pieces_column: str = "
             valid = pa.array(lists.is_valid().to_numpy(zero_copy_only=False))
             texts = pa.StringArray.from_buffers(len(lists), pa.py_buffer(bounds.tobytes()), pa.py_buffer(spelled.tobytes()))
             texts = pc.if_else(valid, texts, pa.scalar(None, pa.string()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], shape.names)
 
-    return rows.mapInArrow(decode, T.StructType([*rows.schema, T.StructField(column, T.StringType())]))
+    return rows.mapInArrow(decode, shape)
 
 
 def default_vocabulary() -> Vocabulary:
