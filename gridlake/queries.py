@@ -292,6 +292,23 @@ def ai_gateway_usage(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return operations.ai_gateway_usage(usage, as_of if as_of is not None else _newest(usage, "event_time"))
 
 
+def query_latency(spark: SparkSession, root: str, warehouse_id=None, as_of=None) -> DataFrame:
+    """95th-percentile statement duration of a warehouse (default: the busiest) over seven days.
+
+    Statements that the log repeats count once.
+    """
+    history = read_table(spark, root, "query_history")
+    wh = warehouse_id if warehouse_id is not None else _most_frequent(history, "compute.warehouse_id")
+    stamp = as_of if as_of is not None else _newest(history, "start_time")
+    return operations.query_latency(history.dropDuplicates(["statement_id"]), wh, stamp)
+
+
+def latest_user_settings(spark: SparkSession, root: str, owner_email: str | None = None) -> DataFrame:
+    """Newest saved dashboard settings of every owner (or of one); addresses match in any case."""
+    log = read_table(spark, root, "user_settings_log").withColumn("owner_email", F.lower(F.trim("owner_email")))
+    return operations.latest_user_settings(log, owner_email.strip().lower() if owner_email else None)
+
+
 def warehouse_spend(spark: SparkSession, root: str, warehouse_id=None, as_of=None) -> DataFrame:
     """Month-to-date spend of a warehouse (default: the one with the most usage records)."""
     usage = read_table(spark, root, "billing_usage")

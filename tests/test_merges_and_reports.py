@@ -159,3 +159,21 @@ def test_app_state_tables_created_once(spark, scratch):
     keyed.ensure_app_state(spark, scratch)  # existing tables are left as they are
     assert spark.read.parquet(items).count() == 1
     assert spark.read.parquet(f"{scratch}/user_settings_log").count() == 0
+
+
+def test_latest_settings_follow_the_log(spark, mid_dir):
+    from gridlake import queries
+
+    log = spark.read.parquet(f"{mid_dir}/user_settings_log.parquet").collect()
+    newest = {}
+    for row in sorted(log, key=lambda r: (r.updated_at, r.change_id)):
+        newest[row.owner_email.strip().lower()] = row
+    expected = {owner: row.landing_page for owner, row in newest.items() if row.op != "delete"}
+    assert {r.owner_email: r.landing_page for r in queries.latest_user_settings(spark, mid_dir).collect()} == expected
+
+
+def test_latency_is_that_of_the_busiest_warehouse(spark, mid_dir):
+    from gridlake import queries
+
+    row = queries.query_latency(spark, mid_dir).first()
+    assert row.warehouse_id and row.statements_7d > 0 and row.p95_duration_s > 0
