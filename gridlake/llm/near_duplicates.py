@@ -82,14 +82,6 @@ def sketches(docs: DataFrame, key: str = "doc_id", shingle: int = 2) -> DataFram
     return docs.select(key, "text").mapInArrow(sketch, f"`{key}` {kind}, n_shingles long, same binary, registers binary")
 
 
-def _shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
-            yield pa.RecordBatch.from_arrays([piece.rows.column(0), pa.array([s.tobytes() for s in _sets(piece, shingle)], pa.binary())], ["id", "set"])
-
-    return docs.mapInArrow(sets, f"id {docs.schema['id'].dataType.simpleString()}, set binary")
-
-
 def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
     """The most likely similarity of each pair of sets, given their registers and sizes."""
     more, less = (a > b).sum(axis=1), (a < b).sum(axis=1)
@@ -102,8 +94,12 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.
     return grid[fit.argmax(axis=0), np.arange(len(u))]
 
 
-def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar enough."""
+def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar enough.
+
+    The texts (id, text) are shuffled and cut into shingles where they meet, as they
+    compress well and the hashes of their shingles don't.
+    """
     kind = pairs.schema["a"].dataType.simpleString()
 
     def likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,19 +110,19 @@ def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int)
                 yield batch.select(["a", "b"]).filter(pa.array(found >= percent / 100 - MARGIN))
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (x.slice(i, 1000) for x in batches for i in range(0, x.num_rows, 1000)):
+        for piece in pieces(batches, "ta"):
+            others = (s for other in pieces([piece.rows], "tb") for s in _sets(other, shingle))
             keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+            for a, b in zip(_sets(piece, shingle), others):
                 at = np.searchsorted(a, b)
                 both = int(np.count_nonzero(a[np.minimum(at, len(a) - 1)] == b))
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield piece.rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda c: classes.select(F.col("id").alias(c), F.col("registers").alias(f"r{c}"), F.col("n_shingles").alias(f"n{c}"))
     near = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
     near = near.select("a", "b", "ra", "rb", "na", "nb").mapInArrow(likely, f"a {kind}, b {kind}")
-    full = near.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
+    full = near.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b").select("a", "b", "ta", "tb")
     return full.mapInArrow(similar, f"a {kind}, b {kind}")
 
 
@@ -170,16 +166,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle: int = 2, perc
     # The text that copies were made from meets more documents in its buckets than any copy does.
     central = shared.groupBy("id").agg(F.sum("n").alias("met"))
     open_rows = written(shared.join(central, "id").select("band", "id", F.col("id").alias("component"), "met"), "buckets")
-    texts = docs.select(F.col(key).alias("id"), "text").join(open_rows.select("id").distinct(), "id")
-    sets = written(_shingle_sets(texts, shingle), "shingle-sets")
+    texts = written(docs.select(F.col(key).alias("id"), "text").join(open_rows.select("id").distinct(), "id"), "texts")
     pivots = open_rows.groupBy("band").agg(F.min(F.struct((-F.col("met")).alias("order"), F.col("id").alias("a"))).alias("pivot"))
     pairs = spread_join(open_rows, pivots.select("band", "pivot.a"), ["band"], F.col("id")).where("id != a").select("a", F.col("id").alias("b"))
-    merged = [components(_links(_ordered(pairs), classes, sets, percent))]
+    merged = [components(_links(_ordered(pairs), classes, texts, shingle, percent))]
     open_rows = _relabelled(open_rows.select("band", "id", "component"), merged[0], "component")
     parts = open_rows.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     unsettled = spread_join(open_rows, parts.select("band"), ["band"], F.col("id")).select("id", "component").distinct()
-    unsettled = written(unsettled.join(sets, "id"), "unsettled")
-    links = _links(_ordered(_sharing_rare_shingles(unsettled, percent)), classes, sets, percent)
+    unsettled = written(unsettled.join(texts, "id"), "unsettled")
+    links = _links(_ordered(_sharing_rare_shingles(unsettled, shingle, percent)), classes, texts, shingle, percent)
     part = unsettled.select("id", "component")
     links = links.join(part.toDF("a", "ca"), "a").join(part.toDF("b", "cb"), "b").select(F.col("ca").alias("a"), F.col("cb").alias("b"))
     merged.append(components(links))
@@ -193,20 +188,20 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _sharing_rare_shingles(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``rows`` (id, component, set) of different components that may be similar.
+def _sharing_rare_shingles(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``rows`` (id, component, text) of different components that may be similar.
 
     With all shingles ordered from rare to common, two sets of the asked similarity have
     one in common among the first ``100 - percent`` hundredths (and one more) of each, and
     enough shingles from there on to reach the similarity.
     """
     def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (x.slice(i, 500) for x in batches for i in range(0, x.num_rows, 500)):
-            sets = [np.frombuffer(s.as_buffer(), np.int64) for s in batch.column(1)]
+        for piece in pieces(batches, "text"):
+            sets = _sets(piece, shingle)
             at = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(np.concatenate(sets))], ["id", "shingle"])
+            yield pa.RecordBatch.from_arrays([piece.rows.column(0).take(at), pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
 
-    held = rows.select("id", "set").mapInArrow(unpacked, f"id {rows.schema['id'].dataType.simpleString()}, shingle long")
+    held = rows.select("id", "text").mapInArrow(unpacked, f"id {rows.schema['id'].dataType.simpleString()}, shingle long")
     common = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     ranked = spread_join(held, common, ["shingle"], F.col("id"), "left", parts=4).groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("ranked"))
