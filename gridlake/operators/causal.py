@@ -57,6 +57,35 @@ def welch_ttest(kpis: DataFrame, regions=HEATWAVE_REGIONS, start=HEATWAVE_START,
     return stats.withColumn("p_value", t_p_value(F.col("t_statistic"), F.col("df")))
 
 
+def pretrend(kpis: DataFrame, regions=HEATWAVE_REGIONS, start=HEATWAVE_START) -> DataFrame:
+    """Trend of the gap between treated and other regions before the period, and its test.
+
+    The difference-in-differences estimate assumes that there is none. The gap of a date
+    is the difference of the regions' mean exposures; a least-squares line through the
+    gaps gives its slope a day. Dates that lack either side don't count, and fewer than
+    three dates have no test.
+    """
+    y, treated, _ = _design(kpis, regions, start, start)
+    gaps = kpis.where(F.col("metric_date") < F.lit(start)).groupBy("metric_date").agg(
+        (F.avg(F.when(treated, y)) - F.avg(F.when(~treated, y))).alias("gap")
+    ).where(F.col("gap").isNotNull())
+    gap, day = F.col("gap"), F.datediff("metric_date", F.lit(start)).cast("double")
+    fit = gaps.agg(
+        F.count(gap).alias("days"), F.regr_slope(gap, day).alias("slope"), F.regr_sxx(gap, day).alias("sxx"),
+        F.regr_syy(gap, day).alias("syy"), F.regr_sxy(gap, day).alias("sxy"),
+    )
+    days, slope = F.col("days"), F.col("slope")
+    rest = F.greatest(F.lit(0.0), F.col("syy") - slope * F.col("sxy"))
+    enough = days >= 3
+    stats = fit.select(
+        days.cast("bigint").alias("days"),
+        F.when(enough, slope).alias("slope_usd_per_day"),
+        F.when(enough, F.sqrt(rest / (days - 2) / F.col("sxx"))).alias("std_error"),
+    )
+    stats = stats.withColumn("t_statistic", F.when(F.col("std_error") > 0, F.col("slope_usd_per_day") / F.col("std_error")))
+    return stats.withColumn("p_value", t_p_value(F.col("t_statistic"), F.col("days") - 2))
+
+
 def diff_in_diff(kpis: DataFrame, regions=HEATWAVE_REGIONS, start=HEATWAVE_START, end=HEATWAVE_END) -> DataFrame:
     """OLS of y on treated, post and their product; the product's coefficient and its test.
 

@@ -414,9 +414,12 @@ def apply_batch_to_scorecard(spark: SparkSession, paths: RefreshRoot, new_readin
     )
 
 
-def data_freshness(spark: SparkSession, paths: RefreshRoot, as_of=None, fresh_hours: int = 4) -> DataFrame:
+def data_freshness(
+    spark: SparkSession, paths: RefreshRoot, as_of=None, fresh_hours: int = 4, more: dict[str, str] | None = None,
+) -> DataFrame:
     """Each gold table with its last change, Fresh within ``fresh_hours`` of ``as_of``, newest first.
 
+    ``more`` maps the names of gold tables kept outside the refresh root to their paths.
     The last change is the newest modification time of the table's data files, read
     from the file listing (``_metadata``) without scanning rows.
     """
@@ -424,11 +427,11 @@ def data_freshness(spark: SparkSession, paths: RefreshRoot, as_of=None, fresh_ho
 
     now = F.current_timestamp() if as_of is None else timestamp_value(as_of)
     frames = [
-        spark.read.parquet(paths.table(name))
+        spark.read.parquet(path)
         .select(F.col("_metadata.file_modification_time").alias("t"))
         .agg(F.max("t").alias("last_altered"))
         .select(F.lit(name).alias("table_name"), "last_altered")
-        for name in GOLD_TABLES
+        for name, path in ({name: paths.table(name) for name in GOLD_TABLES} | (more or {})).items()
     ]
     out = frames[0]
     for f in frames[1:]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlake.feeds import FEEDS
 from gridlake.functions.filters import Filters
-from gridlake.operators import dashboard, latest, operations, quality, shaping
+from gridlake.operators import dashboard, gold, latest, load_patterns, operations, quality, repeats, shaping
 from gridlake.plans.layers import GridLayers
 from gridlake.session import configure
 from gridlake.sources.tables import read_table as _read_stored
@@ -260,6 +260,27 @@ def headline_insight(spark: SparkSession, root: str, filters: Filters | None = N
     return shaping.headline_insight(causes, regional, summary)
 
 
+def demand_temperature_response(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each region's daily peak demand follows the temperature."""
+    return load_patterns.demand_temperature_response(_layers(spark, root).load_weather)
+
+
+def overload_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting overloads of every asset: start, end, reading times and peak utilisation."""
+    return load_patterns.overload_episodes(_layers(spark, root).silver("meter_readings"))
+
+
+def scorecard_repeat_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far rows that landed twice inflate the scorecard; the corrected scorecard is written too."""
+    from gridlake.session import new_run_folder
+
+    layers = _layers(spark, root)
+    readings, outages = (repeats.counted_once(layers.bronze(feed), feed) for feed in ("meter_readings", "outage_events"))
+    path = f"{new_run_folder(spark, 'scorecard_audit')}/gold_executive_kpis_corrected"
+    gold.executive_kpis(readings, outages).write.parquet(path)
+    return repeats.repeat_audit(layers.executive_kpis, spark.read.parquet(path), readings)
+
+
 # -- operations ---------------------------------------------------------------------
 
 def _newest(df: DataFrame, col: str):
@@ -400,6 +421,13 @@ def diff_in_diff_heatwave(spark: SparkSession, root: str) -> DataFrame:
     return causal.diff_in_diff(_layers(spark, root).executive_kpis)
 
 
+def heatwave_pretrend_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether heat-wave and other regions moved in parallel before the heat wave."""
+    from gridlake.operators import causal
+
+    return causal.pretrend(_layers(spark, root).executive_kpis)
+
+
 def high_outage_label(spark: SparkSession, root: str) -> DataFrame:
     """Each ranked asset labelled by outage count against the fleet median."""
     from gridlake.operators import risk_model
@@ -419,13 +447,23 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     return risk_model.stratified_split(labelled)
 
 
-def _insights_folder(spark: SparkSession, root: str) -> str:
-    """Folder of the recorded model runs over the tables under ``root``."""
+def _input_tag(spark: SparkSession, root: str, feeds: list[str]) -> str:
+    """A short text that changes when the files of the feeds under ``root`` do."""
     import hashlib
 
+    parts = [root.rstrip("/"), STORE_LAYOUT]
+    for feed in feeds:
+        rows = read_table(spark, root, feed)
+        newest, n = rows.agg(F.max("_metadata.file_modification_time"), F.count(F.lit(1))).first()
+        parts.append(f"{len(rows.inputFiles())} files, {n} rows, {newest}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+
+
+def _insights_folder(spark: SparkSession, root: str) -> str:
+    """Folder of the recorded model runs over the present content of the tables under ``root``."""
     from gridlake.session import shared_root
 
-    tag = hashlib.sha1(f"{root.rstrip('/')}|{STORE_LAYOUT}".encode()).hexdigest()[:12]
+    tag = _input_tag(spark, root, ["grid_assets", "meter_readings", "outage_events"])
     return f"{shared_root(spark)}/gridlake/insights/{tag}"
 
 
@@ -434,7 +472,9 @@ def ml_insights_run(spark: SparkSession, root: str) -> DataFrame:
     from gridlake.plans import insights
 
     layers = _layers(spark, root)
-    return insights.run_insights(spark, layers.executive_kpis, layers.feeder_risk, _insights_folder(spark, root))
+    return insights.run_insights(
+        spark, _once(spark, layers.executive_kpis), _once(spark, layers.feeder_risk), _insights_folder(spark, root)
+    )
 
 
 def _ensure_run(spark: SparkSession, root: str) -> str:
@@ -525,8 +565,6 @@ def late_batch_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     outages = quality.silver(read_table(spark, root, "outage_events"), "outage_events")
     readings.write.partitionBy("reading_date").parquet(paths.silver("meter_readings"))
     outages.write.partitionBy("outage_date").parquet(paths.silver("outage_events"))
-    from gridlake.operators import gold
-
     gold.executive_kpis(
         medallion.read_silver(spark, paths, "meter_readings"), medallion.read_silver(spark, paths, "outage_events")
     ).write.partitionBy("metric_date").parquet(paths.table("gold_executive_kpis"))
@@ -546,12 +584,10 @@ def _refresh_folder(spark: SparkSession, root: str):
     A refresh that stopped half way is simply run again into the same folder: its
     streams resume from their checkpoints and silver and gold are replaced.
     """
-    import hashlib
-
     from gridlake.plans import medallion
     from gridlake.session import shared_root
 
-    tag = hashlib.sha1(f"{root.rstrip('/')}|{STORE_LAYOUT}".encode()).hexdigest()[:12]
+    tag = _input_tag(spark, root, list(FEEDS))
     paths = medallion.RefreshRoot(f"{shared_root(spark)}/gridlake/current/{tag}")
     if not medallion.is_complete(spark, paths):
         medallion.full_refresh(spark, root, out_root=paths.root)
@@ -560,9 +596,11 @@ def _refresh_folder(spark: SparkSession, root: str):
 
 def data_freshness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Gold tables of the current refresh with their last change and Fresh/Stale status."""
-    from gridlake.plans import medallion
+    from gridlake.plans import insights, medallion
 
-    return medallion.data_freshness(spark, _refresh_folder(spark, root), as_of)
+    folder = _ensure_run(spark, root)
+    model_tables = {name: f"{folder}/{name}" for name in (insights.INSIGHTS_TABLE, insights.PREDICTIONS_TABLE)}
+    return medallion.data_freshness(spark, _refresh_folder(spark, root), as_of, more=model_tables)
 
 
 def gold_metadata_check(spark: SparkSession, root: str) -> DataFrame:
