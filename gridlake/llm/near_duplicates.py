@@ -21,10 +21,11 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.buffers import Piece, fold_table, mix, pieces, words
+from gridlake.llm.buffers import PIECE_BYTES, Piece, fold_table, mix, pieces, words
 from gridlake.llm.frames import spread_join, written
 
 BANDS, BAND_SIZE = 20, 4
@@ -82,6 +83,30 @@ def sketches(docs: DataFrame, key: str = "doc_id", shingle: int = 2) -> DataFram
     return docs.select(key, "text").mapInArrow(sketch, f"`{key}` {kind}, n_shingles long, same binary, registers binary")
 
 
+def _packed_texts(docs: DataFrame, key: str) -> DataFrame:
+    """The compressed text of each document: id, text. Shuffles move about half of what plain texts take."""
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor()
+        for piece in pieces(batches, "text"):
+            texts = [packer.compress(piece.data[a:b].tobytes()) for a, b in zip(piece.bounds[:-1], piece.bounds[1:])]
+            yield pa.RecordBatch.from_arrays([piece.rows.column(0), pa.array(texts, pa.binary())], ["id", "text"])
+
+    return docs.select(F.col(key).alias("id"), "text").mapInArrow(pack, f"id {docs.schema[key].dataType.simpleString()}, text binary")
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[Piece]:
+    """Pieces of bounded size of batches whose ``column`` holds compressed texts."""
+    unpacker = zstandard.ZstdDecompressor()
+    for batch in batches:
+        first, texts, size = 0, [], 0
+        for i, packed in enumerate(batch.column(column)):
+            texts.append(unpacker.decompress(packed.as_py()))
+            size += len(texts[-1])
+            if size >= PIECE_BYTES or i + 1 == batch.num_rows:
+                yield Piece(batch.slice(first, len(texts)), np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+                first, texts, size = i + 1, [], 0
+
+
 def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
     """The most likely similarity of each pair of sets, given their registers and sizes."""
     more, less = (a > b).sum(axis=1), (a < b).sum(axis=1)
@@ -97,8 +122,8 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough.
 
-    The texts (id, text) are shuffled and cut into shingles where they meet, as they
-    compress well and the hashes of their shingles don't.
+    The compressed texts (id, text) are shuffled and cut into shingles where they meet,
+    as the hashes of their shingles take more room.
     """
     kind = pairs.schema["a"].dataType.simpleString()
 
@@ -110,8 +135,8 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int,
                 yield batch.select(["a", "b"]).filter(pa.array(found >= percent / 100 - MARGIN))
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "ta"):
-            others = (s for other in pieces([piece.rows], "tb") for s in _sets(other, shingle))
+        for piece in _unpacked(batches, "ta"):
+            others = (s for other in _unpacked([piece.rows], "tb") for s in _sets(other, shingle))
             keep = []
             for a, b in zip(_sets(piece, shingle), others):
                 at = np.searchsorted(a, b)
@@ -162,13 +187,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle: int = 2, perc
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substr("registers", k * (2 * BAND_SIZE) + 1, F.lit(2 * BAND_SIZE))))
     banded = classes.select("id", F.explode(band).alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = written(spread_join(banded, shared, ["band"], F.col("id")).select("band", "id", "n"), "shared-bands")
+    shared = written(spread_join(banded, shared, ["band"], F.col("id"), parts=8).select("band", "id", "n"), "shared-bands")
     # The text that copies were made from meets more documents in its buckets than any copy does.
     central = shared.groupBy("id").agg(F.sum("n").alias("met"))
     open_rows = written(shared.join(central, "id").select("band", "id", F.col("id").alias("component"), "met"), "buckets")
-    texts = written(docs.select(F.col(key).alias("id"), "text").join(open_rows.select("id").distinct(), "id"), "texts")
+    # Both sides grow with the documents, so neither is broadcast.
+    texts = written(_packed_texts(docs, key).join(open_rows.select("id").distinct().hint("merge"), "id"), "texts")
     pivots = open_rows.groupBy("band").agg(F.min(F.struct((-F.col("met")).alias("order"), F.col("id").alias("a"))).alias("pivot"))
-    pairs = spread_join(open_rows, pivots.select("band", "pivot.a"), ["band"], F.col("id")).where("id != a").select("a", F.col("id").alias("b"))
+    pairs = spread_join(open_rows, pivots.select("band", "pivot.a"), ["band"], F.col("id"), parts=8).where("id != a").select("a", F.col("id").alias("b"))
     merged = [components(_links(_ordered(pairs), classes, texts, shingle, percent))]
     open_rows = _relabelled(open_rows.select("band", "id", "component"), merged[0], "component")
     parts = open_rows.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
@@ -195,13 +221,13 @@ def _sharing_rare_shingles(rows: DataFrame, shingle: int, percent: int) -> DataF
     one in common among the first ``100 - percent`` hundredths (and one more) of each, and
     enough shingles from there on to reach the similarity.
     """
-    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in _unpacked(batches, "text"):
             sets = _sets(piece, shingle)
             at = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
             yield pa.RecordBatch.from_arrays([piece.rows.column(0).take(at), pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
 
-    held = rows.select("id", "text").mapInArrow(unpacked, f"id {rows.schema['id'].dataType.simpleString()}, shingle long")
+    held = rows.select("id", "text").mapInArrow(shingles, f"id {rows.schema['id'].dataType.simpleString()}, shingle long")
     common = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     ranked = spread_join(held, common, ["shingle"], F.col("id"), "left", parts=4).groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("ranked"))
