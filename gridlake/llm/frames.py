@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from gridlake.session import shared_root
 
+#: Size of the key filter: 8 MB, whatever the number of keys.
+FILTER_BITS = 1 << 26
+
 
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or with underscores added until no column of ``df`` is called so."""
@@ -40,3 +43,17 @@ def spread_join(many: DataFrame, one: DataFrame, keys: list[str], by: Column, ho
     many = many.withColumn(part, F.pmod(F.xxhash64(by), F.lit(parts)))
     one = one.withColumn(part, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     return many.join(one, [*keys, part], how).drop(part)
+
+
+def likely_rows(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``keys``, and few others, without a shuffle of ``rows``.
+
+    One bit per key is set in a filter of fixed size, which every task gets; a join on the
+    key is to follow. Once there are more keys than bits, most rows pass.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    part, bits, at = free_name(rows, "part"), free_name(rows, "bits"), F.bitmap_bit_position(place)
+    marks = keys.groupBy(F.bitmap_bucket_number(place).alias(part)).agg(F.bitmap_construct_agg(at).alias(bits))
+    byte = F.conv(F.hex(F.substr(bits, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    found = rows.withColumn(part, F.bitmap_bucket_number(place)).join(F.broadcast(marks), part)
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.buffers import PIECE_BYTES, Piece, fold_table, mix, pieces, words
-from gridlake.llm.frames import spread_join, written
+from gridlake.llm.frames import likely_rows, spread_join, written
 
 BANDS, BAND_SIZE = 20, 4
 REGISTERS = BANDS * BAND_SIZE
@@ -83,15 +83,15 @@ def sketches(docs: DataFrame, key: str = "doc_id", shingle: int = 2) -> DataFram
     return docs.select(key, "text").mapInArrow(sketch, f"`{key}` {kind}, n_shingles long, same binary, registers binary")
 
 
-def _packed_texts(docs: DataFrame, key: str) -> DataFrame:
-    """The compressed text of each document: id, text. Shuffles move about half of what plain texts take."""
+def _packed_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` (id, text) with compressed texts. Shuffles move about half of what plain texts take."""
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor()
         for piece in pieces(batches, "text"):
             texts = [packer.compress(piece.data[a:b].tobytes()) for a, b in zip(piece.bounds[:-1], piece.bounds[1:])]
             yield pa.RecordBatch.from_arrays([piece.rows.column(0), pa.array(texts, pa.binary())], ["id", "text"])
 
-    return docs.select(F.col(key).alias("id"), "text").mapInArrow(pack, f"id {docs.schema[key].dataType.simpleString()}, text binary")
+    return docs.mapInArrow(pack, f"id {docs.schema['id'].dataType.simpleString()}, text binary")
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[Piece]:
@@ -191,8 +191,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle: int = 2, perc
     # The text that copies were made from meets more documents in its buckets than any copy does.
     central = shared.groupBy("id").agg(F.sum("n").alias("met"))
     open_rows = written(shared.join(central, "id").select("band", "id", F.col("id").alias("component"), "met"), "buckets")
-    # Both sides grow with the documents, so neither is broadcast.
-    texts = written(_packed_texts(docs, key).join(open_rows.select("id").distinct().hint("merge"), "id"), "texts")
+    met = written(open_rows.select("id").distinct(), "met")
+    texts = likely_rows(docs.select(F.col(key).alias("id"), "text"), met, "id")
+    texts = written(_packed_texts(texts).join(met, "id"), "texts")
     pivots = open_rows.groupBy("band").agg(F.min(F.struct((-F.col("met")).alias("order"), F.col("id").alias("a"))).alias("pivot"))
     pairs = spread_join(open_rows, pivots.select("band", "pivot.a"), ["band"], F.col("id"), parts=8).where("id != a").select("a", F.col("id").alias("b"))
     merged = [components(_links(_ordered(pairs), classes, texts, shingle, percent))]

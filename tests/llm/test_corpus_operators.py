@@ -10,6 +10,7 @@ import re
 import pytest
 
 from gridlake.llm import chat, contamination, language, lattice, near_duplicates, order_minhash, passages, tokens, urls, warc
+from gridlake.llm.frames import likely_rows
 
 DOCS = "doc_id long, text string, lang string, n_words string, matches string"
 
@@ -174,3 +175,12 @@ def test_empty_tables_give_empty_results(spark):
     assert order_minhash.edit_report(none).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.archive_round_trip(pages).count() == 0 and urls.judged_urls(pages).count() == 0
+
+
+def test_likely_rows_keep_all_rows_of_the_keys(spark):
+    rows = spark.range(20000).withColumnRenamed("id", "key").selectExpr("key", "key as part")
+    keys = spark.range(0, 20000, 7).withColumnRenamed("id", "key")
+    found = likely_rows(rows, keys, "key")
+    assert found.columns == ["key", "part"]
+    assert keys.join(found, "key", "left_anti").isEmpty()
+    assert found.count() < 1.1 * keys.count()
