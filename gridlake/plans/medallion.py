@@ -40,6 +40,22 @@ SILVER_PARTITION = {
     "grid_assets": None,
 }
 GOLD_PARTITION = {"gold_executive_kpis": "metric_date"}
+#: What each table of the layers holds; the text is stored with the table.
+FEED_NAMES = {
+    "meter_readings": "Meter readings", "outage_events": "Outage events",
+    "grid_assets": "Versions of the grid assets", "weather_hourly": "Hourly weather observations",
+}
+LAYER_TEXTS = {
+    "bronze": "{} as they landed, unparsed fields and source files included",
+    "silver": "{} that pass every quality rule, with derived columns",
+    "quarantine": "{} that break a quality rule, with the first rule broken",
+}
+GOLD_TEXTS = {
+    "gold_executive_kpis": "Daily scorecard of each service region: load, outages, cost and reliability",
+    "gold_feeder_risk": "Grid assets ranked by an explainable risk score, with the recommended action",
+    "gold_outage_root_cause": "Outages by day, region, cause and severity, with their impact",
+    "gold_load_weather": "Daily load of each service region beside its weather",
+}
 SEED_SOURCE = "seed"
 LANDING_SOURCE = "landing"
 
@@ -180,11 +196,13 @@ def _write_gold(spark: SparkSession, paths: RefreshRoot, silver: dict[str, DataF
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(paths.table(name))
-        write_comments(spark, paths.table(name), gold.GOLD_COMMENTS[name])
+        write_comments(spark, paths.table(name), {None: GOLD_TEXTS[name]} | gold.GOLD_COMMENTS[name])
+
 
+def write_comments(spark: SparkSession, table_path: str, comments: dict[str | None, str]) -> None:
+    """Store descriptions beside a table (``_comments``), readers skip the folder.
 
-def write_comments(spark: SparkSession, table_path: str, comments: dict[str, str]) -> None:
-    """Store column descriptions beside a table (``_comments``), readers skip the folder.
+    The key is a column's name, or None for the description of the table itself.
 
     Parquet keeps descriptions of data columns in its schema, but a partition column
     lives in folder names; the side table holds every column's description.
@@ -195,7 +213,7 @@ def write_comments(spark: SparkSession, table_path: str, comments: dict[str, str
     ).json(f"{table_path}/_comments")
 
 
-def read_comments(spark: SparkSession, table_path: str) -> dict[str, str]:
+def read_comments(spark: SparkSession, table_path: str) -> dict[str | None, str]:
     try:
         rows = spark.read.schema("column_name STRING, comment STRING").json(f"{table_path}/_comments").collect()
     except AnalysisException as error:
@@ -236,6 +254,23 @@ def check_gold_metadata(spark: SparkSession, paths: RefreshRoot) -> DataFrame:
     return report
 
 
+def describe_layers(spark: SparkSession, paths: RefreshRoot) -> None:
+    """Store the description of every bronze, silver and quarantine table with it."""
+    for layer, text in LAYER_TEXTS.items():
+        for feed, rows in FEED_NAMES.items():
+            write_comments(spark, paths.table(f"{layer}_{feed}"), {None: text.format(rows)})
+
+
+def table_descriptions(spark: SparkSession, paths: RefreshRoot) -> DataFrame:
+    """Every table of the layers with its stored description; fails if one has none."""
+    names = [f"{layer}_{feed}" for layer in LAYER_TEXTS for feed in FEED_NAMES] + GOLD_TABLES
+    rows = [(name, name.split("_")[0], read_comments(spark, paths.table(name)).get(None)) for name in names]
+    missing = [name for name, _, text in rows if not (text or "").strip()]
+    if missing:
+        raise RuntimeError(f"tables without a description: {', '.join(missing)}")
+    return spark.createDataFrame(rows, "table_name STRING, layer STRING, description STRING")
+
+
 def conservation_report(spark: SparkSession, paths: RefreshRoot) -> DataFrame:
     """Per feed: bronze rows against the rows written to silver and quarantine."""
     frames = []
@@ -262,6 +297,8 @@ def refresh_silver_gold(spark: SparkSession, paths: RefreshRoot, as_of=None) ->
     """Recompute silver and gold from all of bronze, then run both checks."""
     silver = _write_silver(spark, paths, as_of)
     _write_gold(spark, paths, silver, as_of)
+    describe_layers(spark, paths)
+    table_descriptions(spark, paths)
     check_gold_metadata(spark, paths)
     quality.assert_balanced(conservation_report(spark, paths))
 

@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 # Version of the layout of stored refreshes and model runs; a new layout starts new folders.
-STORE_LAYOUT = "2"
+STORE_LAYOUT = "3"
 
 
 def _layers(spark: SparkSession, root: str, as_of=None) -> GridLayers:
@@ -610,6 +610,13 @@ def gold_metadata_check(spark: SparkSession, root: str) -> DataFrame:
     return medallion.check_gold_metadata(spark, _refresh_folder(spark, root))
 
 
+def layer_table_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Every table of the current refresh with what it holds; fails when a description is missing."""
+    from gridlake.plans import medallion
+
+    return medallion.table_descriptions(spark, _refresh_folder(spark, root))
+
+
 def quarantine_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined rows per feed and first broken rule, largest first."""
     layers = _layers(spark, root)

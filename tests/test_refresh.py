@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridlake.feeds import FEEDS
@@ -63,3 +64,14 @@ def test_touched_days_refresh_equals_recompute(spark, small_dir, scratch):
         medallion.read_gold(spark, paths, "gold_executive_kpis"),
         gold.executive_kpis(old_r.unionByName(new_r), old_o.unionByName(new_o)),
     )
+
+
+def test_every_table_keeps_its_description(spark, scratch):
+    paths = medallion.RefreshRoot(f"{scratch}/described")
+    medallion.describe_layers(spark, paths)
+    for name, text in medallion.GOLD_TEXTS.items():
+        medallion.write_comments(spark, paths.table(name), {None: text} | gold.GOLD_COMMENTS[name])
+    assert medallion.table_descriptions(spark, paths).count() == 16
+    medallion.write_comments(spark, paths.silver("grid_assets"), {None: " "})
+    with pytest.raises(RuntimeError, match="silver_grid_assets"):
+        medallion.table_descriptions(spark, paths)
