@@ -5,12 +5,14 @@ words that their hash picks. A rolling hash over neighbouring lines has its loca
 at the same places of a passage wherever that stands, and these begin the chunks. So two
 copies of a passage share all chunks but those at its edges, even if it begins within a
 line. Chunks of several lines that occur more than once stay only where they occur first,
-by key and place; a copy is removed only after its bytes were compared.
+by key and place. Copies are told by a digest of their bytes, so one with other white space
+counts as a passage of its own and changes nothing for the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +25,18 @@ from gridlake.llm.frames import free_name, spread_join, written
 #: One word in so many ends a line.
 WORDS_A_LINE = 3
 LEAST_WORDS = 6
+#: The two halves of a chunk's digest.
+DIGEST = ["digest", "digest_end"]
 _FOLD = fold_table(bytes([*range(9, 14), 32]), lower=False)
 _LINE_END = 10
 
 
 def _chunks(piece: Piece, least_words: int) -> tuple[np.ndarray, ...]:
-    """Row, first byte in the row, size in bytes and hash of each chunk of two lines or more."""
+    """Row, first byte in the row, size in bytes and digest of each chunk of two lines or more."""
     found = words(piece, _FOLD)
     n = len(found.hash)
     if not n:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
+        return (np.empty(0, np.int64),) * 3 + (np.empty((0, 2), np.int64),)
     breaks = np.concatenate([[0], np.cumsum(piece.data == _LINE_END, dtype=np.int32)])
     begins = np.zeros(n, bool)
     begins[found.first[:-1][found.first[:-1] < n]] = True
@@ -50,25 +54,30 @@ def _chunks(piece: Piece, least_words: int) -> tuple[np.ndarray, ...]:
     least[:-1] &= rolling[:-1] <= rolling[1:]
     chunk = np.flatnonzero(least | new_row)
     count = np.diff(np.append(chunk, len(line)))
-    place = np.arange(len(line)) - np.repeat(chunk, count)
-    hashes = np.add.reduceat(mix(lines ^ place.astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)), chunk)
     first_word = line[chunk]
     last_word = np.append(first_word[1:], n) - 1
     keep = (count > 1) & (last_word - first_word + 1 >= least_words)
-    start, row = found.start[first_word], row[chunk]
-    return row[keep], (start - piece.bounds[row])[keep], (found.end[last_word] - start)[keep], hashes[keep]
+    start, end, row = found.start[first_word][keep], found.end[last_word][keep], row[chunk][keep]
+    return row, start - piece.bounds[row], end - start, _digests(piece.data, start, end)
+
+
+def _digests(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """128 bits for each range of bytes, as two numbers; unequal ranges don't share them."""
+    view = memoryview(np.ascontiguousarray(data))
+    found = b"".join([blake2b(view[a:b], digest_size=16).digest() for a, b in zip(start.tolist(), end.tolist(), strict=True)])
+    return np.frombuffer(found, np.int64).reshape(-1, 2)
 
 
 def chunks(docs: DataFrame, key: str, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The chunks of ``docs`` (key, text) that can repeat: key, at and size in bytes, hash."""
+    """The chunks of ``docs`` (key, text) that can repeat: key, at and size in bytes, digest."""
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            row, at, size, hashes = _chunks(piece, least_words)
-            arrays = [piece.rows.column(0).take(pa.array(row)), pa.array(at, pa.int32()), pa.array(size, pa.int32()), pa.array(hashes.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(arrays, [key, "at", "size", "hash"])
+            row, at, size, digests = _chunks(piece, least_words)
+            arrays = [piece.rows.column(0).take(pa.array(row)), pa.array(at, pa.int32()), pa.array(size, pa.int32()), *(pa.array(half) for half in digests.T)]
+            yield pa.RecordBatch.from_arrays(arrays, [key, "at", "size", *DIGEST])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, "text").mapInArrow(cut, f"`{key}` {kind}, at int, size int, hash long")
+    return docs.select(key, "text").mapInArrow(cut, f"`{key}` {kind}, at int, size int, {DIGEST[0]} long, {DIGEST[1]} long")
 
 
 def _cut(text: Column, spans: Column, use: Callable[[Column, Column], Column]) -> Column:
@@ -79,19 +88,11 @@ def _cut(text: Column, spans: Column, use: Callable[[Column, Column], Column]) -
 def repeated_spans(docs: DataFrame, key: str, least_words: int = LEAST_WORDS) -> DataFrame:
     """For each document with repeated chunks those to remove: key, spans (at, size in bytes)."""
     found = chunks(docs, key, least_words)
-    again = found.groupBy("hash").count().where("count > 1").select("hash")
-    copies = written(spread_join(found, again, ["hash"], F.col(key), parts=8), "repeated-chunks")
+    again = found.groupBy(*DIGEST).count().where("count > 1").select(*DIGEST)
+    copies = written(spread_join(found, again, DIGEST, F.col(key), parts=8), "repeated-chunks")
     place = F.struct(key, "at")
-    firsts = copies.groupBy("hash").agg(F.min(place).alias("first"))
-    spans = spread_join(copies, firsts, ["hash"], F.col(key), parts=8).select(key, "at", "size", "hash", (place == F.col("first")).alias("original"))
-    spans = written(spans.groupBy(key).agg(F.collect_list(F.struct("at", "size", "hash", "original")).alias("spans")), "repeated-spans")
-    texts = docs.where(F.col(key).isNotNull()).select(key, "text").join(spans, key)
-    chunk = lambda t, s: F.struct(s["hash"].alias("hash"), F.substr(t, s["at"] + 1, s["size"]).alias("chunk"))
-    texts = texts.select(F.explode(_cut(F.col("text"), F.col("spans"), chunk)).alias("c")).select("c.*")
-    # Equal hashes of unequal chunks: none of these is taken for a copy.
-    unlike = texts.groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b")).where("a != b").select("hash")
-    removed = spans.select(key, F.explode("spans").alias("s")).where("not s.original").select(key, "s.*")
-    removed = removed.join(unlike, "hash", "left_anti")
+    firsts = copies.groupBy(*DIGEST).agg(F.min(place).alias("first"))
+    removed = spread_join(copies, firsts, DIGEST, F.col(key), parts=8).where(place != F.col("first"))
     return removed.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("at", "size"))).alias("spans"))
 
 

@@ -82,6 +82,15 @@ def test_repeated_passages_stay_only_once(spark, odd):
     assert passages.without_repeats(odd).count() == odd.count()
 
 
+def test_a_copy_with_other_white_space_exempts_only_itself(spark):
+    passage = prose(22, 90)
+    spaced = passage.replace(" ", "  ")
+    texts = [f"{prose(130 + i, 40)} {spaced if i == 3 else passage} {prose(160 + i, 40)}" for i in range(6)]
+    found = {r.doc_id: r.removed for r in passages.without_repeats(documents(spark, texts), removed_bytes="removed").collect()}
+    first = min(found)
+    assert [i for i in sorted(found) if not found[i]] == [first, first + 3]
+
+
 def test_sampled_pieces_decode_to_the_text(odd):
     vocabulary = lattice.default_vocabulary()
     first = {r.doc_id: r for r in lattice.segmentation_report(odd, vocabulary).collect()}
