@@ -91,6 +91,16 @@ def test_a_copy_with_other_white_space_exempts_only_itself(spark):
     assert [i for i in sorted(found) if not found[i]] == [first, first + 3]
 
 
+def test_repeated_runs_go_as_a_whole(spark):
+    passage, copied = prose(23, 51), prose(24, 300)
+    texts = [copied, copied, *(f"{prose(230 + i, 40)} {passage} {prose(260 + i, 40)}" for i in range(20)), prose(25, 7), prose(25, 7), "a b c", "a b c"]
+    found = {r.doc_id: r.text for r in passages.without_repeats(documents(spark, texts)).collect()}
+    assert found[0] == copied and not found[1].strip() and found[2] == texts[2]
+    whole = [found[i].split() == f"{prose(228 + i, 40)} {prose(258 + i, 40)}".split() for i in range(3, 22)]
+    assert all(whole)
+    assert found[22] and not found[23].strip() and found[24] == found[25] == "a b c"
+
+
 def test_sampled_pieces_decode_to_the_text(odd):
     vocabulary = lattice.default_vocabulary()
     first = {r.doc_id: r for r in lattice.segmentation_report(odd, vocabulary).collect()}
