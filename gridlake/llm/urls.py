@@ -1,8 +1,9 @@
 """Filter URLs by host rules and by a tree of path templates learned from judged pages.
 
-Every host has a tree of path templates: segments that vary (numbers, long codes, or a
-position with many values) become wildcards, so that pages made by one program fall on
-one branch. Branches of several hosts that have the same template and similar shares of
+Every host has a tree of path templates: numbers and long codes become wildcards, and
+below each branch the segments with a small share of its pages are merged, so that pages
+made by one program fall on one branch. Only siblings with similar shares of blocked pages
+are merged, and those without judged pages only with each other. Branches of several hosts that have the same template and similar shares of
 blocked pages are merged, which lends evidence to hosts with few judged pages. A branch
 is rejected if its share of blocked pages, smoothed towards the share of its template,
 exceeds a limit.
@@ -17,11 +18,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.frames import spread_join
+from gridlake.llm.frames import spread_join, written
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+#: Path segments that grow the tree one by one; the rest of a longer path counts as one more.
+LEVELS = 8
+
+
 class Rule(NamedTuple):
     """Decides the pages of ``host`` and its subdomains whose path starts with ``path``."""
 
@@ -63,20 +68,35 @@ def _shape(segment: Column) -> Column:
     return F.when(segment.rlike("^[0-9a-fA-F-]{16,}$"), "*").otherwise(F.regexp_replace(segment, "[0-9]+", "*"))
 
 
-def with_templates(pages: DataFrame, most_values: int = 50) -> DataFrame:
-    """``pages`` (key, host, path, ...) with ``template``, the generalised path.
+def _grown(paths: DataFrame, level: int, least_share: float) -> DataFrame:
+    """``paths`` with ``branch`` led on by the segment at ``level``, or by what that is merged into."""
+    paths = paths.withColumn("segment", F.get("shape", F.lit(level)))
+    nodes = paths.where("segment is not null").groupBy("host", "branch", "segment")
+    nodes = nodes.agg(*[F.sum(c).alias(c) for c in ("pages", "judged", "blocked")])
+    parents = nodes.groupBy("host", "branch").agg(F.sum("pages").alias("all_pages"))
+    nodes = spread_join(nodes, parents, ["host", "branch"], F.col("segment"), parts=8)
+    share = F.try_divide("blocked", "judged")
+    alike = F.when(share.isNull(), "{other}").when(share > 0.75, "{blocked}").when(share < 0.25, "{allowed}").otherwise("{mixed}")
+    name = F.when(F.col("pages") >= F.col("all_pages") * least_share, F.col("segment")).otherwise(alike)
+    nodes = nodes.select("host", "branch", "segment", name.alias("name"))
+    found = spread_join(paths, nodes, ["host", "branch", "segment"], F.col("shape"), "left", parts=8)
+    return found.withColumn("branch", F.concat_ws("/", "branch", "name")).drop("segment", "name")
+
+
+def with_templates(pages: DataFrame, least_share: float = 0.02) -> DataFrame:
+    """``pages`` (key, host, path, verdict, ...) with ``template``, the branch of the host's tree.
 
-    A position below a host that has more than ``most_values`` different segments after
-    numbers are generalised becomes a wildcard there.
+    A segment with ``least_share`` of the pages below its parent branch has a branch of its
+    own. The others are merged by their judged pages into ``{blocked}``, ``{allowed}`` and
+    ``{mixed}``, or into ``{other}`` if they have none.
     """
-    shaped = pages.withColumn("shape", F.transform(F.split("path", "/"), _shape))
-    places = shaped.select("host", F.posexplode("shape").alias("place", "segment"))
-    varied = places.groupBy("host", "place").agg(F.approx_count_distinct("segment").alias("n")).where(F.col("n") > most_values)
-    varied = varied.groupBy("host").agg(F.collect_set("place").alias("varied"))
-    found = spread_join(shaped, varied, ["host"], F.col("key"), "left")
-    general = F.transform("shape", lambda s, i: F.when(F.array_contains("varied", i), "*").otherwise(s))
-    template = F.when(F.col("varied").isNull(), F.col("shape")).otherwise(general)
-    return found.withColumn("template", F.array_join(template, "/")).drop("shape", "varied")
+    shaped = pages.withColumn("shape", F.transform(F.split("path", "/", LEVELS + 2), _shape))
+    paths = shaped.groupBy("host", "shape").agg(F.count("*").alias("pages"), F.count("verdict").alias("judged"), F.count_if(F.col("verdict") == "block").alias("blocked"))
+    paths = written(paths.withColumn("branch", F.get("shape", F.lit(0))), "paths")
+    for level in range(1, paths.agg(F.max(F.size("shape"))).first()[0] or 0):
+        paths = written(_grown(paths, level, least_share), "path-branches")
+    templates = paths.select("host", "shape", F.col("branch").alias("template"))
+    return spread_join(shaped, templates, ["host", "shape"], F.col("key"), parts=8).drop("shape")
 
 
 def branch_verdicts(judged: DataFrame, weight: float = 5.0, most_blocked: float = 0.5, like: float = 2.0) -> DataFrame:

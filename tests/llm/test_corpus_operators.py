@@ -173,6 +173,22 @@ def test_longest_url_rule_decides(spark):
     assert found[99].host == "" and found[99].rule is None
 
 
+@pytest.mark.parametrize("sections", [30, 60, 400])
+def test_blocked_sections_do_not_spoil_their_siblings(spark, sections):
+    names = ["about", *("s" + "".join(chr(97 + int(d)) for d in str(i)) for i in range(sections))]
+    paths = [f"a.net/{s}/{i}" for s in ("es", "fr") for i in range(3)] + [f"a.net/{s}/1" for s in names] + [f"b.com/{i}" for i in range(20)]
+    found = urls.judged_urls(spark.createDataFrame([(i, f"http://{p}") for i, p in enumerate(paths)], "page_id long, url string")).collect()
+    assert len(found) == len(paths)
+    assert {r.path for r in found if r.verdict == "block"} == {f"/{s}/{i}" for s in ("es", "fr") for i in range(3)}
+
+
+def test_long_paths_keep_their_branches(spark):
+    deep = "http://a.org" + "/x" * 300
+    pages = spark.createDataFrame([(0, deep), (1, deep + "/1"), (2, deep + "/2")], "page_id long, url string")
+    found = {r.page_id: r.template for r in urls.judged_urls(pages).collect()}
+    assert found == {0: "/x" * 300, 1: "/x" * 300 + "/*", 2: "/x" * 300 + "/*"}
+
+
 def test_fingerprints_follow_edits(spark, odd):
     rows = {r.doc_id: r for r in order_minhash.edit_report(odd).collect()}
     texts = {r.doc_id: r.text or "" for r in odd.collect()}
