@@ -119,18 +119,24 @@ def edit_report(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     The edited copy has the last third of the characters replaced by as many from the
     beginning of the next document by falling key (after the last comes the first); a
-    single document follows itself. Null texts are empty.
+    single document follows itself. Documents with a null key have no place in that order,
+    so each of them follows itself too. Null texts are empty.
     """
     docs = docs.select(key, F.coalesce("text", F.lit("")).alias("text"))
+    alone = docs.where(F.col(key).isNull()).withColumns({"slots": fingerprint(F.col("text")), "next": F.col("text")})
+    docs = docs.where(F.col(key).isNotNull())
     heads = _heads(docs, key).withColumn("head_slots", fingerprint(F.col("head")))
     docs = docs.withColumns({"slots": fingerprint(F.col("text")), "group": F.floor(F.col(key) / KEYS_TOGETHER)})
     # Neighbouring keys meet in windows of bounded size; the heads lead from group to group.
     falling = Window.partitionBy("group").orderBy(F.col(key).desc())
     docs = docs.withColumns({"next": F.lead("text").over(falling), "next_slots": F.lead("slots").over(falling)})
     docs = docs.join(heads, "group").withColumns({
-        "n_chars": F.length("text").cast("long"), "next_slots": F.when(F.col("next").isNull(), F.col("head_slots")).otherwise(F.col("next_slots")),
+        "next_slots": F.when(F.col("next").isNull(), F.col("head_slots")).otherwise(F.col("next_slots")),
         "next": F.coalesce("next", "head"),
     })
+    columns = [key, "text", "slots", "next", "next_slots"]
+    docs = docs.select(*columns).unionByName(alone.withColumn("next_slots", F.col("slots")).select(*columns))
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     third = F.floor(F.col("n_chars") / 3).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), F.col("n_chars").cast("int") - third), F.substr("next", F.lit(1), third))
     docs = docs.withColumn("edited", edited).withColumn("edited_slots", fingerprint(F.col("edited")))

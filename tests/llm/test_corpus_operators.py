@@ -199,6 +199,15 @@ def test_fingerprints_follow_edits(spark, odd):
     assert rows[6].fingerprint == rows[7].fingerprint and rows[7].near_next == 1 and rows[9].near_next > 0.8 > 0.1 > rows[8].near_next
 
 
+def test_documents_without_a_key_follow_themselves(spark):
+    texts = [(None, prose(41, 60)), (None, prose(42, 60)), (None, None), (1, prose(43, 60)), (5000, prose(44, 60))]
+    found = order_minhash.edit_report(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    edited = lambda text, following: hashlib.sha256((text[:len(text) - len(text) // 3] + following[:len(text) // 3]).encode()).hexdigest()
+    expected = [edited(t or "", t or "") for i, t in texts if i is None] + [edited(texts[3][1], texts[4][1]), edited(texts[4][1], texts[3][1])]
+    assert sorted(r.edited_sha256 for r in found) == sorted(expected)
+    assert all(r.near_next == 1 for r in found if r.doc_id is None)
+
+
 def test_empty_tables_give_empty_results(spark):
     none, tests = documents(spark, []), spark.createDataFrame([], "item_id long, text string")
     assert contamination.contamination_report(none, tests).count() == 0
