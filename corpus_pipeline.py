@@ -38,7 +38,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the least doc_id."""
+    """One document of each group of near duplicates, that with the least doc_id; rows with equal doc_id and text count once."""
+    docs = docs.dropDuplicates(["doc_id", "text"])
     found = near_duplicates.near_duplicates(docs, shingle=SHINGLE_WORDS, percent=LEAST_PERCENT)
     return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 

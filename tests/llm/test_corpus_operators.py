@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from gridlake.llm import chat, contamination, language, lattice, near_duplicates, order_minhash, passages, tokens, urls, warc
 from gridlake.llm.frames import likely_rows
 
@@ -221,6 +222,12 @@ def test_empty_tables_give_empty_results(spark):
     assert warc.archive_round_trip(pages).count() == 0 and urls.judged_urls(pages).count() == 0
 
 
+def test_rows_loaded_twice_stay_once(spark):
+    docs = documents(spark, [prose(51, 80), prose(52, 80), "a"])
+    found = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.union(docs), "")
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2]
+
+
 def test_likely_rows_keep_all_rows_of_the_keys(spark):
     rows = spark.range(20000).withColumnRenamed("id", "key").selectExpr("key", "key as part")
     keys = spark.range(0, 20000, 7).withColumnRenamed("id", "key")
