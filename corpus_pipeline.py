@@ -17,6 +17,8 @@ from gridlake.sources.tables import read_table
 
 #: A longer text of which a smaller share of n-grams belongs to any learned language is rejected.
 LEAST_SCORE, SCORED_CHARS = 0.2, 40
+#: The same for shorter texts, whose few n-grams tell less.
+LEAST_SHORT_SCORE = 0.05
 SHINGLE_WORDS, LEAST_PERCENT = 5, 80
 
 
@@ -24,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """Documents in one of the corpus languages; those without letters or in no such language go."""
     found, score = free_name(docs, "found"), free_name(docs, "score")
     scored = language.with_language(docs, language.fit(docs), found, score)
-    known = (F.col(score) >= LEAST_SCORE) | (F.length("text") < SCORED_CHARS)
+    known = F.col(score) >= F.when(F.length("text") < SCORED_CHARS, LEAST_SHORT_SCORE).otherwise(LEAST_SCORE)
     return scored.where((F.col(found) != language.UNKNOWN) & known).select(*docs.columns)
 
 

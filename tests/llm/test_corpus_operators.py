@@ -222,6 +222,16 @@ def test_empty_tables_give_empty_results(spark):
     assert warc.archive_round_trip(pages).count() == 0 and urls.judged_urls(pages).count() == 0
 
 
+def test_short_texts_in_no_learned_language_go(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    short = docs.where("length(text) > 200 and lang is not null").limit(20).selectExpr("-1 - doc_id as doc_id", "substr(text, 1, 35) as text")
+    rows = short.union(spark.createDataFrame([(-10**9, "καλημέρα κόσμε")], "doc_id long, text string")).collect()
+    more = spark.createDataFrame([(r.doc_id, r.text) for r in rows], "doc_id long, text string")
+    found = corpus_pipeline.keep_known_languages(spark, docs.unionByName(more, allowMissingColumns=True), "")
+    kept = {r.doc_id for r in found.where("doc_id < 0").collect()}
+    assert -10**9 not in kept and len(kept) >= 18
+
+
 def test_rows_loaded_twice_stay_once(spark):
     docs = documents(spark, [prose(51, 80), prose(52, 80), "a"])
     found = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.union(docs), "")
