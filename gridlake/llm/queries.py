@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import contamination, language, lattice, near_duplicates, order_minhash, passages, tokens, urls, warc
+from gridlake.llm import centroids, contamination, language, lattice, near_duplicates, order_minhash, passages, tokens, urls, warc, whitening
 from gridlake.sources.tables import read_table
 
 
@@ -62,3 +62,15 @@ def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether the URL of every page lets it into the corpus, by rule or by learned path template."""
     return urls.judged_urls(read_table(spark, root, "pages"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, with a digest of the cluster's centroid."""
+    found = centroids.clusters(read_table(spark, root, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the eight principal components of all, scaled to variance 1."""
+    return whitening.whitened(read_table(spark, root, "embeddings"))
