@@ -8,12 +8,15 @@ only a single text longer than the bound makes a larger piece.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 2 << 20
+#: Sums modulo a power of two tell all shorter words apart well; patterns in longer ones can defeat them.
+LONG_WORD = 256
 
 # An odd factor of the polynomial hash; 3 modulo 4, so swapped letters change high bits.
 _BASE = 0x9E3779B97F4A7C17
@@ -102,4 +105,11 @@ def words(piece: Piece, fold: np.ndarray) -> Words:
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[folded] * up[:n], out=sums[1:])
     hashes = mix((sums[end] - sums[start]) * down[start])
+    distinguish_long_words(hashes, folded, start, end)
     return Words(start, end, hashes, np.searchsorted(start, piece.bounds))
+
+
+def distinguish_long_words(hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+    """Replace the hashes of long words by digests of their bytes."""
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        hashes[i] = int.from_bytes(blake2b(data[start[i]:end[i]].tobytes(), digest_size=8).digest(), "little")

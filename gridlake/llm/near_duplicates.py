@@ -37,7 +37,7 @@ _FOLD = fold_table(bytes([*range(9, 14), 32]))
 _FACTORS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def _sets(piece: Piece, size: int) -> list[np.ndarray]:
+def shingle_sets(piece: Piece, size: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each row's shingles of ``size`` words."""
     found = words(piece, _FOLD)
     shingles = found.hash.copy()
@@ -70,7 +70,7 @@ def sketches(docs: DataFrame, key: str = "doc_id", shingle: int = 2) -> DataFram
     """
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
-            sets = _sets(piece, shingle)
+            sets = shingle_sets(piece, shingle)
             full = [s for s in sets if len(s)]
             found = iter(_registers(full) if full else [])
             yield pa.RecordBatch.from_arrays([
@@ -83,7 +83,7 @@ def sketches(docs: DataFrame, key: str = "doc_id", shingle: int = 2) -> DataFram
     return docs.select(key, "text").mapInArrow(sketch, f"`{key}` {kind}, n_shingles long, same binary, registers binary")
 
 
-def _packed_texts(docs: DataFrame) -> DataFrame:
+def packed_texts(docs: DataFrame) -> DataFrame:
     """``docs`` (id, text) with compressed texts. Shuffles move about half of what plain texts take."""
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor()
@@ -94,7 +94,7 @@ def _packed_texts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(pack, f"id {docs.schema['id'].dataType.simpleString()}, text binary")
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[Piece]:
+def unpacked(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[Piece]:
     """Pieces of bounded size of batches whose ``column`` holds compressed texts."""
     unpacker = zstandard.ZstdDecompressor()
     for batch in batches:
@@ -135,10 +135,10 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle: int,
                 yield batch.select(["a", "b"]).filter(pa.array(found >= percent / 100 - MARGIN))
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _unpacked(batches, "ta"):
-            others = (s for other in _unpacked([piece.rows], "tb") for s in _sets(other, shingle))
+        for piece in unpacked(batches, "ta"):
+            others = (s for other in unpacked([piece.rows], "tb") for s in shingle_sets(other, shingle))
             keep = []
-            for a, b in zip(_sets(piece, shingle), others):
+            for a, b in zip(shingle_sets(piece, shingle), others):
                 at = np.searchsorted(a, b)
                 both = int(np.count_nonzero(a[np.minimum(at, len(a) - 1)] == b))
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle: int = 2, perc
     open_rows = written(shared.join(central, "id").select("band", "id", F.col("id").alias("component"), "met"), "buckets")
     met = written(open_rows.select("id").distinct(), "met")
     texts = likely_rows(docs.select(F.col(key).alias("id"), "text"), met, "id")
-    texts = written(_packed_texts(texts).join(met, "id"), "texts")
+    texts = written(packed_texts(texts).join(met, "id"), "texts")
     pivots = open_rows.groupBy("band").agg(F.min(F.struct((-F.col("met")).alias("order"), F.col("id").alias("a"))).alias("pivot"))
     pairs = spread_join(open_rows, pivots.select("band", "pivot.a"), ["band"], F.col("id"), parts=8).where("id != a").select("a", F.col("id").alias("b"))
     merged = [components(_links(_ordered(pairs), classes, texts, shingle, percent))]
@@ -223,8 +223,8 @@ def _sharing_rare_shingles(rows: DataFrame, shingle: int, percent: int) -> DataF
     enough shingles from there on to reach the similarity.
     """
     def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _unpacked(batches, "text"):
-            sets = _sets(piece, shingle)
+        for piece in unpacked(batches, "text"):
+            sets = shingle_sets(piece, shingle)
             at = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
             yield pa.RecordBatch.from_arrays([piece.rows.column(0).take(at), pa.array(np.concatenate(sets).view(np.int64))], ["id", "shingle"])
 

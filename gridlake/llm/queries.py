@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import centroids, contamination, language, lattice, near_duplicates, order_minhash, passages, tokens, urls, warc, whitening
+from gridlake.llm import centroids, contamination, language, lattice, near_duplicates, order_minhash, overlap_join, passages, tokens, urls, warc, whitening
 from gridlake.sources.tables import read_table
 
 
@@ -74,3 +74,8 @@ def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding on the eight principal components of all, scaled to variance 1."""
     return whitening.whitened(read_table(spark, root, "embeddings"))
+
+
+def overlapping_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of documents with overlapping word n-grams that each document belongs to."""
+    return overlap_join.overlap_groups(read_table(spark, root, "documents"))
