@@ -186,19 +186,21 @@ def _links_between(rows: DataFrame, texts: DataFrame, shingle: int, percent: int
     common = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     core = spread_join(grams, common, ["gram"], F.col("id"), parts=8).groupBy("id").agg(
         F.count("*").alias("core_size"), F.bit_xor(F.xxhash64("gram")).alias("core"), F.bit_xor(F.xxhash64("gram", F.lit(1))).alias("core_too"))
-    core = written(apart.join(core, "id"), "cores")
+    # What a document shares with others is part of its core.
+    core = written(apart.join(core, "id").where(100 * F.col("core_size") >= percent * F.col("size")), "cores")
     alike = ["core", "core_too", "core_size"]
     smallest = core.groupBy(*alike).agg(
         F.min(F.struct("size", "id", "component")).alias("s"), F.min("component").alias("low"), F.max("component").alias("high"))
     smallest = written(smallest.select(*alike, "s.*", "low", "high"), "smallest")
 
     # Rows of the component that most rows of a block belong to need no product with each other.
-    stands = rows.select("block", "id").join(smallest.select("id", "size", "low", "high"), "id")
+    stands = rows.select("block", "id").join(smallest.select("id", "size", "core_size", "low", "high"), "id")
     usual = stands.where("low = high").groupBy("block", "low").count().groupBy("block").agg(F.max(F.struct("count", "low")).alias("usual"))
     odd = spread_join(stands, usual.select("block", F.col("usual.low").alias("usual")), ["block"], F.col("id"), "left", parts=8)
-    odd = odd.where("usual is null or low != usual or high != usual").select("block", *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "low", "high")])
+    odd = odd.where("usual is null or low != usual or high != usual").select("block", *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "core_size", "low", "high")])
     apart_too = (F.least("low", "low_b") != F.greatest("high", "high_b")) & (F.col("id") != F.col("id_b"))
-    pairs = spread_join(stands, odd, ["block"], F.col("id"), parts=8).where(apart_too)
+    possible = (100 + percent) * F.least("core_size", "core_size_b") >= percent * (F.col("size") + F.col("size_b"))
+    pairs = spread_join(stands, odd, ["block"], F.col("id"), parts=8).where(apart_too & possible)
     swap = F.col("id") > F.col("id_b")
     pick = lambda one, other, name: F.when(swap, F.col(one)).otherwise(F.col(other)).alias(name)
     pairs = pairs.select(pick("id_b", "id", "a"), pick("size_b", "size", "size_a"), pick("id", "id_b", "b"), pick("size", "size_b", "size_b"))
