@@ -54,6 +54,9 @@ def likely_rows(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
     part, bits, at = free_name(rows, "part"), free_name(rows, "bits"), F.bitmap_bit_position(place)
     marks = keys.groupBy(F.bitmap_bucket_number(place).alias(part)).agg(F.bitmap_construct_agg(at).alias(bits))
-    byte = F.conv(F.hex(F.substr(bits, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    # As an array of longs, each of 8 bytes, the first one highest, a bit is found without decoding text.
+    as_long = lambda k: F.conv(F.hex(F.substr(bits, k * 8 + 1, F.lit(8))), 16, -10).cast("long")
+    marks = marks.withColumn(bits, F.transform(F.sequence(F.lit(0), F.floor((F.octet_length(bits) - 1) / 8).cast("int")), as_long))
     found = rows.withColumn(part, F.bitmap_bucket_number(place)).join(F.broadcast(marks), part)
-    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+    word = F.element_at(bits, F.shiftright(at, 6).cast("int") + 1)
+    return found.where(F.getbit(word, (56 - F.shiftright(at, 3) % 8 * 8 + at % 8).cast("int")) == 1).select(*rows.columns)

@@ -60,7 +60,7 @@ def row_blocks(row: np.ndarray, bands: SizeBands) -> np.ndarray:
     Two rows that are similar enough, but not equal, have one hash in common at least.
     """
     out, mixed = [], mix(row ^ np.uint64(0x632BE59BD9B4E019))
-    for band in bands.of(len(row)):
+    for band in bands.of(len(row)) if len(row) else ():
         count = bands.blocks[band]
         if count:
             block = ((row >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
@@ -125,26 +125,22 @@ def overlap_groups(docs: DataFrame, key: str = "doc_id", shingle: int = 4, perce
     kind, bands = docs.schema[key].dataType.simpleString(), SizeBands(percent)
     docs = docs.select(F.col(key).alias("id"), "text")
 
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def matrix_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             rows = shingle_sets(piece, shingle)
             same = [blake2b(r.tobytes(), digest_size=16).digest() if len(r) else None for r in rows]
-            yield pa.RecordBatch.from_arrays([piece.rows.column(0), pa.array([len(r) for r in rows], pa.int64()), pa.array(same, pa.binary())], ["id", "size", "same"])
+            blocks = [row_blocks(r, bands).view(np.int64) for r in rows]
+            yield pa.RecordBatch.from_arrays([
+                piece.rows.column(0), pa.array([len(r) for r in rows], pa.int64()), pa.array(same, pa.binary()), pa.array(blocks, pa.list_(pa.int64()))],
+                ["id", "size", "same", "blocks"])
 
-    def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
-            rows = shingle_sets(piece, shingle)
-            found = [row_blocks(r, bands).view(np.int64) for r in rows]
-            yield pa.RecordBatch.from_arrays([piece.rows.column(0), pa.array([len(r) for r in rows], pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["id", "size", "blocks"])
-
-    found = written(docs.mapInArrow(sets, f"id {kind}, size long, same binary"), "sets")
+    found = written(docs.mapInArrow(matrix_rows, f"id {kind}, size long, same binary, blocks array<long>"), "matrix-rows")
     copies = found.where("same is not null").groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    member = spread_join(found, copies, ["same"], F.col("id"), "left").select("id", "size", F.coalesce("first", "id").alias("class"))
+    member = spread_join(found.drop("blocks"), copies, ["same"], F.col("id"), "left").select("id", "size", F.coalesce("first", "id").alias("class"))
     member = written(member, "classes")
     distinct = member.where("class = id and size > 0").select("id")
 
-    cut = written(likely_rows(docs, distinct, "id").mapInArrow(blocks, f"id {kind}, size long, blocks array<long>"), "blocks")
-    cut = cut.select("id", "size", F.explode("blocks").alias("block"))
+    cut = likely_rows(found, distinct, "id").select("id", "size", F.explode("blocks").alias("block"))
     shared = written(cut.groupBy("block").agg(F.count("*").alias("n")).where("n > 1"), "shared-blocks")
     rows = likely_rows(cut, shared, "block").join(distinct, "id", "left_semi")
     rows = written(spread_join(rows, shared, ["block"], F.col("id"), parts=8).select("block", "id", "size", "n"), "rows")
@@ -170,7 +166,7 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _links_between(rows: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of components that similar documents of ``rows`` (block, id, size, component) connect."""
+    """Pairs (a, b) of components that similar documents of ``rows`` (block, id, size, n, component) connect."""
     kind = rows.schema["id"].dataType.simpleString()
     several = rows.groupBy("block").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     apart = spread_join(rows, several.select("block"), ["block"], F.col("id"), parts=8).select("id", "size", "component").distinct()
@@ -193,18 +189,7 @@ def _links_between(rows: DataFrame, texts: DataFrame, shingle: int, percent: int
         F.min(F.struct("size", "id", "component")).alias("s"), F.min("component").alias("low"), F.max("component").alias("high"))
     smallest = written(smallest.select(*alike, "s.*", "low", "high"), "smallest")
 
-    # Rows of the component that most rows of a block belong to need no product with each other.
-    stands = rows.select("block", "id").join(smallest.select("id", "size", "core_size", "low", "high"), "id")
-    usual = stands.where("low = high").groupBy("block", "low").count().groupBy("block").agg(F.max(F.struct("count", "low")).alias("usual"))
-    odd = spread_join(stands, usual.select("block", F.col("usual.low").alias("usual")), ["block"], F.col("id"), "left", parts=8)
-    odd = odd.where("usual is null or low != usual or high != usual").select("block", *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "core_size", "low", "high")])
-    apart_too = (F.least("low", "low_b") != F.greatest("high", "high_b")) & (F.col("id") != F.col("id_b"))
-    possible = (100 + percent) * F.least("core_size", "core_size_b") >= percent * (F.col("size") + F.col("size_b"))
-    pairs = spread_join(stands, odd, ["block"], F.col("id"), parts=8).where(apart_too & possible)
-    swap = F.col("id") > F.col("id_b")
-    pick = lambda one, other, name: F.when(swap, F.col(one)).otherwise(F.col(other)).alias(name)
-    pairs = pairs.select(pick("id_b", "id", "a"), pick("size_b", "size", "size_a"), pick("id", "id_b", "b"), pick("size", "size_b", "size_b"))
-    links = written(_products(pairs, texts, shingle, percent), "links")
+    links = written(_products(_candidates(rows, smallest, texts, shingle, percent), texts, shingle, percent), "links")
 
     # A document is similar to the smallest one of a core exactly if it isn't larger than this allows.
     allowed = lambda both, size: (100 + percent) * F.col(both) - percent * F.col(size)
@@ -215,3 +200,57 @@ def _links_between(rows: DataFrame, texts: DataFrame, shingle: int, percent: int
     of = smallest.select("id", "component")
     across = links.join(of.toDF("a", "ca"), "a").join(of.toDF("b", "cb"), "b").select(F.col("ca").alias("a"), F.col("cb").alias("b"))
     return near.union(across).where("a != b").distinct()
+
+
+def _candidates(rows: DataFrame, stands: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs (a, size_a, b, size_b) of ``stands`` with a common block that may be similar, though their components differ.
+
+    Each row is compared with one row of its block, the pivot, without the n-grams that only the
+    pivot has. Of two similar rows, both are similar to what is left of the pivot, or they
+    differ from it in a common n-gram: both have it and the pivot doesn't, or the other way
+    round. Edits of a text rarely agree, so few rows share such a difference.
+    """
+    kind = stands.schema["id"].dataType.simpleString()
+    met = rows.select("block", "id", "n").join(stands.select("id"), "id")
+    met = met.join(met.groupBy("id").agg(F.sum("n").alias("met")), "id")
+    pivot = F.min(F.struct((-F.col("met")).alias("order"), F.col("id").alias("pivot"))).alias("p")
+    views = spread_join(met, met.groupBy("block").agg(pivot).select("block", "p.pivot"), ["block"], F.col("id"), parts=8)
+    views = written(views.where("id != pivot").select("pivot", "id").distinct(), "views")
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in unpacked(batches, "text"):
+            others = (s for other in unpacked([piece.rows], "text_p") for s in shingle_sets(other, shingle))
+            more, less = [], []
+            for row, other in zip(shingle_sets(piece, shingle), others):
+                more.append(np.setdiff1d(row, other, assume_unique=True).view(np.int64))
+                less.append(np.setdiff1d(other, row, assume_unique=True).view(np.int64))
+            yield pa.RecordBatch.from_arrays([*piece.rows.select(["pivot", "id"]).columns, *(pa.array(x, pa.list_(pa.int64())) for x in (more, less))], ["pivot", "id", "more", "less"])
+
+    full = views.join(texts, "id").join(texts.toDF("pivot", "text_p"), "pivot").select("pivot", "id", "text", "text_p")
+    views = written(full.mapInArrow(compare, f"pivot {kind}, id {kind}, more array<long>, less array<long>"), "differences")
+    sides = F.explode(F.array(F.struct(F.lit(True).alias("has"), F.col("more").alias("grams")), F.struct(F.lit(False).alias("has"), F.col("less").alias("grams")))).alias("side")
+    differences = views.select("pivot", "id", sides).select("pivot", "id", "side.has", F.explode("side.grams").alias("gram"))
+    seen = views.groupBy("pivot").agg(F.count("*").alias("views"))
+    counts = differences.groupBy("pivot", "has", "gram").agg(F.count("*").alias("n")).where("n > 1 or not has").join(seen, "pivot")
+    counts = written(counts, "counted-differences")
+    own = counts.where("not has and n = views").groupBy("pivot").agg(F.count("*").alias("own"))
+    shared = counts.where("n > 1 and (has or n < views)").select("pivot", "has", "gram")
+
+    about = stands.select("id", "size", "core_size", "low", "high")
+    both = F.col("size") - F.size("more")
+    similar = (100 + percent) * both >= percent * (F.col("size") + both + F.size("less") - F.coalesce("own", F.lit(0)))
+    close = views.join(own, "pivot", "left").join(about, "id").where(similar).select("pivot", F.lit(None).cast("boolean").alias("has"), F.lit(0).cast("long").alias("gram"), "id")
+    pivots = views.select("pivot", F.lit(None).cast("boolean").alias("has"), F.lit(0).cast("long").alias("gram"), F.col("pivot").alias("id")).distinct()
+    keyed = spread_join(differences, shared, ["pivot", "has", "gram"], F.col("id"), parts=8).select("pivot", "has", "gram", "id").union(close).union(pivots)
+    keyed = written(keyed.select(F.xxhash64("pivot", "has", "gram").alias("key"), "id").join(about, "id"), "keyed")
+
+    # Rows of the component that most rows with a key belong to needn't be compared with each other.
+    usual = keyed.where("low = high").groupBy("key", "low").count().groupBy("key").agg(F.max(F.struct("count", "low")).alias("usual"))
+    odd = spread_join(keyed, usual.select("key", F.col("usual.low").alias("usual")), ["key"], F.col("id"), "left", parts=8)
+    odd = odd.where("usual is null or low != usual or high != usual").select("key", *[F.col(c).alias(f"{c}_b") for c in about.columns])
+    apart = (F.least("low", "low_b") != F.greatest("high", "high_b")) & (F.col("id") != F.col("id_b"))
+    possible = (100 + percent) * F.least("core_size", "core_size_b") >= percent * (F.col("size") + F.col("size_b"))
+    pairs = spread_join(keyed, odd, ["key"], F.col("id"), parts=8).where(apart & possible)
+    swap = F.col("id") > F.col("id_b")
+    pick = lambda one, other, name: F.when(swap, F.col(one)).otherwise(F.col(other)).alias(name)
+    return pairs.select(pick("id_b", "id", "a"), pick("size_b", "size", "size_a"), pick("id", "id_b", "b"), pick("size", "size_b", "size_b"))
