@@ -40,7 +40,7 @@ class _Powers:
     @classmethod
     def of(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) <= n:
-            size = max(n + 1, PIECE_BYTES + 1)
+            size = max(n + (n >> 3), 1 << 16) + 1
             for name, factor in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
                 steps = np.full(size, factor, np.uint64)
                 steps[0] = 1

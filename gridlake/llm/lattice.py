@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlake.llm.buffers import _BYTE_VALUES, Piece, _Powers, mix, pieces
+from gridlake.llm.buffers import _BYTE_VALUES, Piece, _Powers, distinguish_long_words, mix, pieces
 from gridlake.llm.frames import free_name
 
 MODEL = "piece_bpe_32k.model"
 #: Log weight of a byte piece: below any path through other pieces of a word.
 BYTE_WEIGHT = -30.0
+#: Bytes of text encoded at once: a lattice takes hundreds of times their memory.
+ENCODED_BYTES = 256 << 10
 _SPACE, _LINE_END = 32, 10
 
 
@@ -166,7 +168,9 @@ def _sampled(piece: Piece, keys: np.ndarray, vocabulary: Vocabulary) -> tuple[np
     up, down = _Powers.of(n)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:n], out=sums[1:])
-    _, example, word = np.unique(mix((sums[start + size] - sums[start]) * down[start]), return_index=True, return_inverse=True)
+    hashes = mix((sums[start + size] - sums[start]) * down[start])
+    distinguish_long_words(hashes, data, start, start + size)
+    _, example, word = np.unique(hashes, return_index=True, return_inverse=True)
     lattice = _Lattice(data, sums, start[example], size[example], vocabulary)
     row = np.searchsorted(piece.bounds, start, "right") - 1
     # Places count from the beginning of the row's text.
@@ -185,41 +189,56 @@ def _sampled(piece: Piece, keys: np.ndarray, vocabulary: Vocabulary) -> tuple[np
     return out[filled], np.searchsorted(filled, piece.bounds)
 
 
+def _spelled(numbers: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that pieces spell, and where those of each piece begin (and the last ends)."""
+    offsets = vocabulary.offsets
+    size = offsets[numbers + 1] - offsets[numbers]
+    stop = np.concatenate([[0], np.cumsum(size)])
+    return vocabulary.data[np.arange(stop[-1]) - np.repeat(stop[:-1] - offsets[numbers], size)], stop
+
+
+def _salted(docs: DataFrame, key: str, seed: int) -> DataFrame:
+    """``docs`` with a last column of random bits that depend on the key and the seed alone."""
+    return docs.withColumn(free_name(docs, "salt"), F.xxhash64(F.lit(seed), F.col(key).cast("string")))
+
+
+def _encoded(batches: Iterable[pa.RecordBatch], text: str, vocabulary: Vocabulary) -> Iterator[tuple[Piece, np.ndarray, np.ndarray, pa.ListArray]]:
+    """For rows with a salt: the piece of the batch, all sampled pieces, where each row's begin, and the rows' lists."""
+    for piece in pieces(batches, text, limit=ENCODED_BYTES):
+        salt = piece.rows.column(piece.rows.num_columns - 1).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        numbers, first = _sampled(piece, salt, vocabulary)
+        null = piece.rows.column(piece.rows.schema.get_field_index(text)).is_null()
+        yield piece, numbers, first, pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(numbers), mask=null)
+
+
 def with_pieces(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", column: str = "pieces", text: str = "text", seed: int = 0) -> DataFrame:
     """``docs`` with the numbers of the pieces of a sampled segmentation of each text.
 
     Null texts have null pieces, empty ones none. Rows with the same key and text have the same
-    segmentation; another ``seed`` gives other samples.
+    segmentation; another ``seed`` gives other samples. A ``column`` of that name is replaced.
     """
+    docs = docs.drop(column)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    salt = free_name(docs, "salt")
     shape = T.StructType([*docs.schema, T.StructField(column, T.ArrayType(T.IntegerType()))])
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, text, limit=1 << 20):  # a lattice takes many times the text's memory
-            keys = piece.rows.column(piece.rows.num_columns - 1).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            numbers, first = _sampled(piece, keys, shared.value)
-            null = piece.rows.column(piece.rows.schema.get_field_index(text)).is_null()
-            lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(numbers), mask=null)
+        for piece, _, _, lists in _encoded(batches, text, shared.value):
             yield pa.RecordBatch.from_arrays([*piece.rows.columns[:-1], lists], shape.names)
 
-    return docs.withColumn(salt, F.xxhash64(F.lit(seed), F.col(key).cast("string"))).mapInArrow(sample, shape)
+    return _salted(docs, key, seed).mapInArrow(sample, shape)
 
 
 def with_decoded(rows: DataFrame, vocabulary: Vocabulary, pieces_column: str = "pieces", column: str = "decoded") -> DataFrame:
-    """``rows`` with the text that their pieces spell; null pieces spell null."""
+    """``rows`` with the text that their pieces spell; null pieces spell null. A ``column`` of that name is replaced."""
+    rows = rows.drop(column)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     shape = T.StructType([*rows.schema, T.StructField(column, T.StringType())])
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offsets, data = shared.value.offsets, shared.value.data
-        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
+        for batch in (b.slice(i, 100) for b in batches for i in range(0, b.num_rows, 100)):
             lists = batch.column(batch.schema.get_field_index(pieces_column))
-            ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            spelled, stop = _spelled(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), shared.value)
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            size = offsets[ids + 1] - offsets[ids]
-            stop = np.concatenate([[0], np.cumsum(size)])
-            spelled = data[np.arange(stop[-1]) - np.repeat(stop[:-1] - offsets[ids], size)]
             bounds = stop[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
             valid = pa.array(lists.is_valid().to_numpy(zero_copy_only=False))
             texts = pa.StringArray.from_buffers(len(lists), pa.py_buffer(bounds.tobytes()), pa.py_buffer(spelled.tobytes()))
@@ -234,7 +253,20 @@ def default_vocabulary() -> Vocabulary:
     return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
 
 
-def segmentation_report(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id") -> DataFrame:
-    """Encode every text and decode it again: key, n_pieces, pieces, lossless."""
-    found = with_decoded(with_pieces(docs.select(key, "text"), vocabulary, key), vocabulary)
-    return found.select(key, F.coalesce(F.size("pieces"), F.lit(0)).cast("long").alias("n_pieces"), "pieces", F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+def segmentation_report(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """Encode every text and decode it again: key, n_pieces, pieces, lossless.
+
+    Each task decodes what it has just encoded, so texts and pieces pass through one Python process.
+    """
+    docs = docs.select(key, "text")
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, numbers, first, lists in _encoded(batches, "text", shared.value):
+            spelled, stop = _spelled(numbers, shared.value)
+            bounds = stop[first]
+            equal = [np.array_equal(spelled[a:b], piece.data[c:d]) for a, b, c, d in zip(bounds[:-1], bounds[1:], piece.bounds[:-1], piece.bounds[1:])]
+            yield pa.RecordBatch.from_arrays([piece.rows.column(0), pa.array(np.diff(first), pa.int64()), lists, pa.array(equal, pa.bool_())], [key, "n_pieces", "pieces", "lossless"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    return _salted(docs, key, seed).mapInArrow(check, f"`{key}` {kind}, n_pieces long, pieces array<int>, lossless boolean")

@@ -245,3 +245,15 @@ def test_likely_rows_keep_all_rows_of_the_keys(spark):
     assert found.columns == ["key", "part"]
     assert keys.join(found, "key", "left_anti").isEmpty()
     assert found.count() < 1.1 * keys.count()
+
+
+def test_long_words_with_a_pattern_stay_apart(spark):
+    """Two words of equal letters in an order that sums modulo a power of two can't tell apart."""
+    order = [bin(k).count("1") % 2 for k in range(2048)]
+    one, other = ("".join("ab"[k ^ turn] for k in order) for turn in (0, 1))
+    docs = documents(spark, [f"{one} x", f"{other} x"])
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0, 1}
+    tests = spark.createDataFrame([(1, one)], "item_id long, text string")
+    assert [r.n_hit for r in contamination.contamination_report(docs, tests).orderBy("doc_id").collect()] == [1, 0]
+    both = documents(spark, [f"{one} {other}"])
+    assert lattice.segmentation_report(both, lattice.default_vocabulary()).first().lossless
