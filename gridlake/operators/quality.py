@@ -63,8 +63,8 @@ def silver(df: DataFrame, spec: FeedSpec | str, as_of=None) -> DataFrame:
     return validated(df, spec, as_of).select(*spec.silver_columns)
 
 
-def quarantine(df: DataFrame, spec: FeedSpec | str, quarantined_at: Column | None = None) -> DataFrame:
-    """Rows that break at least one rule, unchanged, with the first broken rule.
+def quarantine(df: DataFrame, spec: FeedSpec | str, quarantined_at: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows that break at least one rule, unchanged, with the first broken rule and the columns ``keep``.
 
     Together with ``silver`` every input row lands in exactly one of the two.
     """
@@ -73,6 +73,7 @@ def quarantine(df: DataFrame, spec: FeedSpec | str, quarantined_at: Column | Non
     stamp = quarantined_at if quarantined_at is not None else F.current_timestamp()
     return df.where(~spec.valid()).select(
         *bronze_cols,
+        *keep,
         spec.first_reason().alias("quarantine_reason"),
         stamp.alias("quarantined_at"),
     )

@@ -578,6 +578,35 @@ def late_batch_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     return medallion.read_gold(spark, paths, "gold_executive_kpis")
 
 
+def _new_layers(spark: SparkSession, root: str, feeds: list[str], part):
+    """Layers kept by batch in a new folder, started from the stored tables of ``feeds``."""
+    from gridlake.plans import batches
+    from gridlake.plans.journal import Journal
+    from gridlake.session import new_run_folder
+
+    journal = Journal(spark, new_run_folder(spark, "batches"))
+    batches.load_tables(journal, {feed: read_table(spark, root, feed) for feed in feeds}, part)
+    return journal
+
+
+def silver_batch_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Add the landed batches to layers that hold the stored rows; what each batch added."""
+    from gridlake.plans import batches
+
+    journal = _new_layers(spark, root, list(FEEDS), F.lit(batches.STORED))
+    return batches.apply_landed_batches(journal, read_table(spark, root, "landing_lines"))
+
+
+def withdraw_batch(spark: SparkSession, root: str, batch_id: str = "20260720-01") -> DataFrame:
+    """The daily scorecard after the readings and outages of one batch were withdrawn from all layers."""
+    from gridlake.plans import batches
+
+    journal = _new_layers(spark, root, ["meter_readings", "outage_events"], F.col("batch_id"))
+    batches.write_scorecard(journal)
+    batches.withdraw_batch(journal, batch_id)
+    return batches.read_scorecard(journal)
+
+
 def _refresh_folder(spark: SparkSession, root: str):
     """The refresh of the tables under ``root`` kept in the shared folder, run when missing.
 
