@@ -52,14 +52,15 @@ class Journal:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self._known: tuple[int, dict] = (0, {})
 
     def _entries(self) -> tuple[int, dict[str, tuple[str, dict[str | None, str]]]]:
         versions = complete_versions(self.spark, f"{self.root}/_journal")
-        if not versions:
-            return 0, {}
-        number = max(versions)
-        rows = self.spark.read.schema(_ENTRIES).json(versions[number]).collect()
-        return number, {r.table_name: (r.table_schema, {p.part: p.folder for p in r.parts}) for r in rows}
+        number = max(versions, default=0)
+        if number != self._known[0]:
+            rows = self.spark.read.schema(_ENTRIES).json(versions[number]).collect()
+            self._known = number, {r.table_name: (r.table_schema, {p.part: p.folder for p in r.parts}) for r in rows}
+        return number, dict(self._known[1])
 
     def version(self) -> int:
         """How many changes were made."""
@@ -85,7 +86,7 @@ class Journal:
         named.repartitionByRange("part", *keys).sortWithinPartitions("part", *keys).write.partitionBy("part").parquet(folder)
         names = [n for n in subfolders(self.spark, folder) if n.startswith("part=")]
         value = lambda name: None if name == "part=__HIVE_DEFAULT_PARTITION__" else unquote(name[len("part=p"):])
-        return Staged(rows.schema, {value(n): f"{folder}/{n}" for n in names}, self.spark)
+        return Staged(self.spark, rows.schema, folder, {value(n): f"{folder}/{n}" for n in names})
 
     def commit(self, changes: dict[str, "Staged"], removed: dict[str, list[str | None]] | None = None) -> None:
         """Drop the ``removed`` parts of tables and put the staged ones in place, all at once.
@@ -104,12 +105,12 @@ class Journal:
 
 
 class Staged:
-    """Parts that were written but belong to no table yet."""
+    """Parts that were written to ``folder`` but belong to no table yet."""
 
-    def __init__(self, schema: T.StructType, parts: dict[str | None, str], spark: SparkSession):
-        self.schema, self.parts, self.spark = schema, parts, spark
+    def __init__(self, spark: SparkSession, schema: T.StructType, folder: str, parts: dict[str | None, str]):
+        self.spark, self.schema, self.folder, self.parts = spark, schema, folder, parts
 
     def read(self) -> DataFrame:
         if not self.parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*self.parts.values())
+        return self.spark.read.schema(self.schema).parquet(self.folder).drop("part")

@@ -578,6 +578,22 @@ def late_batch_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     return medallion.read_gold(spark, paths, "gold_executive_kpis")
 
 
+def saved_report_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Saved reports after a change log took all tiles and dropped those without a title of their own.
+
+    The log lies in the shared folder, one for each set of input files, so that requests which
+    an earlier run applied are recognised.
+    """
+    from gridlake.plans.report_log import ReportLog
+    from gridlake.session import shared_root
+
+    items = read_table(spark, root, "report_items")
+    log = ReportLog(spark, f"{shared_root(spark)}/gridlake/reports/{_input_tag(spark, root, ['report_items'])}")
+    log.add_tiles(items)
+    log.remove_tiles(items.where("title = visual_id"))
+    return log.summary()
+
+
 def _new_layers(spark: SparkSession, root: str, feeds: list[str], part):
     """Layers kept by batch in a new folder, started from the stored tables of ``feeds``."""
     from gridlake.plans import batches
