@@ -7,6 +7,7 @@ Layout of one refresh root (a folder in the cluster's shared storage)::
     silver_<feed>/                 replaced on each refresh, partitioned by date
     gold_<table>/                  replaced on each refresh (scorecard partitioned by date)
     dq_metrics/                    rule counts of each silver refresh
+    dq_stream_metrics/<stream>/    rule counts of each micro-batch of a quarantine stream
     _checkpoints/<stream>/         one checkpoint per stream
 
 ``full_refresh`` starts a new root, so earlier outputs and checkpoints are never
@@ -110,8 +111,10 @@ def _start_quarantine(spark: SparkSession, paths: RefreshRoot, feed: str, source
         f"{paths.bronze(feed)}/{source}",
         feed,
         f"{paths.quarantine(feed)}/{source}",
+        f"{paths.table('dq_stream_metrics')}/{feed}_{source}",
         paths.checkpoint(f"quarantine_{feed}_{source}"),
         _bronze_schema(feed, with_lines),
+        source,
     )
 
 
@@ -145,23 +148,10 @@ def _write_silver(spark: SparkSession, paths: RefreshRoot, as_of) -> dict[str, D
     return {feed: read_silver(spark, paths, feed) for feed in FEEDS}
 
 
-def record_stream_metrics(spark: SparkSession, paths: RefreshRoot, queries: list, source: str) -> None:
-    """Append the rule counts each quarantine micro-batch observed to the metrics table.
-
-    The counts were aggregated inside the streams; only one small row per rule and
-    micro-batch reaches the driver here.
-    """
-    rows = []
-    for feed, query in zip(FEEDS, queries):
-        for m in streams.observed_metrics(query, feed):
-            total = int(m.get("__total", 0))
-            for rule, _ in FEEDS[feed].expectations:
-                rows.append((f"quarantine_stream_{source}", int(m["batch_id"]), feed, rule, int(m.get(rule, 0)), total))
-    if rows:
-        df = spark.createDataFrame(
-            rows, "stage STRING, micro_batch BIGINT, feed STRING, rule STRING, failed_rows BIGINT, total_rows BIGINT"
-        )
-        df.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(paths.table("dq_metrics"))
+def read_rule_counts(spark: SparkSession, paths: RefreshRoot) -> DataFrame:
+    """Broken rules counted at each silver refresh and in each micro-batch of the quarantine streams."""
+    refreshed = spark.read.schema(streams.RULE_COUNTS).parquet(paths.table("dq_metrics"))
+    return refreshed.unionByName(streams.read_rule_counts(spark, paths.table("dq_stream_metrics")))
 
 
 def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -330,8 +320,7 @@ def full_refresh(spark: SparkSession, source_root: str, out_root: str | None = N
         )
         for feed in FEEDS
     ])
-    started = streams.run_all([_start_quarantine(spark, paths, feed, SEED_SOURCE, with_lines=False) for feed in FEEDS])
-    record_stream_metrics(spark, paths, started, SEED_SOURCE)
+    streams.run_all([_start_quarantine(spark, paths, feed, SEED_SOURCE, with_lines=False) for feed in FEEDS])
     refresh_silver_gold(spark, paths, as_of)
     mark_complete(spark, paths)
     return paths
@@ -370,8 +359,7 @@ def ingest_landing_batch(spark: SparkSession, paths: RefreshRoot, lines: DataFra
         )
         for feed in FEEDS
     ])
-    started = streams.run_all([_start_quarantine(spark, paths, feed, LANDING_SOURCE, with_lines=True) for feed in FEEDS])
-    record_stream_metrics(spark, paths, started, LANDING_SOURCE)
+    streams.run_all([_start_quarantine(spark, paths, feed, LANDING_SOURCE, with_lines=True) for feed in FEEDS])
 
 
 def stream_lines_table(spark: SparkSession, root: str) -> DataFrame:

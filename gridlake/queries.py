@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 # Version of the layout of stored refreshes and model runs; a new layout starts new folders.
-STORE_LAYOUT = "3"
+STORE_LAYOUT = "4"
 
 
 def _layers(spark: SparkSession, root: str, as_of=None) -> GridLayers:
@@ -692,8 +692,9 @@ def late_reading_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_metrics_history(spark: SparkSession, root: str) -> DataFrame:
     """Rule failure counts recorded by the current refresh: each silver refresh and quarantine micro-batch."""
+    from gridlake.plans import medallion
+
     paths = _refresh_folder(spark, root)
-    metrics = spark.read.parquet(paths.table("dq_metrics"))
-    return metrics.select(
+    return medallion.read_rule_counts(spark, paths).select(
         "stage", "micro_batch", "feed", "rule", "failed_rows", "total_rows", "recorded_at"
     ).orderBy("feed", "rule", "recorded_at", "stage")

@@ -10,16 +10,21 @@ its last committed offsets: nothing is lost and nothing is written twice.
 A table of the layered store (bronze, quarantine) is a folder holding one sink per
 source (``<table>/<source>``), so new sources can be added without touching the
 checkpoints of existing ones; ``read_layer`` unions them.
+
+Quarantine streams store the rejected rows of each micro-batch together with its rule
+counts, both under the micro-batch's number. A micro-batch that is repeated after a stop
+takes the place of its first attempt, so no row and no count is lost or doubled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlake.feeds import FEEDS, FeedSpec
 from gridlake.operators import quality
+from gridlake.plans.journal import complete_versions, new_version, subfolders
 from gridlake.sources import landing
 from gridlake.sources.tables import stream_table
 
@@ -27,14 +32,11 @@ from gridlake.sources.tables import stream_table
 MAX_FILES_PER_TRIGGER = 1000
 
 
-#: More micro-batches than any backlog has; each keeps a report of a few kilobytes.
-KEPT_PROGRESS = 1_000_000
+RULE_COUNTS = "stage STRING, micro_batch BIGINT, feed STRING, rule STRING, failed_rows BIGINT, total_rows BIGINT, recorded_at TIMESTAMP"
 
 
 def _sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
           name: str | None = None) -> StreamingQuery:
-    # Rule counts are read from the progress of all micro-batches when a stream ends.
-    df.sparkSession.conf.set("spark.sql.streaming.numRecentProgressUpdates", KEPT_PROGRESS)
     writer = (
         df.writeStream.format("parquet")
         .option("path", path)
@@ -82,46 +84,42 @@ def bronze_from_lines(lines: DataFrame, feed: str, bronze_path: str, checkpoint:
     return _sink(rows, bronze_path, checkpoint, partition_by=["batch"], name=f"ingest_{feed}")
 
 
-def quarantine_from_bronze(spark: SparkSession, bronze_path: str, feed: str, quarantine_path: str,
-                           checkpoint: str, schema) -> StreamingQuery:
-    """Stream the rejected rows of a bronze sink into the quarantine sink with their reason.
+def quarantine_from_bronze(spark: SparkSession, bronze_path: str, feed: str, quarantine_path: str, counts_path: str,
+                           checkpoint: str, schema, source: str) -> StreamingQuery:
+    """Stream the rejected rows of a bronze sink into quarantine with their reason, and count broken rules.
 
-    The stream carries an observation of the feed's rule counts, so every
-    micro-batch reports its expectation metrics in the query progress.
+    The counts are observed while the rejected rows are written, in one pass over the
+    micro-batch: one row for each rule of the feed.
     """
     spec: FeedSpec = FEEDS[feed]
+
+    def store(rows: DataFrame, number: int) -> None:
+        seen = Observation()
+        quality.quarantine(rows.observe(seen, *quality.expectation_columns(spec)), spec).write.parquet(new_version(quarantine_path, number))
+        found = seen.get
+        counts = [(f"quarantine_stream_{source}", number, feed, rule, found[rule], found["__total"]) for rule, _ in spec.expectations]
+        counts = rows.sparkSession.createDataFrame(counts, RULE_COUNTS.rsplit(",", 1)[0]).withColumn("recorded_at", F.current_timestamp())
+        counts.coalesce(1).write.parquet(new_version(counts_path, number))
+
     rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).parquet(bronze_path)
-    observed = rows.observe(f"dq_{feed}", *quality.expectation_columns(spec))
-    rejected = quality.quarantine(observed, spec)
-    return _sink(rejected, quarantine_path, checkpoint, name=f"quarantine_{feed}")
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return writer.queryName(f"quarantine_{feed}").start()
 
 
-def observed_metrics(query: StreamingQuery, feed: str) -> list[dict]:
-    """Rule counts the quarantine stream observed, one dict per micro-batch."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = (progress.get("observedMetrics") or {}).get(f"dq_{feed}")
-        if metrics:
-            values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
-            out.append({"batch_id": progress.get("batchId"), **values})
-    return out
+def read_rule_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rule counts of all micro-batches whose streams keep them in folders of ``table_path``."""
+    folders = [f for name in subfolders(spark, table_path) for f in complete_versions(spark, f"{table_path}/{name}").values()]
+    return spark.read.schema(RULE_COUNTS).parquet(*folders) if folders else spark.createDataFrame([], RULE_COUNTS)
 
 
 def sources_of(spark: SparkSession, table_path: str) -> list[str]:
     """Sink folders of one layered table (one per source), in name order."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-    return [f"{table_path}/{n}" for n in sorted(names) if not n.startswith(("_", "."))]
+    return [f"{table_path}/{n}" for n in sorted(subfolders(spark, table_path)) if not n.startswith(("_", "."))]
 
 
 def read_layer(spark: SparkSession, table_path: str, columns: list[str] | None = None) -> DataFrame:
-    """A layered table: the union of its source sinks, each read through its commit log."""
-    frames = [spark.read.parquet(p) for p in sources_of(spark, table_path)]
+    """A layered table: the union of its source sinks, each read through its commit log or by micro-batch."""
+    frames = [spark.read.parquet(*(complete_versions(spark, p).values() or [p])) for p in sources_of(spark, table_path)]
     if not frames:
         raise FileNotFoundError(table_path)
     out = frames[0]
