@@ -22,6 +22,8 @@ from gridlake.sources import landing
 STORED = "stored tables"
 DATES = {"meter_readings": "reading_date", "outage_events": "outage_date", "weather_hourly": "weather_date"}
 SCORECARD = "gold_executive_kpis"
+#: The feeds that the scorecard is made of.
+SCORED = ("meter_readings", "outage_events")
 
 
 def _validated_parts(journal: Journal, feed: str, bronze: DataFrame) -> dict[str, Staged]:
@@ -53,18 +55,19 @@ def load_tables(journal: Journal, tables: dict[str, DataFrame], part: Column) ->
     journal.commit(changes)
 
 
-def apply_landed_batches(journal: Journal, lines: DataFrame) -> DataFrame:
-    """Bring the layers up to date with the batches of landed ``lines``; what each batch added.
+def apply_landed_batches(journal: Journal, lines: DataFrame, feeds: tuple[str, ...] = tuple(FEEDS)) -> DataFrame:
+    """Bring the layers of ``feeds`` up to date with the batches of landed ``lines``; what each batch added.
 
     Only rows of these batches are read and written, and a batch that was applied before is
-    replaced. Asset ages depend on the newest asset file of all, so silver assets, a small
+    replaced. If there is a scorecard, the days that the batches touch, late rows included, are
+    derived again as part of the same change. Asset ages depend on the newest asset file of all, so silver assets, a small
     table, are derived again. One row for each feed and batch with rows: feed, batch,
     landed_rows, silver_rows, quarantined_rows, dates_touched (null for assets) and
     silver_total_rows, the rows of the feed's silver table afterwards.
     """
     changes: dict[str, Staged] = {}
     replaced: dict[str, list[str | None]] = {}
-    for feed in FEEDS:
+    for feed in feeds:
         parsed = landing.parse_lines(landing.feed_lines(lines, feed), feed)
         bronze = journal.stage(parsed.select(*_bronze_columns(feed), F.col("batch").alias(PART)), F.col(PART), _file_order(feed))
         if not bronze.parts:
@@ -76,8 +79,10 @@ def apply_landed_batches(journal: Journal, lines: DataFrame) -> DataFrame:
         changes |= {f"bronze_{feed}": bronze} | _validated_parts(journal, feed, rows)
         # A batch may have had valid or rejected rows before, and have none now.
         replaced |= {f"{layer}_{feed}": list(bronze.parts) for layer in ("silver", "quarantine")}
+    if journal.parts(SCORECARD):
+        changes[SCORECARD], replaced[SCORECARD] = _days_again(journal, {f: replaced.get(f"silver_{f}", []) for f in SCORED}, changes)
     journal.commit(changes, replaced)
-    return _batch_report(journal, {feed: list(changes[f"bronze_{feed}"].parts) for feed in FEEDS if f"bronze_{feed}" in changes})
+    return _batch_report(journal, {feed: list(changes[f"bronze_{feed}"].parts) for feed in feeds if f"bronze_{feed}" in changes})
 
 
 def _batch_report(journal: Journal, batches: dict[str, list[str | None]]) -> DataFrame:
@@ -109,26 +114,36 @@ def read_scorecard(journal: Journal) -> DataFrame:
     return journal.read(SCORECARD).drop(PART)
 
 
+def _days_again(journal: Journal, gone: dict[str, list[str | None]], new: dict[str, Staged]) -> tuple[Staged, list[str | None]]:
+    """The scorecard of the days that a change touches, and these days.
+
+    ``gone`` names the silver parts of each feed that the change removes or replaces, ``new``
+    has the staged ones by table.
+    """
+    days: set[date | None] = set()
+    after = {}
+    for feed in SCORED:
+        table = f"silver_{feed}"
+        touched = journal.read(table, gone[feed])
+        after[feed] = journal.read(table, [p for p in journal.parts(table) if p not in gone[feed]])
+        if table in new:
+            touched, after[feed] = touched.unionByName(new[table].read()), after[feed].unionByName(new[table].read())
+        days |= {row[0] for row in touched.select(DATES[feed]).distinct().collect()}
+    known = [d for d in days if d is not None]
+    # The files of a part are sorted by date: the filter skips those without these days.
+    of_days = lambda feed: after[feed].where(F.col(DATES[feed]).isin(known) | (F.col(DATES[feed]).isNull() & F.lit(None in days)))
+    kpis = gold.executive_kpis(*map(of_days, SCORED))
+    return journal.stage(kpis, _day("metric_date"), ["service_region"]), [None if d is None else d.isoformat() for d in days]
+
+
 def withdraw_batch(journal: Journal, batch: str) -> None:
     """Take the readings and outages of ``batch`` out of every layer and correct the scorecard.
 
     Only the days that the batch has valid rows of are derived again. Copies that other
     batches brought stay. A batch that isn't there, or not any more, changes nothing.
     """
-    feeds = ("meter_readings", "outage_events")
-    tables = [f"{layer}_{feed}" for feed in feeds for layer in ("bronze", "silver", "quarantine")]
+    tables = [f"{layer}_{feed}" for feed in SCORED for layer in ("bronze", "silver", "quarantine")]
     removed = {t: [batch] for t in tables if batch in journal.parts(t)}
-    if not removed:
-        return
-    days: set[date | None] = set()
-    rest = {}
-    for feed in feeds:
-        name = f"silver_{feed}"
-        days |= {r[0] for r in journal.read(name, [batch]).select(DATES[feed]).distinct().collect()}
-        rest[feed] = journal.read(name, [p for p in journal.parts(name) if p != batch])
-    known = [d for d in days if d is not None]
-    # The files of a batch are sorted by date: the filter skips those without these days.
-    of_days = lambda feed: rest[feed].where(F.col(DATES[feed]).isin(known) | (F.col(DATES[feed]).isNull() & F.lit(None in days)))
-    kpis = gold.executive_kpis(of_days("meter_readings"), of_days("outage_events"))
-    removed[SCORECARD] = [None if d is None else d.isoformat() for d in days]
-    journal.commit({SCORECARD: journal.stage(kpis, _day("metric_date"), ["service_region"])}, removed)
+    if removed:
+        days_again, removed[SCORECARD] = _days_again(journal, {feed: [batch] for feed in SCORED}, {})
+        journal.commit({SCORECARD: days_again}, removed)

@@ -405,40 +405,6 @@ def land_parsed(spark: SparkSession, root: str, feed: str, bronze_path: str) ->
     return spark.read.parquet(bronze_path)
 
 
-def apply_batch_to_scorecard(spark: SparkSession, paths: RefreshRoot, new_readings: DataFrame,
-                             new_outages: DataFrame) -> None:
-    """Append a batch's silver readings and outages, then recompute only the days it touches.
-
-    The touched days are the reading and outage dates of the batch (late rows
-    included, rows without a date as a day of their own). Silver is partitioned by date,
-    so the recomputation reads only those day partitions, and the
-    scorecard is written with dynamic partition overwrite, replacing those days only.
-    """
-    new_readings.write.mode("append").partitionBy("reading_date").parquet(paths.silver("meter_readings"))
-    new_outages.write.mode("append").partitionBy("outage_date").parquet(paths.silver("outage_events"))
-    touched = (
-        new_readings.select(F.col("reading_date").alias("metric_date"))
-        .unionByName(new_outages.select(F.col("outage_date").alias("metric_date")))
-        .distinct()
-    )
-    # One value per day of history: as a filter on the partition column it prunes the scans.
-    days = [row["metric_date"] for row in touched.collect()]
-
-    def of_touched_days(rows: DataFrame, column: str) -> DataFrame:
-        known = F.col(column).isin([d for d in days if d is not None])
-        return rows.where(known | F.col(column).isNull() if None in days else known)
-
-    readings = of_touched_days(read_silver(spark, paths, "meter_readings"), "reading_date")
-    outages = of_touched_days(read_silver(spark, paths, "outage_events"), "outage_date")
-    kpis = gold.executive_kpis(readings, outages)
-    (
-        kpis.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("metric_date")
-        .parquet(paths.table("gold_executive_kpis"))
-    )
-
-
 def data_freshness(
     spark: SparkSession, paths: RefreshRoot, as_of=None, fresh_hours: int = 4, more: dict[str, str] | None = None,
 ) -> DataFrame:

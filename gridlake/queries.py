@@ -556,26 +556,13 @@ def landing_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_batch_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Scorecard over the stored rows, then updated for the landed batch day by day."""
-    from gridlake.plans import medallion
-    from gridlake.session import new_run_folder
+    """Scorecard over the stored rows, then updated for the days that the landed batch touches."""
+    from gridlake.plans import batches
 
-    paths = medallion.RefreshRoot(new_run_folder(spark, "late_batch"))
-    readings = quality.silver(read_table(spark, root, "meter_readings"), "meter_readings")
-    outages = quality.silver(read_table(spark, root, "outage_events"), "outage_events")
-    readings.write.partitionBy("reading_date").parquet(paths.silver("meter_readings"))
-    outages.write.partitionBy("outage_date").parquet(paths.silver("outage_events"))
-    gold.executive_kpis(
-        medallion.read_silver(spark, paths, "meter_readings"), medallion.read_silver(spark, paths, "outage_events")
-    ).write.partitionBy("metric_date").parquet(paths.table("gold_executive_kpis"))
-    # The batch lands in bronze first; validation reads the written rows, so each line
-    # is parsed once (a filter over the parsing projection would repeat the parse).
-    new = {
-        feed: quality.silver(medallion.land_parsed(spark, root, feed, paths.bronze(feed)), feed)
-        for feed in ("meter_readings", "outage_events")
-    }
-    medallion.apply_batch_to_scorecard(spark, paths, new["meter_readings"], new["outage_events"])
-    return medallion.read_gold(spark, paths, "gold_executive_kpis")
+    journal = _new_layers(spark, root, list(batches.SCORED), F.lit(batches.STORED))
+    batches.write_scorecard(journal)
+    batches.apply_landed_batches(journal, read_table(spark, root, "landing_lines"), batches.SCORED)
+    return batches.read_scorecard(journal)
 
 
 def saved_report_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -617,7 +604,7 @@ def withdraw_batch(spark: SparkSession, root: str, batch_id: str = "20260720-01"
     """The daily scorecard after the readings and outages of one batch were withdrawn from all layers."""
     from gridlake.plans import batches
 
-    journal = _new_layers(spark, root, ["meter_readings", "outage_events"], F.col("batch_id"))
+    journal = _new_layers(spark, root, list(batches.SCORED), F.col("batch_id"))
     batches.write_scorecard(journal)
     batches.withdraw_batch(journal, batch_id)
     return batches.read_scorecard(journal)

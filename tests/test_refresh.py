@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridlake.feeds import FEEDS
 from gridlake.operators import gold, quality
-from gridlake.plans import medallion
+from gridlake.plans import batches, medallion
+from gridlake.plans.journal import Journal
 from gridlake.sources.tables import read_table
 from gridlake.streaming import streams
 
@@ -51,19 +52,19 @@ def test_incremental_batch_equals_full_refresh(spark, small_dir, scratch):
 
 
 def test_touched_days_refresh_equals_recompute(spark, small_dir, scratch):
-    paths = medallion.RefreshRoot(f"{scratch}/late")
-    old_r = quality.silver(read_table(spark, small_dir, "meter_readings"), "meter_readings")
-    old_o = quality.silver(read_table(spark, small_dir, "outage_events"), "outage_events")
-    old_r.write.partitionBy("reading_date").parquet(paths.silver("meter_readings"))
-    old_o.write.partitionBy("outage_date").parquet(paths.silver("outage_events"))
-    gold.executive_kpis(old_r, old_o).write.partitionBy("metric_date").parquet(paths.table("gold_executive_kpis"))
-    new_r = quality.silver(medallion.land_parsed(spark, small_dir, "meter_readings", f"{scratch}/new_r"), "meter_readings")
-    new_o = quality.silver(medallion.land_parsed(spark, small_dir, "outage_events", f"{scratch}/new_o"), "outage_events")
-    medallion.apply_batch_to_scorecard(spark, paths, new_r, new_o)
-    _same(
-        medallion.read_gold(spark, paths, "gold_executive_kpis"),
-        gold.executive_kpis(old_r.unionByName(new_r), old_o.unionByName(new_o)),
-    )
+    old = {f: read_table(spark, small_dir, f) for f in batches.SCORED}
+    journal = Journal(spark, f"{scratch}/late")
+    batches.load_tables(journal, old, F.lit(batches.STORED))
+    batches.write_scorecard(journal)
+    untouched = journal.parts(batches.SCORECARD)["2026-06-02"]
+    rows = []
+    for feed in batches.SCORED:
+        new = medallion.land_parsed(spark, small_dir, feed, f"{scratch}/new_{feed}")
+        rows.append(quality.silver(old[feed], feed).unionByName(quality.silver(new, feed)))
+    for _ in range(2):  # a batch that is applied again counts once
+        batches.apply_landed_batches(journal, read_table(spark, small_dir, "landing_lines"), batches.SCORED)
+        _same(batches.read_scorecard(journal), gold.executive_kpis(*rows))
+    assert journal.parts(batches.SCORECARD)["2026-06-02"] == untouched
 
 
 def test_every_table_keeps_its_description(spark, scratch):
