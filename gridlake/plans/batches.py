@@ -34,14 +34,10 @@ def _validated_parts(journal: Journal, feed: str, bronze: DataFrame) -> dict[str
     rejected = quality.quarantine(bronze, spec, keep=(PART,))
     return {
         f"silver_{feed}": journal.stage(silver, F.col(PART), spec.cluster_by),
-        f"quarantine_{feed}": journal.stage(rejected, F.col(PART), _file_order(feed)),
+        f"quarantine_{feed}": journal.stage(rejected, F.col(PART)),
     }
 
 
-def _file_order(feed: str) -> list[str]:
-    return ["_source_file", FEEDS[feed].data_columns[0][0]]
-
-
 def _bronze_columns(feed: str) -> list[str]:
     return [name for name, _ in FEEDS[feed].bronze_columns]
 
@@ -50,7 +46,7 @@ def load_tables(journal: Journal, tables: dict[str, DataFrame], part: Column) ->
     """Start the layers of the feeds in ``tables`` from stored bronze rows; ``part`` names the batch of a row."""
     changes = {}
     for feed, rows in tables.items():
-        bronze = journal.stage(rows.select(*_bronze_columns(feed)), part, _file_order(feed))
+        bronze = journal.stage(rows.select(*_bronze_columns(feed)), part)
         changes |= {f"bronze_{feed}": bronze} | _validated_parts(journal, feed, bronze.read())
     journal.commit(changes)
 
@@ -69,7 +65,7 @@ def apply_landed_batches(journal: Journal, lines: DataFrame, feeds: tuple[str, .
     replaced: dict[str, list[str | None]] = {}
     for feed in feeds:
         parsed = landing.parse_lines(landing.feed_lines(lines, feed), feed)
-        bronze = journal.stage(parsed.select(*_bronze_columns(feed), F.col("batch").alias(PART)), F.col(PART), _file_order(feed))
+        bronze = journal.stage(parsed.select(*_bronze_columns(feed), F.col("batch").alias(PART)), F.col(PART))
         if not bronze.parts:
             continue
         rows = bronze.read()
@@ -107,7 +103,7 @@ def _day(column: str) -> Column:
 def write_scorecard(journal: Journal) -> None:
     """Derive the daily scorecard from all silver readings and outages."""
     kpis = gold.executive_kpis(journal.read("silver_meter_readings"), journal.read("silver_outage_events"))
-    journal.commit({SCORECARD: journal.stage(kpis, _day("metric_date"), ["service_region"])}, {SCORECARD: list(journal.parts(SCORECARD))})
+    journal.commit({SCORECARD: journal.stage(kpis, _day("metric_date"))}, {SCORECARD: list(journal.parts(SCORECARD))})
 
 
 def read_scorecard(journal: Journal) -> DataFrame:
@@ -133,7 +129,7 @@ def _days_again(journal: Journal, gone: dict[str, list[str | None]], new: dict[s
     # The files of a part are sorted by date: the filter skips those without these days.
     of_days = lambda feed: after[feed].where(F.col(DATES[feed]).isin(known) | (F.col(DATES[feed]).isNull() & F.lit(None in days)))
     kpis = gold.executive_kpis(*map(of_days, SCORED))
-    return journal.stage(kpis, _day("metric_date"), ["service_region"]), [None if d is None else d.isoformat() for d in days]
+    return journal.stage(kpis, _day("metric_date")), [None if d is None else d.isoformat() for d in days]
 
 
 def withdraw_batch(journal: Journal, batch: str) -> None:

@@ -77,13 +77,18 @@ class Journal:
         shape = T.StructType.fromJson(json.loads(schema))
         return self.spark.read.schema(shape).parquet(*folders) if folders else self.spark.createDataFrame([], shape)
 
-    def stage(self, rows: DataFrame, part: Column, keys: list[str]) -> "Staged":
-        """Write ``rows``, sorted by ``keys``, to new parts named by the text of ``part`` that no table has yet."""
+    def stage(self, rows: DataFrame, part: Column, keys: list[str] | None = None) -> "Staged":
+        """Write ``rows`` to new parts named by the text of ``part`` that no table has yet.
+
+        With ``keys``, each file of a part holds a range of them, so that filters on them skip files.
+        """
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         rows = rows.withColumn(PART, part.cast("string"))
         # The letter in front tells an empty name from a missing one.
         named = rows.withColumn("part", F.concat(F.lit("p"), PART))
-        named.repartitionByRange("part", *keys).sortWithinPartitions("part", *keys).write.partitionBy("part").parquet(folder)
+        # Otherwise tasks get whole small parts or pieces of large ones, by their measured size.
+        named = named.repartitionByRange("part", *keys).sortWithinPartitions("part", *keys) if keys else named.hint("rebalance", "part")
+        named.write.partitionBy("part").parquet(folder)
         names = [n for n in subfolders(self.spark, folder) if n.startswith("part=")]
         value = lambda name: None if name == "part=__HIVE_DEFAULT_PARTITION__" else unquote(name[len("part=p"):])
         return Staged(self.spark, rows.schema, folder, {value(n): f"{folder}/{n}" for n in names})
