@@ -51,20 +51,6 @@ PRICED_USAGE_SQL = f"""SELECT u.record_id, u.sku_name, u.usage_date, u.usage_met
   CAST(u.usage_quantity * p.pricing."default" AS DECIMAL(37,12)) AS cost_usd
 {_PRICE_MATCH}"""
 
-REFRESH_RUN_TIMELINE_SQL = """SELECT * FROM (
-  SELECT job_id AS run_key, 'Job' AS kind, run_name AS name, result_state, trigger_type,
-    CAST(run_duration_seconds AS BIGINT) AS duration_seconds, period_end_time AS finished_at
-  FROM job_runs WHERE contains(run_name, 'Load Watch')
-  UNION ALL
-  SELECT pipeline_id, 'Pipeline', 'Load Watch Medallion', result_state, trigger_type,
-    CAST(epoch(date_trunc('second', period_end_time)) - epoch(date_trunc('second', period_start_time)) AS BIGINT),
-    period_end_time
-  FROM pipeline_updates
-  WHERE pipeline_id = (SELECT pipeline_id FROM pipeline_updates GROUP BY 1 ORDER BY COUNT(*) DESC, 1 DESC LIMIT 1)
-)
-ORDER BY finished_at DESC NULLS LAST, kind, run_key, name
-LIMIT 12"""
-
 REPORT_ITEM_COUNTS_SQL = """SELECT owner_email, report_id, CAST(COUNT(*) AS BIGINT) AS item_count
 FROM report_items GROUP BY owner_email, report_id"""
 

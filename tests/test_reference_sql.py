@@ -56,7 +56,6 @@ CASES = [
     (q.ai_gateway_usage, ops_sql.AI_GATEWAY_USAGE_SQL),
     (q.warehouse_spend, ops_sql.WAREHOUSE_SPEND_SQL),
     (q.priced_usage, ops_sql.PRICED_USAGE_SQL),
-    (q.refresh_run_timeline, ops_sql.REFRESH_RUN_TIMELINE_SQL),
     (q.report_item_counts, ops_sql.REPORT_ITEM_COUNTS_SQL),
     (q.next_item_position, ops_sql.NEXT_ITEM_POSITION_SQL),
     (q.owner_report_items, ops_sql.OWNER_REPORT_ITEMS_SQL),
