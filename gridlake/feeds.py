@@ -62,11 +62,12 @@ class FeedSpec:
     def bronze_ddl(self) -> str:
         return ", ".join(f"`{n}` {t}" for n, t in self.bronze_columns)
 
-    def valid(self) -> Column:
-        """True when the row passes every expectation (null counts as failing)."""
+    def valid(self, ignoring: str | None = None) -> Column:
+        """True when the row passes every expectation but ``ignoring`` (null counts as failing)."""
         cond = F.lit(True)
-        for _, passes in self.expectations:
-            cond = cond & F.coalesce(F.expr(passes), F.lit(False))
+        for name, passes in self.expectations:
+            if name != ignoring:
+                cond = cond & F.coalesce(F.expr(passes), F.lit(False))
         return cond
 
     def first_reason(self) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.columns import as_decimal, timestamp_value
-from gridlake.functions.joins import broadcast_if_small
+from gridlake.functions.periods import in_force
 from gridlake.sources.landing import json_object
 
 SEVEN_DAYS = "INTERVAL 7 DAYS"
@@ -93,23 +93,11 @@ def price_at_start(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """Each usage record beside the list price valid when it started.
 
     Price periods are half open, ``[price_start_time, price_end_time)``, with a null
-    end meaning still valid. The join is an equi-join on the SKU with the period as a
-    residual condition; the price list is broadcast only when it is proven small,
-    otherwise Spark shuffles both sides on the SKU.
+    end meaning still valid. Usage and prices meet by SKU and day, so a SKU with a large
+    part of all usage is spread over its days.
     """
-    p = prices.select(
-        F.col("sku_name").alias("__sku"),
-        "price_start_time",
-        "price_end_time",
-        F.col("pricing.default").alias("unit_price"),
-    )
-    p = broadcast_if_small(p, max_rows=100_000)
-    cond = (
-        (F.col("sku_name") == F.col("__sku"))
-        & (F.col("usage_start_time") >= F.col("price_start_time"))
-        & (F.col("price_end_time").isNull() | (F.col("usage_start_time") < F.col("price_end_time")))
-    )
-    return usage.join(p, cond, "inner").drop("__sku")
+    listed = prices.select("sku_name", "price_start_time", "price_end_time", F.col("pricing.default").alias("unit_price"))
+    return in_force(usage, listed, ["sku_name"], "usage_start_time", "price_start_time", "price_end_time")
 
 
 def priced_usage(usage: DataFrame, prices: DataFrame) -> DataFrame:

@@ -15,13 +15,17 @@ from gridlake.feeds import FEEDS, FeedSpec
 from gridlake.functions.columns import as_decimal, date_value, utc_date
 
 
+def utilization_pct(demand_mw: Column, capacity_mw: Column) -> Column:
+    """Demand in percent of capacity, rounded half away from zero."""
+    return as_decimal(F.try_divide(F.lit(100) * demand_mw, capacity_mw), 8, 2)
+
+
 def _derive(df: DataFrame, spec: FeedSpec, as_of=None) -> DataFrame:
     if spec.name == "meter_readings":
-        pct = F.try_divide(F.lit(100) * F.col("demand_mw"), F.col("capacity_mw"))
         return df.withColumns(
             {
                 "reading_date": utc_date(F.col("reading_ts")),
-                "capacity_utilization_pct": as_decimal(pct, 8, 2),
+                "capacity_utilization_pct": utilization_pct(F.col("demand_mw"), F.col("capacity_mw")),
             }
         )
     if spec.name == "outage_events":

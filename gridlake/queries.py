@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlake.feeds import FEEDS
 from gridlake.functions.filters import Filters
-from gridlake.operators import dashboard, gold, latest, load_patterns, operations, quality, repeats, shaping
+from gridlake.operators import concurrency, dashboard, gold, latest, load_patterns, operations, quality, repeats, shaping
 from gridlake.plans.layers import GridLayers
 from gridlake.session import configure
 from gridlake.sources.tables import read_table as _read_stored
@@ -685,3 +685,50 @@ def dq_metrics_history(spark: SparkSession, root: str) -> DataFrame:
     return medallion.read_rule_counts(spark, paths).select(
         "stage", "micro_batch", "feed", "rule", "failed_rows", "total_rows", "recorded_at"
     ).orderBy("feed", "rule", "recorded_at", "stage")
+
+
+# -- what runs at the same time --------------------------------------------------------
+
+def customers_out_peak(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and region the most customers without power at one moment, and when."""
+    return concurrency.customers_out_peak(silver_outage_events(spark, root))
+
+
+def overload_before_outage(spark: SparkSession, root: str) -> DataFrame:
+    """Per outage cause, overloads of the asset in the day before against the same day a week earlier."""
+    return concurrency.overload_before_outage(silver_meter_readings(spark, root), silver_outage_events(spark, root))
+
+
+def capacity_history_overloads(spark: SparkSession, root: str) -> DataFrame:
+    """Overloads of each asset by the capacity in force at each reading; stores the asset history."""
+    from gridlake.session import new_run_folder
+
+    layers = _layers(spark, root)
+    folder = new_run_folder(spark, "asset-history")
+    concurrency.asset_history(layers.valid_assets).write.parquet(folder)
+    return concurrency.capacity_history_overloads(layers.bronze("meter_readings"), spark.read.parquet(folder))
+
+
+def statement_cost(spark: SparkSession, root: str) -> DataFrame:
+    """The cost of each SQL warehouse charged to the statements that ran on it."""
+    return concurrency.statement_cost(*(read_table(spark, root, t) for t in ("query_history", "billing_usage", "list_prices")))
+
+
+def query_latency_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each warehouse's trailing 7-day p95 statement duration, from stored daily summaries."""
+    from gridlake.operators import latency_summaries
+    from gridlake.session import new_run_folder
+
+    folder = new_run_folder(spark, "statement-durations")
+    latency_summaries.store_days(read_table(spark, root, "query_history"), folder)
+    return latency_summaries.latency_trend(latency_summaries.stored_days(spark, folder))
+
+
+def cluster_silver_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the validated readings clustered by asset and date; what each block holds."""
+    from gridlake.plans import clustering
+    from gridlake.session import new_run_folder
+
+    folder = new_run_folder(spark, "clustered-readings")
+    clustering.write_clustered(silver_meter_readings(spark, root), folder, "asset_id", "reading_date")
+    return clustering.block_list(spark, folder, "asset_id", "reading_date")
