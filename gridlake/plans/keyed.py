@@ -1,25 +1,29 @@
 """Keyed tables maintained by merging landed batches: the asset master and readings by id.
 
-Parquet has no in-place MERGE, so a keyed table is a folder of snapshots
-``<table>/v=<n>``; a merge reads the newest snapshot, merges the batch and writes
-the next one, and readers take the newest. A snapshot is complete once written
-(Spark's commit protocol), so a merge stopped half way leaves the previous snapshot
-current, and rerunning it writes an equal snapshot.
-
-* Readings: the snapshot is the table itself, one newest copy per reading id
-  (``latest.merge_by_key``). Merging the same batch again changes nothing.
+Parquet has no in-place MERGE, so a merge writes new files and then makes them current.
+
+* Readings: the table is cut into buckets by a hash of the reading id, each with a version
+  of its own in a journal. A batch rewrites only the buckets in which it changes a row, all
+  at once, so merging it again changes nothing.
 * Asset master: the number of versions of an asset counts distinct landed rows, so
   the store keeps the distinct landed rows (``history``) next to the current table;
   a batch adds only rows not seen before (an anti-join on all columns), and the
-  current table is derived from the history.
+  current table is derived from the history. Both are folders of snapshots
+  ``<table>/v=<n>``; readers take the newest complete one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.operators import latest
+from gridlake.plans.journal import PART, Journal
+
+#: Rows of a keyed table that are rewritten together, about 256 MB.
+ROWS_PER_BUCKET, LEAST_BUCKETS = 4_000_000, 8
 
 
 def _snapshots(spark: SparkSession, table_path: str) -> list[int]:
@@ -54,11 +58,47 @@ def _write_next(spark: SparkSession, table_path: str, df: DataFrame) -> DataFram
     return spark.read.parquet(target)
 
 
+def _bucket(key: str, buckets: int) -> Column:
+    """The part of a keyed table that a key lies in; its name tells how many there are."""
+    return F.concat(F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"), F.lit(f" of {buckets}"))
+
+
+def merge_into_buckets(journal: Journal, table: str, key: str, batch: DataFrame, buckets: int | None = None) -> int:
+    """Merge ``batch`` into ``table``, one newest copy for each ``key``; how many buckets were rewritten.
+
+    The first merge fixes the number of buckets: as given, or one for each
+    ``ROWS_PER_BUCKET`` rows of its batch. Rows with a null key are not merged, nor are those
+    older than the stored copy or equal to it.
+    """
+    known = next(iter(journal.parts(table)), None)
+    if known is not None:
+        buckets = int(known.rsplit(" ", 1)[1])
+    elif buckets is None:
+        buckets = max(LEAST_BUCKETS, ceil(batch.count() / ROWS_PER_BUCKET))
+    bucket = _bucket(key, buckets)
+    if known is not None:
+        newest = latest.merge_by_key(batch, key)
+        version = latest.version_order(newest, [c for c in newest.columns if c != key])
+        touched = [r[0] for r in newest.select(bucket).distinct().collect()]
+        stored = journal.read(table, touched).select(key, version.alias("__stored"))
+        newer = newest.join(stored, key, "left").where(F.col("__stored").isNull() | (version > F.col("__stored")))
+        changed = [r[0] for r in newer.select(bucket).distinct().collect()]
+        if not changed:
+            return 0
+        batch = batch.where(bucket.isin(changed))
+        merged = latest.merge_by_key(batch, key, journal.read(table, changed).drop(PART))
+    else:
+        merged = latest.merge_by_key(batch, key)
+    staged = journal.stage(merged, bucket)
+    journal.commit({table: staged})
+    return len(staged.parts)
+
+
 def merge_readings(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of landed readings into the table keyed by reading id."""
-    current = read_current(spark, table_path)
-    merged = latest.merge_by_key(batch, "reading_id", current)
-    return _write_next(spark, table_path, merged)
+    """Merge a batch of landed readings into the table keyed by reading id; returns the table."""
+    journal = Journal(spark, table_path)
+    merge_into_buckets(journal, "readings", "reading_id", batch)
+    return journal.read("readings").drop(PART)
 
 
 def merge_assets(spark: SparkSession, store_path: str, batch: DataFrame) -> DataFrame:

@@ -120,8 +120,16 @@ def asset_master_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_readings_by_id(spark: SparkSession, root: str) -> DataFrame:
-    """Readings keyed by reading id, one newest copy each (re-landed files count once)."""
-    return latest.merge_by_key(read_table(spark, root, "meter_readings"), "reading_id")
+    """Readings keyed by reading id, one newest copy each (re-landed files count once).
+
+    The keyed table lies in the shared folder, one for each set of input files; merging the
+    same rows again leaves it as it is.
+    """
+    from gridlake.plans import keyed
+    from gridlake.session import shared_root
+
+    readings = read_table(spark, root, "meter_readings")
+    return keyed.merge_readings(spark, f"{shared_root(spark)}/gridlake/keyed/{_input_tag(spark, root, ['meter_readings'])}", readings)
 
 
 # -- gold tables --------------------------------------------------------------------
