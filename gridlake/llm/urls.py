@@ -6,7 +6,7 @@ made by one program fall on one branch. Only siblings with similar shares of blo
 are merged, and those without judged pages only with each other. Branches of several hosts that have the same template and similar shares of
 blocked pages are merged, which lends evidence to hosts with few judged pages. A branch
 is rejected if its share of blocked pages, smoothed towards the share of its template,
-exceeds a limit.
+exceeds a limit. Templates without judged pages are allowed.
 
 Pages that a rule decides are the judged pages; the tree decides the rest.
 """
@@ -102,19 +102,17 @@ def with_templates(pages: DataFrame, least_share: float = 0.02) -> DataFrame:
 def branch_verdicts(judged: DataFrame, weight: float = 5.0, most_blocked: float = 0.5, like: float = 2.0) -> DataFrame:
     """The verdict for each branch (host, template) of ``judged`` (host, template, verdict).
 
-    ``verdict`` is allow, block or null for pages without a judgement. A branch whose
-    share of blocked pages lies within ``like`` standard errors of its template's share
-    over all hosts is merged with it; other branches keep their own counts, smoothed
-    with the template's share as ``weight`` pages. Templates without judged pages get the
-    share of all pages.
+    ``verdict`` is allow, block or null for pages without a judgement. The share of blocked
+    pages of a template over all hosts is smoothed with ``weight`` allowed pages, so without
+    evidence nothing is blocked. A branch whose own share lies within ``like`` standard
+    errors of its template's is merged with it; other branches keep their own counts,
+    smoothed with the template's share as ``weight`` pages.
     """
     blocked = F.count_if(F.col("verdict") == "block")
     branches = judged.groupBy("host", "template").agg(blocked.alias("b"), F.count("verdict").alias("n"))
-    templates = branches.groupBy("template").agg(F.sum("b").alias("tb"), F.sum("n").alias("tn"))
-    everything = templates.agg(F.sum("tb").alias("ab"), F.sum("tn").alias("an"))
-    prior = F.coalesce(F.try_divide("ab", "an"), F.lit(0.0))
-    templates = templates.crossJoin(F.broadcast(everything)).select("template", ((F.col("tb") + prior * weight) / (F.col("tn") + weight)).alias("share"))
-    found = branches.join(templates, "template")
+    templates = branches.groupBy("template").agg((F.sum("b") / (F.sum("n") + weight)).alias("share"))
+    # Nearly every host has the template of its first page.
+    found = spread_join(branches, templates, ["template"], F.col("host"))
     error = F.sqrt(F.col("share") * (1 - F.col("share")) / F.greatest(F.col("n"), F.lit(1)))
     merged = (F.col("n") == 0) | (F.abs(F.col("b") / F.greatest(F.col("n"), F.lit(1)) - F.col("share")) <= like * error)
     own = (F.col("b") + F.col("share") * weight) / (F.col("n") + weight)
