@@ -553,14 +553,16 @@ def bronze_readings_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_export(spark: SparkSession, root: str) -> DataFrame:
-    """Write the four grid tables as JSON-lines landing files; lines landed per feed and batch."""
-    from gridlake.session import new_run_folder
+    """Write the four grid tables as JSON-lines landing files; lines landed per feed and batch.
+
+    The files lie in the shared folder, in one place for each set of input files, so a rerun
+    replaces the batches that an earlier run wrote.
+    """
+    from gridlake.session import shared_root
     from gridlake.sources import landing
 
-    folder = new_run_folder(spark, "landing")
-    tables = {feed: read_table(spark, root, feed) for feed in FEEDS}
-    landing.export_landing(tables, folder)
-    return landing.landed_row_report(spark, folder, list(FEEDS))
+    folder = f"{shared_root(spark)}/gridlake/landing/{_input_tag(spark, root, list(FEEDS))}"
+    return landing.export_landing({feed: read_table(spark, root, feed) for feed in FEEDS}, folder)
 
 
 def late_batch_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:

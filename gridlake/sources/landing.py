@@ -28,7 +28,9 @@ not applied to this DataFrame directly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.feeds import FEEDS, FeedSpec
@@ -36,6 +38,8 @@ from gridlake.feeds import FEEDS, FeedSpec
 #: A date with at least hours and minutes, as ISO 8601 writes them.
 ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"
 INTEGRAL = {"INT", "BIGINT", "SMALLINT", "TINYINT"}
+#: Options under which only standard JSON is read.
+JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_object(text: Column, value_type: str) -> Column:
@@ -43,10 +47,10 @@ def json_object(text: Column, value_type: str) -> Column:
 
     The text is read as the only element of an array within an object whose last field
     must still be found, so text after the object, a second object or an unclosed one
-    makes the whole invalid.
+    makes the whole invalid. ``NaN`` and ``Infinity`` are not JSON and do so too.
     """
     shape = f"struct<one:array<map<string,{value_type}>>,end:int>"
-    whole = F.from_json(F.concat(F.lit('{"one":['), text, F.lit('],"end":1}')), shape, {"allowSingleQuotes": "false"})
+    whole = F.from_json(F.concat(F.lit('{"one":['), text, F.lit('],"end":1}')), shape, JSON_ONLY)
     return F.when((whole["end"] == 1) & (F.size(whole["one"]) == 1), whole["one"][0])
 
 
@@ -120,70 +124,88 @@ def feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     return lines.where(F.col("feed") == F.lit(feed))
 
 
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """``line_no`` from the lines before the byte range of each line, and its place in the range.
+
+    ``lines`` are scanned twice, the first time only to count the lines of each range.
+    ``monotonically_increasing_id`` also keeps later filters out of both scans, so both
+    split the files alike.
+    """
+    lines = lines.withColumn("at", F.monotonically_increasing_id())
+    ranges = lines.groupBy("file_path", "range_start").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_path").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("file_path", "range_start", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(ranges, ["file_path", "range_start"]).withColumn("line_no", F.col("at") + F.col("shift"))
+
+
 def read_landing_files(spark: SparkSession, landing_root: str, feed: str, stream: bool = False,
                        line_numbers: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the JSON files under ``<landing_root>/<feed>/batch=<id>/``, numbered from 0.
 
-    With ``line_numbers`` each file is read whole and split into lines, so every line
-    keeps its position in its file (a file is then one task and must stay under 2 GB).
-    Without, files are read line by line and split across tasks like any text input,
-    and ``line_no`` is null. ``batch`` comes from the folder name. With ``stream=True``
-    the result is an append-only stream that picks up new files on each trigger.
+    Large files are split over many tasks. ``line_numbers`` costs a second scan that counts
+    lines; without, ``line_no`` is null. ``batch`` comes from the folder name. With
+    ``stream=True`` the result is an append-only stream that picks up new files on each
+    trigger; a stream can't count ahead, so with ``line_numbers`` it reads each file whole
+    (a file is then one task and must stay under 2 GB).
     """
     reader = spark.readStream if stream else spark.read
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    path = f"{landing_root.rstrip('/')}/{feed}"
-    if not line_numbers:
-        plain = reader.format("text").load(path)
-        return plain.select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            F.lit(feed).alias("feed"),
-            F.col("batch").cast("string").alias("batch"),
-            F.col("_metadata.file_modification_time").alias("file_modified_at"),
-            "value",
-        )
-    files = reader.format("text").option("wholetext", "true").load(path)
-    numbered = files.select(
+    whole = stream and line_numbers
+    found = reader.format("text").options(wholetext=whole, lineSep="\n").load(f"{landing_root.rstrip('/')}/{feed}")
+    origin = [
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
         F.col("batch").cast("string").alias("batch"),
-        F.posexplode(F.split(F.regexp_replace(F.col("value"), r"\n$", ""), "\n")).alias("line_no", "value"),
-    )
-    return numbered.select(
-        "file_path",
-        F.col("line_no").cast("bigint"),
         F.lit(feed).alias("feed"),
-        "batch",
-        "file_modified_at",
-        "value",
-    )
+    ]
+    if whole:
+        lines = F.split(F.regexp_replace(F.col("value"), r"\n$", ""), "\n")
+        found = found.select(*origin, F.posexplode(lines).alias("line_no", "value"))
+    elif line_numbers:
+        found = _with_line_numbers(found.select(*origin, F.col("_metadata.file_block_start").alias("range_start"), "value"))
+    else:
+        found = found.select(*origin, F.lit(None).alias("line_no"), "value")
+    return found.select("file_path", F.col("line_no").cast("bigint"), "feed", "batch", "file_modified_at", "value")
 
 
 # Timestamps in landing files: ISO-8601 with microseconds and the UTC offset.
 LANDING_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def export_landing(tables: dict[str, DataFrame], landing_root: str) -> None:
+def export_landing(tables: dict[str, DataFrame], landing_root: str) -> DataFrame:
     """Write each feed table as JSON lines under ``<landing_root>/<feed>/batch=<batch_id>/``.
 
     Each row becomes one line holding its declared columns (data columns plus
     ``ingest_ts``, ``source_system`` and ``batch_id``); repeated rows are written
     repeatedly. Batch folders are replaced, never appended to: a rerun overwrites
     exactly the batches it writes (dynamic partition overwrite), other batches stay.
+    Rows are brought together by batch, so a small batch is one file; adaptive execution
+    deals a large one over several tasks.
+
+    Returns the lines landed per feed and batch: feed, batch_id, rows_landed. They are
+    counted in the tables, without reading the files back, and must agree with the number
+    of lines written.
     """
-    for feed, df in tables.items():
-        spec = FEEDS[feed]
-        cols = [n for n, _ in spec.declared_columns]
-        out = df.select(*cols, F.col("batch_id").alias("batch"))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("timestampFormat", LANDING_TIMESTAMP_FORMAT)
-            .partitionBy("batch")
-            .json(f"{landing_root.rstrip('/')}/{feed}")
-        )
+    return reduce(DataFrame.unionByName, [_export_feed(df, feed, landing_root) for feed, df in tables.items()])
+
+
+def _export_feed(df: DataFrame, feed: str, landing_root: str) -> DataFrame:
+    lines = Observation()
+    out = df.select(*[n for n, _ in FEEDS[feed].declared_columns], F.col("batch_id").alias("batch"))
+    (
+        out.hint("rebalance", F.col("batch")).observe(lines, F.count(F.lit(1)).alias("written"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("timestampFormat", LANDING_TIMESTAMP_FORMAT)
+        .partitionBy("batch")
+        .json(f"{landing_root.rstrip('/')}/{feed}")
+    )
+    landed = df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_landed"))
+    rows = df.count()
+    if lines.get["written"] != rows:
+        raise RuntimeError(f"{feed}: {lines.get['written']} lines were written for {rows} rows; did the table change meanwhile?")
+    return landed.select(F.lit(feed).alias("feed"), "batch_id", "rows_landed")
 
 
 def read_landing_typed(spark: SparkSession, landing_root: str, feed: str) -> DataFrame:
@@ -195,18 +217,3 @@ def read_landing_typed(spark: SparkSession, landing_root: str, feed: str) -> Dat
         .option("timestampFormat", LANDING_TIMESTAMP_FORMAT)
         .json(f"{landing_root.rstrip('/')}/{feed}")
     )
-
-
-def landed_row_report(spark: SparkSession, landing_root: str, feeds) -> DataFrame:
-    """Lines landed per feed and batch id, counted from the files as written."""
-    frames = [
-        read_landing_typed(spark, landing_root, feed)
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("rows_landed"))
-        .select(F.lit(feed).alias("feed"), "batch_id", "rows_landed")
-        for feed in feeds
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

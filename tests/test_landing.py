@@ -53,13 +53,17 @@ def _convert(value, sql_type):
     raise AssertionError(t)
 
 
+def _no_json(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def brute_parse(line: str, feed: str):
     """Typed values and rescue object of one line, or None for a blank line."""
     spec = FEEDS[feed]
     if line is None or not line.strip():
         return None
     try:
-        obj = json.loads(line)
+        obj = json.loads(line, parse_constant=_no_json)
     except ValueError:
         obj = None
     if not isinstance(obj, dict):
@@ -113,6 +117,9 @@ def test_parse_made_up_lines_matches_plain_python(spark):
         '"just text"',
         '{"reading_id":"R6","demand_mw":"12.5","capacity_mw":123456789012.5}',
         '{"Reading_ID":"R7"}',
+        '{"reading_id":"R8","demand_mw":NaN}',
+        '{"reading_id":"R9","extra":[-Infinity]}',
+        '{"reading_id":"NaN","source_system":"Infinity"}',
     ]
     rows = [("f1.json", i, "meter_readings", "b1", STAMP, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, LINES_DDL)
@@ -163,12 +170,45 @@ def test_file_stream_resumes_without_loss_or_repeat(spark, scratch):
 def test_export_round_trip(spark, small_dir, scratch):
     tables = {feed: spark.read.parquet(f"{small_dir}/{feed}.parquet") for feed in FEEDS}
     landing.export_landing(tables, scratch)
-    landing.export_landing(tables, scratch)  # a rerun replaces batch folders, never appends
+    report = landing.export_landing(tables, scratch)  # a rerun replaces batch folders, never appends
+    landed = {(r["feed"], r["batch_id"]): r["rows_landed"] for r in report.collect()}
     for feed, df in tables.items():
         cols = [n for n, _ in FEEDS[feed].declared_columns]
         back = landing.read_landing_typed(spark, scratch, feed).select(*cols)
         assert back.exceptAll(df.select(*cols)).count() == 0
         assert df.select(*cols).exceptAll(back).count() == 0
+        for batch, rows in Counter(r["batch_id"] for r in back.select("batch_id").collect()).items():
+            assert landed.pop((feed, batch)) == rows
+        for folder in os.scandir(f"{scratch}/{feed}"):
+            if folder.is_dir():
+                assert len([f for f in os.listdir(folder) if f.endswith(".json")]) == 1
+    assert not landed
+
+
+def test_lines_of_split_files_keep_their_numbers(spark, scratch):
+    want = set()
+    for batch, files in {"b1": 2, "b2": 1}.items():
+        folder = os.path.join(scratch, "meter_readings", f"batch={batch}")
+        os.makedirs(folder)
+        for f in range(files):
+            lines = [f"{batch} {f} {i} " + "x" * (i * 7919 % 300) if i % 11 else "" for i in range(3000 * (f + 1))]
+            want |= {(batch, f"part-{f}.json", i, line) for i, line in enumerate(lines)}
+            with open(os.path.join(folder, f"part-{f}.json"), "w") as fh:
+                fh.write("\n".join(lines) + "\n" * (f == 0))
+    # An empty file has no lines.
+    open(os.path.join(scratch, "meter_readings", "batch=b2", "part-9.json"), "w").close()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    try:
+        lines = landing.read_landing_files(spark, scratch, "meter_readings")
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1
+        found = lambda df: [(r["batch"], os.path.basename(r["file_path"]), r["line_no"], r["value"]) for r in df.collect()]
+        rows = found(lines)
+        assert len(rows) == len(want) and set(rows) == want
+        # A filter on the result doesn't change the numbers.
+        assert set(found(lines.where("batch = 'b2'"))) == {w for w in want if w[0] == "b2"}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_large_file_mode_reads_every_line(spark, scratch):
