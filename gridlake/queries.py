@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlake.feeds import FEEDS
 from gridlake.functions.filters import Filters
-from gridlake.operators import concurrency, dashboard, gold, latest, load_patterns, operations, quality, repeats, shaping
+from gridlake.operators import concurrency, dashboard, forecast, gold, latest, load_patterns, operations, quality, repeats, shaping
 from gridlake.plans.layers import GridLayers
 from gridlake.session import configure
 from gridlake.sources.tables import read_table as _read_stored
@@ -278,6 +278,16 @@ def overload_episodes(spark: SparkSession, root: str) -> DataFrame:
     return load_patterns.overload_episodes(_layers(spark, root).silver("meter_readings"))
 
 
+def peak_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each region's daily peak demand beside its forecast, written as a table for capacity planning."""
+    from gridlake.session import new_run_folder
+
+    layers = _layers(spark, root)
+    path = f"{new_run_folder(spark, 'forecasts')}/peak_demand_forecast"
+    forecast.peak_demand_forecast(layers.silver("meter_readings"), layers.silver("weather_hourly")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def scorecard_repeat_audit(spark: SparkSession, root: str) -> DataFrame:
     """How far rows that landed twice inflate the scorecard; the corrected scorecard is written too."""
     from gridlake.session import new_run_folder
