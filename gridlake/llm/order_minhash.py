@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from gridlake.llm.frames import written
 
 WORDS = 2
+#: Longer words go on as single characters, so that texts without white space have k-mers too.
+LONGEST_WORD = 16
 SLOT_BITS = 5
 PLACE_BITS = 26
 #: Keys per window when documents are put side by side in key order.
@@ -81,18 +83,27 @@ def _pairs(hashes: Column) -> Column:
     return _let(least, of)
 
 
+def _short(words: Column) -> Column:
+    """The words, with the characters of long ones after the first ``LONGEST_WORD`` on their own."""
+    is_long = lambda word: F.length(word) > LONGEST_WORD
+    cut = lambda word: F.concat(F.array(F.substring(word, 1, LONGEST_WORD)), F.split(F.substr(word, F.lit(LONGEST_WORD + 1)), ""))
+    parts = F.transform(words, lambda word: F.when(is_long(word), cut(word)).otherwise(F.array(word)))
+    return F.when(F.exists(words, is_long), F.flatten(parts)).otherwise(words)
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text: a hash for each slot that some k-mer falls in.
 
-    Words are what white space separates; a text of fewer than ``WORDS`` words has one
-    k-mer. Null texts are empty, and an empty text is one empty word.
+    Words are what white space separates; after ``LONGEST_WORD`` characters of a word, each
+    further one is a word of its own. A text of fewer than ``WORDS`` words has one k-mer.
+    Null texts are empty, and an empty text is one empty word.
     """
     def kmers(words: Column) -> Column:
         of = lambda word, i: _at(F.xxhash64(word, *[F.get(words, i + k) for k in range(1, WORDS)]), i.cast("long"))
         return F.sort_array(F.slice(F.transform(words, of), F.lit(1), F.greatest(F.lit(1), F.size(words) - (WORDS - 1))))
 
     words = F.split(F.coalesce(text, F.lit("")), r"\s+")
-    return _let(_let(_let(words, kmers), lambda k: F.sort_array(_numbered(k))), _pairs)
+    return _let(_let(_let(_let(words, _short), kmers), lambda k: F.sort_array(_numbered(k))), _pairs)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -105,13 +116,22 @@ def as_text(slots: Column) -> Column:
 
 
 def _heads(docs: DataFrame, key: str) -> DataFrame:
-    """For each group of keys the text that follows its lowest key: group, head."""
+    """For each group of keys the text that follows its lowest key: group, head.
+
+    Where keys lie far apart there are as many groups as documents, so groups are put in
+    order range by range. Only the ranges themselves, one for each shuffle partition, are
+    put in order by a single task.
+    """
     tops = docs.groupBy(F.floor(F.col(key) / KEYS_TOGETHER).alias("group")).agg(F.max(key).alias("top"))
-    falling = Window.orderBy(F.col("group").desc())
-    tops = tops.withColumns({"head": F.lead("top").over(falling), "highest": F.first("top").over(falling)})
+    tops = written(tops.repartitionByRange("group").withColumn("range", F.spark_partition_id()), "group-tops")
+    falling = Window.orderBy(F.col("range").desc())
+    ranges = tops.groupBy("range").agg(F.max("top").alias("top"))
+    ranges = ranges.select("range", F.coalesce(F.lead("top").over(falling), F.first("top").over(falling)).alias("onward"))
+    within = Window.partitionBy("range").orderBy(F.col("group").desc())
+    tops = tops.withColumn("head", F.lead("top").over(within)).join(F.broadcast(ranges), "range")
     # Stored, so that Spark knows how few there are before it joins them with the texts.
-    tops = written(tops.select("group", F.coalesce("head", "highest").alias(key)), "group-heads")
-    return docs.join(tops, key).select("group", F.col("text").alias("head"))
+    tops = written(tops.select("group", F.coalesce("head", "onward").alias(key)), "group-heads")
+    return docs.join(tops, key).groupBy("group").agg(F.min_by("text", F.xxhash64("text")).alias("head"))
 
 
 def edit_report(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -119,8 +139,9 @@ def edit_report(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     The edited copy has the last third of the characters replaced by as many from the
     beginning of the next document by falling key (after the last comes the first); a
-    single document follows itself. Documents with a null key have no place in that order,
-    so each of them follows itself too. Null texts are empty.
+    single document follows itself. Documents that share a key follow each other in the order
+    of a hash of their texts. Documents with a null key have no place in that order, so each of
+    them follows itself too. Null texts are empty.
     """
     docs = docs.select(key, F.coalesce("text", F.lit("")).alias("text"))
     alone = docs.where(F.col(key).isNull()).withColumns({"slots": fingerprint(F.col("text")), "next": F.col("text")})
@@ -128,7 +149,7 @@ def edit_report(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     heads = _heads(docs, key).withColumn("head_slots", fingerprint(F.col("head")))
     docs = docs.withColumns({"slots": fingerprint(F.col("text")), "group": F.floor(F.col(key) / KEYS_TOGETHER)})
     # Neighbouring keys meet in windows of bounded size; the heads lead from group to group.
-    falling = Window.partitionBy("group").orderBy(F.col(key).desc())
+    falling = Window.partitionBy("group").orderBy(F.col(key).desc(), F.xxhash64("text"))
     docs = docs.withColumns({"next": F.lead("text").over(falling), "next_slots": F.lead("slots").over(falling)})
     docs = docs.join(heads, "group").withColumns({
         "next_slots": F.when(F.col("next").isNull(), F.col("head_slots")).otherwise(F.col("next_slots")),
