@@ -551,11 +551,15 @@ def new_batch_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_readings_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Append the meter reading files to a new bronze table with a checkpoint; the table's rows."""
-    from gridlake.session import new_run_folder
+    """Append the meter reading files to their bronze table with a checkpoint; the table's rows.
+
+    Table and checkpoint lie in the shared folder, in one place for each set of input files,
+    so a run after a stop goes on with the files that weren't committed.
+    """
+    from gridlake.session import shared_root
     from gridlake.streaming import streams
 
-    folder = new_run_folder(spark, "bronze_readings")
+    folder = f"{shared_root(spark)}/gridlake/bronze_readings/{_input_tag(spark, root, ['meter_readings'])}"
     streams.run(streams.bronze_from_table(
         spark, root, "meter_readings", f"{folder}/bronze_meter_readings", f"{folder}/_checkpoints/bronze",
     ))

@@ -10,6 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from pyspark.sql import functions as F
 
+from gridlake import queries as q
 from gridlake.feeds import FEEDS
 from gridlake.sources import landing
 from gridlake.streaming import streams
@@ -231,6 +232,14 @@ def test_table_stream_rerun_adds_nothing(spark, small_dir, scratch):
     assert out.exceptAll(source).count() == 0 and source.exceptAll(out).count() == 0
 
 
+def test_bronze_readings_are_not_appended_again(spark, small_dir):
+    first = q.bronze_readings_stream(spark, small_dir)
+    stamps = first.select("_ingested_at").distinct().collect()
+    again = q.bronze_readings_stream(spark, small_dir)
+    assert again.count() == spark.read.parquet(f"{small_dir}/meter_readings.parquet").count()
+    assert again.select("_ingested_at").distinct().collect() == stamps
+
+
 def test_parse_matches_duckdb_json_reading(spark, odd_dir):
     from gridlake.operators.ingest_sql import INGEST_SQL
     from tests.duck import connect, norm
