@@ -25,6 +25,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlake.session import new_run_folder
+
 SPLIT_SEED = 42
 TEST_FRACTION = 0.3
 SPLIT_BUCKETS = 1024
@@ -135,6 +137,9 @@ def fit_risk_model(train: DataFrame, max_iter: int = 1000) -> PipelineModel:
 
     Class weights are n / (2 n_class), so the weights sum to n and a penalty of
     ``1 / n`` on Spark's mean loss equals a unit penalty on the summed loss.
+
+    The model is stored and read back: a freshly fitted one holds a training summary
+    with the session in it, which tasks can't get once the session has observed a query.
     """
     counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
     n = sum(counts.values())
@@ -160,7 +165,9 @@ def fit_risk_model(train: DataFrame, max_iter: int = 1000) -> PipelineModel:
             maxIter=max_iter, tol=1e-6,
         ),
     ]
-    return Pipeline(stages=stages).fit(train)
+    folder = new_run_folder(train.sparkSession, "fitted-model")
+    Pipeline(stages=stages).fit(train).write().save(folder)
+    return PipelineModel.load(folder)
 
 
 def score_assets(model: PipelineModel, frame: DataFrame) -> DataFrame:

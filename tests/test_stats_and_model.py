@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from gridlake.functions.stats import t_two_sided_p
@@ -123,6 +124,16 @@ def test_model_scores_every_asset(spark, small_dir):
     assert value is None or 0.0 <= value <= 1.0
 
 
+def test_model_scores_after_an_observed_query(spark):
+    rows = [(f"A{k}", 50.0 + k, 40.0 + k, 10.0, 5.0 + k % 3, "North", "High", "Low", 1.0, "North", k % 2) for k in range(12)]
+    columns = ["asset_id", *risk_model.NUMERIC_FEATURES, *risk_model.CATEGORICAL_FEATURES]
+    frame = spark.createDataFrame(rows, [*columns, "rule_based_risk_band", "rule_based_risk_score", "__region", "label"])
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert risk_model.score_assets(risk_model.fit_risk_model(frame), frame).count() == 12
+
+
 def test_top_predictions_order(spark):
     rows = [("B", 0.12345), ("A", 0.12349), ("C", 0.9)]
     df = spark.createDataFrame(rows, "asset_id STRING, predicted_probability DOUBLE")
