@@ -33,6 +33,15 @@ def written(df: DataFrame, step: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def written_large(df: DataFrame, step: str) -> DataFrame:
+    """Like ``written``, for tables that grow with the corpus: joins with them sort and merge.
+
+    Spark judges a stored table by the size of its files and would send small ones to every
+    task through the driver, where packed ids, exploded or repeated rows take many times that room.
+    """
+    return written(df, step).hint("merge")
+
+
 def spread_join(many: DataFrame, one: DataFrame, keys: list[str], by: Column, how: str = "inner", parts: int = 32) -> DataFrame:
     """Join many rows of a key with its one row in ``one``, the key's rows dealt over ``parts`` tasks.
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.buffers import PIECE_BYTES, Piece, fold_table, mix, pieces, words
-from gridlake.llm.frames import likely_rows, spread_join, written
+from gridlake.llm.frames import likely_rows, spread_join, written_large
 
 BANDS, BAND_SIZE = 20, 4
 REGISTERS = BANDS * BAND_SIZE
@@ -157,13 +157,13 @@ def components(edges: DataFrame) -> DataFrame:
     In each round every id takes the least component among its neighbours and then that
     of the component's own id, so chains shorten by half.
     """
-    edges = written(edges.union(edges.select("b", "a")).where("a != b").distinct(), "edges")
-    labels = written(edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")).select("id", F.least("id", "component").alias("component")), "labels")
+    edges = written_large(edges.union(edges.select("b", "a")).where("a != b").distinct(), "edges")
+    labels = written_large(edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")).select("id", F.least("id", "component").alias("component")), "labels")
     while True:
         near = edges.join(labels.toDF("b", "component"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("least"))
         near = labels.join(near, "id").select("id", F.least("component", "least").alias("next"), F.col("component").alias("before"))
         jump = near.join(labels.toDF("next", "beyond"), "next", "left").select("id", F.least("next", "beyond").alias("component"), "before")
-        found = written(jump, "labels")
+        found = written_large(jump, "labels")
         labels = found.select("id", "component")
         if found.where("component != before").isEmpty():
             return labels
@@ -177,30 +177,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle: int = 2, perc
     without words are linked with nothing. ``component_id`` is the least key that links lead
     to; ``kept`` marks the document with that key. Keys are unique and not null.
     """
-    found = written(sketches(docs, key, shingle).withColumnRenamed(key, "id"), "sketches")
+    found = written_large(sketches(docs, key, shingle).withColumnRenamed(key, "id"), "sketches")
     same = found.where("same is not null").groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     member = spread_join(found.select("id", "n_shingles", "same"), same.where("copies > 1").drop("copies"), ["same"], F.col("id"), "left")
-    member = written(member.select("id", "n_shingles", F.coalesce("first", "id").alias("class")), "classes")
+    member = written_large(member.select("id", "n_shingles", F.coalesce("first", "id").alias("class")), "classes")
     classes = found.join(member.where("class = id and n_shingles > 0").select("id"), "id", "left_semi").select("id", "registers", "n_shingles")
-    classes = written(classes, "class-sketches")
+    classes = written_large(classes, "class-sketches")
 
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substr("registers", k * (2 * BAND_SIZE) + 1, F.lit(2 * BAND_SIZE))))
     banded = classes.select("id", F.explode(band).alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = written(spread_join(banded, shared, ["band"], F.col("id"), parts=8).select("band", "id", "n"), "shared-bands")
+    shared = written_large(spread_join(banded, shared, ["band"], F.col("id"), parts=8).select("band", "id", "n"), "shared-bands")
     # The text that copies were made from meets more documents in its buckets than any copy does.
     central = shared.groupBy("id").agg(F.sum("n").alias("met"))
-    open_rows = written(shared.join(central, "id").select("band", "id", F.col("id").alias("component"), "met"), "buckets")
-    met = written(open_rows.select("id").distinct(), "met")
+    open_rows = written_large(shared.join(central, "id").select("band", "id", F.col("id").alias("component"), "met"), "buckets")
+    met = written_large(open_rows.select("id").distinct(), "met")
     texts = likely_rows(docs.select(F.col(key).alias("id"), "text"), met, "id")
-    texts = written(packed_texts(texts).join(met, "id"), "texts")
+    texts = written_large(packed_texts(texts).join(met, "id"), "texts")
     pivots = open_rows.groupBy("band").agg(F.min(F.struct((-F.col("met")).alias("order"), F.col("id").alias("a"))).alias("pivot"))
     pairs = spread_join(open_rows, pivots.select("band", "pivot.a"), ["band"], F.col("id"), parts=8).where("id != a").select("a", F.col("id").alias("b"))
     merged = [components(_links(_ordered(pairs), classes, texts, shingle, percent))]
     open_rows = _relabelled(open_rows.select("band", "id", "component"), merged[0], "component")
     parts = open_rows.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     unsettled = spread_join(open_rows, parts.select("band"), ["band"], F.col("id")).select("id", "component").distinct()
-    unsettled = written(unsettled.join(texts, "id"), "unsettled")
+    unsettled = written_large(unsettled.join(texts, "id"), "unsettled")
     links = _links(_ordered(_sharing_rare_shingles(unsettled, shingle, percent)), classes, texts, shingle, percent)
     part = unsettled.select("id", "component")
     links = links.join(part.toDF("a", "ca"), "a").join(part.toDF("b", "cb"), "b").select(F.col("ca").alias("a"), F.col("cb").alias("b"))
@@ -235,7 +235,7 @@ def _sharing_rare_shingles(rows: DataFrame, shingle: int, percent: int) -> DataF
     first = F.size("ranked") - F.ceil(F.size("ranked") * F.lit(percent) / 100).cast("int") + 1
     rare = ranked.select("id", F.size("ranked").alias("size"), F.posexplode(F.slice("ranked", F.lit(1), first)).alias("at", "s"))
     rare = rare.where("s.n > 1").select("id", (F.col("size") - F.col("at")).alias("rest"), "size", "s.shingle")
-    rare = written(rare.join(rows.select("id", "component"), "id"), "rare-shingles")
+    rare = written_large(rare.join(rows.select("id", "component"), "id"), "rare-shingles")
     # The smaller set of a pair needs a larger share of its shingles in common.
     enough = lambda rest, size: rest * (100 + percent) >= 2 * percent * size
     small = rare.where(enough(F.col("rest"), F.col("size"))).select(*[F.col(c).alias(f"b_{c}") for c in rare.columns])

@@ -10,6 +10,7 @@ import pytest
 
 from gridlake.llm import overlap_join
 from gridlake.llm.buffers import mix
+from gridlake.llm.near_duplicates import near_duplicates
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -87,3 +88,13 @@ def test_similar_rows_share_a_block():
             assert 100 * both >= 85 * (len(row) + len(other) - both)
             assert np.intersect1d(overlap_join.row_blocks(row, bands), overlap_join.row_blocks(other, bands)).size
             assert overlap_join.overlaps([other, row], [row, row], np.array([0, 1]), 85).tolist() == [both, len(row)]
+
+
+@pytest.mark.parametrize("groups", [near_duplicates])
+def test_labels_are_not_sent_through_the_driver(spark, capsys, groups):
+    words = prose(5, 60)
+    docs = spark.createDataFrame([(k, " ".join(words[:60 - k])) for k in range(4)], "doc_id long, text string")
+    found = groups(docs)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {r.component_id for r in found.collect()} == {0}
