@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.buffers import mix, pieces
-from gridlake.llm.frames import likely_rows, spread_join, written
+from gridlake.llm.frames import likely_rows, spread_join, written_large
 from gridlake.llm.near_duplicates import components, packed_texts, shingle_sets, unpacked
 
 #: Column blocks of a product; a power of two.
@@ -134,18 +134,18 @@ def overlap_groups(docs: DataFrame, key: str = "doc_id", shingle: int = 4, perce
                 piece.rows.column(0), pa.array([len(r) for r in rows], pa.int64()), pa.array(same, pa.binary()), pa.array(blocks, pa.list_(pa.int64()))],
                 ["id", "size", "same", "blocks"])
 
-    found = written(docs.mapInArrow(matrix_rows, f"id {kind}, size long, same binary, blocks array<long>"), "matrix-rows")
+    found = written_large(docs.mapInArrow(matrix_rows, f"id {kind}, size long, same binary, blocks array<long>"), "matrix-rows")
     copies = found.where("same is not null").groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     member = spread_join(found.drop("blocks"), copies, ["same"], F.col("id"), "left").select("id", "size", F.coalesce("first", "id").alias("class"))
-    member = written(member, "classes")
+    member = written_large(member, "classes")
     distinct = member.where("class = id and size > 0").select("id")
 
     cut = likely_rows(found, distinct, "id").select("id", "size", F.explode("blocks").alias("block"))
-    shared = written(cut.groupBy("block").agg(F.count("*").alias("n")).where("n > 1"), "shared-blocks")
+    shared = written_large(cut.groupBy("block").agg(F.count("*").alias("n")).where("n > 1"), "shared-blocks")
     rows = likely_rows(cut, shared, "block").join(distinct, "id", "left_semi")
-    rows = written(spread_join(rows, shared, ["block"], F.col("id"), parts=8).select("block", "id", "size", "n"), "rows")
-    met = written(rows.groupBy("id").agg(F.sum("n").alias("met")), "met")
-    texts = written(packed_texts(likely_rows(docs, met, "id")).join(met.select("id"), "id", "left_semi"), "texts")
+    rows = written_large(spread_join(rows, shared, ["block"], F.col("id"), parts=8).select("block", "id", "size", "n"), "rows")
+    met = written_large(rows.groupBy("id").agg(F.sum("n").alias("met")), "met")
+    texts = written_large(packed_texts(likely_rows(docs, met, "id")).join(met.select("id"), "id", "left_semi"), "texts")
 
     # The text that copies were made from meets more rows than any copy does.
     pivot = F.min(F.struct((-F.col("met")).alias("order"), F.col("id").alias("a"), F.col("size").alias("size_a"))).alias("p")
@@ -153,7 +153,7 @@ def overlap_groups(docs: DataFrame, key: str = "doc_id", shingle: int = 4, perce
     pairs = spread_join(rows, pivots, ["block"], F.col("id"), parts=8).where("id != a").select("a", "size_a", F.col("id").alias("b"), F.col("size").alias("size_b"))
     merged = components(_products(pairs, texts, shingle, percent).select("a", "b"))
 
-    rows = written(_labelled(rows.withColumn("component", F.col("id")), merged), "labelled-rows")
+    rows = written_large(_labelled(rows.withColumn("component", F.col("id")), merged), "labelled-rows")
     more = components(_links_between(rows, texts, shingle, percent))
     out = _labelled(_labelled(member.withColumn("component", F.col("class")), merged), more)
     return out.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
@@ -170,7 +170,7 @@ def _links_between(rows: DataFrame, texts: DataFrame, shingle: int, percent: int
     kind = rows.schema["id"].dataType.simpleString()
     several = rows.groupBy("block").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
     apart = spread_join(rows, several.select("block"), ["block"], F.col("id"), parts=8).select("id", "size", "component").distinct()
-    apart = written(apart, "apart")
+    apart = written_large(apart, "apart")
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in unpacked(batches, "text"):
@@ -179,17 +179,17 @@ def _links_between(rows: DataFrame, texts: DataFrame, shingle: int, percent: int
             yield pa.RecordBatch.from_arrays([piece.rows.column(0).take(at), pa.array(np.concatenate(sets).view(np.int64))], ["id", "gram"])
 
     grams = texts.join(apart.select("id"), "id", "left_semi").mapInArrow(explode, f"id {kind}, gram long")
-    common = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    common = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram").hint("merge")
     core = spread_join(grams, common, ["gram"], F.col("id"), parts=8).groupBy("id").agg(
         F.count("*").alias("core_size"), F.bit_xor(F.xxhash64("gram")).alias("core"), F.bit_xor(F.xxhash64("gram", F.lit(1))).alias("core_too"))
     # What a document shares with others is part of its core.
-    core = written(apart.join(core, "id").where(100 * F.col("core_size") >= percent * F.col("size")), "cores")
+    core = written_large(apart.join(core, "id").where(100 * F.col("core_size") >= percent * F.col("size")), "cores")
     alike = ["core", "core_too", "core_size"]
     smallest = core.groupBy(*alike).agg(
         F.min(F.struct("size", "id", "component")).alias("s"), F.min("component").alias("low"), F.max("component").alias("high"))
-    smallest = written(smallest.select(*alike, "s.*", "low", "high"), "smallest")
+    smallest = written_large(smallest.select(*alike, "s.*", "low", "high"), "smallest")
 
-    links = written(_products(_candidates(rows, smallest, texts, shingle, percent), texts, shingle, percent), "links")
+    links = written_large(_products(_candidates(rows, smallest, texts, shingle, percent), texts, shingle, percent), "links")
 
     # A document is similar to the smallest one of a core exactly if it isn't larger than this allows.
     allowed = lambda both, size: (100 + percent) * F.col(both) - percent * F.col(size)
@@ -215,7 +215,7 @@ def _candidates(rows: DataFrame, stands: DataFrame, texts: DataFrame, shingle: i
     met = met.join(met.groupBy("id").agg(F.sum("n").alias("met")), "id")
     pivot = F.min(F.struct((-F.col("met")).alias("order"), F.col("id").alias("pivot"))).alias("p")
     views = spread_join(met, met.groupBy("block").agg(pivot).select("block", "p.pivot"), ["block"], F.col("id"), parts=8)
-    views = written(views.where("id != pivot").select("pivot", "id").distinct(), "views")
+    views = written_large(views.where("id != pivot").select("pivot", "id").distinct(), "views")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in unpacked(batches, "text"):
@@ -227,12 +227,12 @@ def _candidates(rows: DataFrame, stands: DataFrame, texts: DataFrame, shingle: i
             yield pa.RecordBatch.from_arrays([*piece.rows.select(["pivot", "id"]).columns, *(pa.array(x, pa.list_(pa.int64())) for x in (more, less))], ["pivot", "id", "more", "less"])
 
     full = views.join(texts, "id").join(texts.toDF("pivot", "text_p"), "pivot").select("pivot", "id", "text", "text_p")
-    views = written(full.mapInArrow(compare, f"pivot {kind}, id {kind}, more array<long>, less array<long>"), "differences")
+    views = written_large(full.mapInArrow(compare, f"pivot {kind}, id {kind}, more array<long>, less array<long>"), "differences")
     sides = F.explode(F.array(F.struct(F.lit(True).alias("has"), F.col("more").alias("grams")), F.struct(F.lit(False).alias("has"), F.col("less").alias("grams")))).alias("side")
     differences = views.select("pivot", "id", sides).select("pivot", "id", "side.has", F.explode("side.grams").alias("gram"))
     seen = views.groupBy("pivot").agg(F.count("*").alias("views"))
     counts = differences.groupBy("pivot", "has", "gram").agg(F.count("*").alias("n")).where("n > 1 or not has").join(seen, "pivot")
-    counts = written(counts, "counted-differences")
+    counts = written_large(counts, "counted-differences")
     own = counts.where("not has and n = views").groupBy("pivot").agg(F.count("*").alias("own"))
     shared = counts.where("n > 1 and (has or n < views)").select("pivot", "has", "gram")
 
@@ -242,7 +242,7 @@ def _candidates(rows: DataFrame, stands: DataFrame, texts: DataFrame, shingle: i
     close = views.join(own, "pivot", "left").join(about, "id").where(similar).select("pivot", F.lit(None).cast("boolean").alias("has"), F.lit(0).cast("long").alias("gram"), "id")
     pivots = views.select("pivot", F.lit(None).cast("boolean").alias("has"), F.lit(0).cast("long").alias("gram"), F.col("pivot").alias("id")).distinct()
     keyed = spread_join(differences, shared, ["pivot", "has", "gram"], F.col("id"), parts=8).select("pivot", "has", "gram", "id").union(close).union(pivots)
-    keyed = written(keyed.select(F.xxhash64("pivot", "has", "gram").alias("key"), "id").join(about, "id"), "keyed")
+    keyed = written_large(keyed.select(F.xxhash64("pivot", "has", "gram").alias("key"), "id").join(about, "id"), "keyed")
 
     # Rows of the component that most rows with a key belong to needn't be compared with each other.
     usual = keyed.where("low = high").groupBy("key", "low").count().groupBy("key").agg(F.max(F.struct("count", "low")).alias("usual"))

@@ -90,7 +90,7 @@ def test_similar_rows_share_a_block():
             assert overlap_join.overlaps([other, row], [row, row], np.array([0, 1]), 85).tolist() == [both, len(row)]
 
 
-@pytest.mark.parametrize("groups", [near_duplicates])
+@pytest.mark.parametrize("groups", [near_duplicates, overlap_join.overlap_groups])
 def test_labels_are_not_sent_through_the_driver(spark, capsys, groups):
     words = prose(5, 60)
     docs = spark.createDataFrame([(k, " ".join(words[:60 - k])) for k in range(4)], "doc_id long, text string")
