@@ -134,6 +134,18 @@ def test_model_scores_after_an_observed_query(spark):
     assert risk_model.score_assets(risk_model.fit_risk_model(frame), frame).count() == 12
 
 
+def test_run_is_recorded_after_an_observed_query(spark, scratch):
+    from gridlake.plans import insights
+
+    rows = [(f"A{k}", k % 4, 50.0 + k, 40.0 + k, 10.0, 5.0 + k % 3, "North", "High", "Low", 1.0) for k in range(20)]
+    columns = [*risk_model.NUMERIC_FEATURES, *risk_model.CATEGORICAL_FEATURES]
+    risk = spark.createDataFrame(rows, ["asset_id", "outage_count", *columns, "risk_band", "risk_score"])
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    run = insights.run_insights(spark, _kpis(spark)[0], risk, scratch).collect()
+    assert len(run) == 1 and 0 <= run[0].model_test_accuracy <= 1
+    assert insights.load_predictions(spark, scratch).count() == 20
+
+
 def test_top_predictions_order(spark):
     rows = [("B", 0.12345), ("A", 0.12349), ("C", 0.9)]
     df = spark.createDataFrame(rows, "asset_id STRING, predicted_probability DOUBLE")
