@@ -57,6 +57,8 @@ GOLD_TEXTS = {
     "gold_outage_root_cause": "Outages by day, region, cause and severity, with their impact",
     "gold_load_weather": "Daily load of each service region beside its weather",
 }
+#: Rows of a key range that one task sorts and writes: some 75 MB of silver readings in memory.
+ROWS_PER_RANGE = 250_000
 SEED_SOURCE = "seed"
 LANDING_SOURCE = "landing"
 
@@ -132,7 +134,7 @@ def _write_silver(spark: SparkSession, paths: RefreshRoot, as_of) -> dict[str, D
         bronze = read_bronze(spark, paths, feed)
         silver = quality.silver(bronze, feed, as_of)
         part = SILVER_PARTITION[feed]
-        writer = clustered(silver, spec.cluster_by).write.mode("overwrite")
+        writer = clustered(silver, spec.cluster_by, bronze.count()).write.mode("overwrite")
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(paths.silver(feed))
@@ -154,18 +156,19 @@ def read_rule_counts(spark: SparkSession, paths: RefreshRoot) -> DataFrame:
     return refreshed.unionByName(streams.read_rule_counts(spark, paths.table("dq_stream_metrics")))
 
 
-def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
+def clustered(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
     """Rows range-partitioned and sorted by the table's clustering keys before a write.
 
     Each task then holds a contiguous key range -- one or two days, a slice of a busy
     day when it is large -- and writes few, well-sized files per date folder, sorted
     so that Parquet min/max statistics prune scans on the keys. The trailing key
     (asset or timestamp) lets a day that holds a third of the rows split over many
-    tasks. Adaptive execution sizes the number of ranges from the data.
+    tasks. The number of ranges follows from ``rows``, the most rows that ``df`` can
+    have: ranges sized by their compressed bytes can be too large to sort in memory.
     """
     if not keys:
         return df
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(max(1, -(-rows // ROWS_PER_RANGE)), *keys).sortWithinPartitions(*keys)
 
 
 def _valid_assets(spark: SparkSession, paths: RefreshRoot, as_of) -> DataFrame:

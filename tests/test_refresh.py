@@ -76,3 +76,11 @@ def test_every_table_keeps_its_description(spark, scratch):
     medallion.write_comments(spark, paths.silver("grid_assets"), {None: " "})
     with pytest.raises(RuntimeError, match="silver_grid_assets"):
         medallion.table_descriptions(spark, paths)
+
+
+def test_clustered_ranges_stay_small_enough_to_sort(spark, monkeypatch):
+    monkeypatch.setattr(medallion, "ROWS_PER_RANGE", 100)
+    rows = medallion.clustered(spark.range(2000), ["id"], 2000)
+    ranges = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high")).collect()
+    assert sum(r.n for r in ranges) == 2000 and max(r.n for r in ranges) <= 200
+    assert all(r.high - r.low + 1 == r.n for r in ranges)
