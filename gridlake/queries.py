@@ -485,17 +485,21 @@ def _insights_folder(spark: SparkSession, root: str) -> str:
     return f"{shared_root(spark)}/gridlake/insights/{tag}"
 
 
-def ml_insights_run(spark: SparkSession, root: str) -> DataFrame:
-    """Run the heat-wave statistics and the risk model, record them, return the run's row."""
+def ml_insights_run(spark: SparkSession, root: str, gold_root: str | None = None) -> DataFrame:
+    """Run the heat-wave statistics and the risk model, record them, return the run's row.
+
+    With ``gold_root``, a refresh of the tables under ``root``, its gold tables are read
+    instead of being derived from the readings again.
+    """
     from gridlake.plans import insights
 
-    layers = _layers(spark, root)
+    layers = GridLayers(spark, root, gold_root=gold_root)
     return insights.run_insights(
         spark, _once(spark, layers.executive_kpis), _once(spark, layers.feeder_risk), _insights_folder(spark, root)
     )
 
 
-def _ensure_run(spark: SparkSession, root: str) -> str:
+def _ensure_run(spark: SparkSession, root: str, gold_root: str | None = None) -> str:
     from gridlake.plans import insights
 
     folder = _insights_folder(spark, root)
@@ -504,7 +508,7 @@ def _ensure_run(spark: SparkSession, root: str) -> str:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        ml_insights_run(spark, root)
+        ml_insights_run(spark, root, gold_root)
     return folder
 
 
@@ -654,9 +658,10 @@ def data_freshness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Gold tables of the current refresh with their last change and Fresh/Stale status."""
     from gridlake.plans import insights, medallion
 
-    folder = _ensure_run(spark, root)
+    paths = _refresh_folder(spark, root)
+    folder = _ensure_run(spark, root, paths.root)
     model_tables = {name: f"{folder}/{name}" for name in (insights.INSIGHTS_TABLE, insights.PREDICTIONS_TABLE)}
-    return medallion.data_freshness(spark, _refresh_folder(spark, root), as_of, more=model_tables)
+    return medallion.data_freshness(spark, paths, as_of, more=model_tables)
 
 
 def gold_metadata_check(spark: SparkSession, root: str) -> DataFrame:

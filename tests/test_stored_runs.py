@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from gridlake import queries as q
 from gridlake.feeds import FEEDS
-from gridlake.operators import causal
+from gridlake.operators import causal, gold
 from tests.rows import asset, frame, outage, reading
 
 
@@ -23,6 +25,16 @@ def test_all_gold_tables_have_a_freshness(spark, small_dir):
     assert {r.status for r in q.data_freshness(spark, small_dir, as_of="2100-01-01").collect()} == {"Stale"}
 
 
+def test_freshness_runs_the_model_on_the_refreshed_gold_tables(spark, small_dir, scratch, monkeypatch):
+    q.gold_metadata_check(spark, small_dir)  # the refresh is stored now
+    expected = causal.diff_in_diff(q.gold_executive_kpis(spark, small_dir)).first().estimate_usd
+    monkeypatch.setattr(q, "_insights_folder", lambda *_: scratch)
+    for table in ("executive_kpis", "feeder_risk"):
+        monkeypatch.setattr(gold, table, lambda *_: pytest.fail("derived from the readings again"))
+    assert q.data_freshness(spark, small_dir).count() == 6
+    assert abs(q.ml_insights_latest(spark, small_dir).first().diff_in_diff_estimate_usd - expected) < 1e-6
+
+
 def test_rule_counts_cover_every_rule(spark, small_dir):
     rules = {(feed, rule) for feed, spec in FEEDS.items() for rule, _ in spec.expectations}
     history = q.dq_metrics_history(spark, small_dir).where("stage = 'silver_refresh'").collect()
